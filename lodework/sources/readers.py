@@ -42,6 +42,12 @@ def read_stream(spark: SparkSession, path: str, table: Table, batch_bytes: int =
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists, on whichever file system it names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def holds_csv(spark: SparkSession, location: str) -> bool:
     """Whether the location is a CSV file or a folder of them."""
     if location.lower().endswith(CSV_SUFFIXES):

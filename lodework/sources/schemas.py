@@ -108,6 +108,7 @@ ABSTRACTS = Table("abstracts", {"doc_id": "bigint", "abstract_text": "string"})
 STOP_WORDS = Table("stop_words", {"word": "string"})
 NOUN_LEMMAS = Table("noun_lemmas", {"word_form": "string", "lemma": "string"})
 
+WORD_VECTOR_WIDTH = 64
 WORD_VECTORS = Table("word_vectors", {"word": "string", "word_count": "bigint", "embedding": "array<float>"})
 ANALOGY_QUESTIONS = Table(
     "analogy_questions",

@@ -14,6 +14,10 @@ QUERY_PACKAGES = (
     "lodework.plans.survey",
     "lodework.plans.uploads",
     "lodework.plans.games",
+    "lodework.plans.contest",
+    "lodework.plans.abstracts",
+    "lodework.plans.vectors",
+    "lodework.streaming",
 )
 
 
