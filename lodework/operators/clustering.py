@@ -18,11 +18,11 @@ def fit_centres(df: DataFrame, columns: Sequence[str], clusters: int, max_iterat
     Equal points enter once with their count as weight, which gives the same means for less work per iteration.
     """
     points = checkpoint(df.select(*columns).dropna().groupBy(*columns).agg(F.count("*").alias("_weight")))
-    if points.isEmpty():
-        return []
-    estimator = KMeans(k=clusters, maxIter=max_iterations, seed=seed, weightCol="_weight")
-    model = estimator.fit(points.select(array_to_vector(F.array(*columns)).alias("features"), "_weight"))
-    centres = {tuple(centre.tolist()) for centre in model.clusterCenters()}
+    centres = {tuple(point) for point in points.select(*columns).take(clusters + 1)}
+    if len(centres) > clusters:
+        estimator = KMeans(k=clusters, maxIter=max_iterations, seed=seed, weightCol="_weight")
+        model = estimator.fit(points.select(array_to_vector(F.array(*columns)).alias("features"), "_weight"))
+        centres = {tuple(centre.tolist()) for centre in model.clusterCenters()}
     return sorted(centres, key=lambda centre: (sum(centre), centre))
 
 

@@ -22,8 +22,9 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> Dat
         df.select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
         .groupBy("_merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"), F.count("*").alias("total"))
+        # Merging no sketches is an error, so the last merge needs a key that empty input never produces.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))
-        .where("total > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))}))", "total")
         .where(F.col("count") >= F.col("total") * cut)
         .toDF(column, "estimated_count", "total")

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lodework.sources.schemas import Table
 from lodework.workspace import stage
@@ -15,6 +15,7 @@ from lodework.workspace import stage
 # a file whose header differs from the others' is an error instead of being read by position.
 CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "enforceSchema": False}
 CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
+UNNAMED_FIRST_COLUMN = "_c0"
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -68,7 +69,7 @@ def read_input(spark: SparkSession, location: str, table: Table, other_columns_a
     """
     from_csv = holds_csv(spark, location)
     if from_csv:
-        raw = spark.read.options(**CSV_OPTIONS).csv(location)
+        raw = _read_csv_as_text(spark, location)
     elif location.startswith("table:"):
         raw = spark.table(location.removeprefix("table:"))
     else:
@@ -89,16 +90,27 @@ def read_input(spark: SparkSession, location: str, table: Table, other_columns_a
         raise ValueError(f"{location} lacks the {table.name} columns {absent}")
     columns = [typed(source, table.columns[name]).alias(name) for name, source in sources.items()]
     if other_columns_as:
-        columns += [typed(name, other_columns_as).alias(name) for name in raw.columns if name not in sources.values()]
+        others = (name for name in raw.columns if name not in (*sources.values(), UNNAMED_FIRST_COLUMN))
+        columns += [typed(name, other_columns_as).alias(name) for name in others]
     # A CSV file with quoted line breaks cannot be split, so it is parsed once and read as Parquet from then on.
     return stage(raw.select(columns)) if from_csv else raw.select(columns)
 
 
+def _read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.options(**CSV_OPTIONS)
+    names = reader.csv(path).columns
+    # Exported row numbers have a blank header. Spark renames it, and would then find that no file has that name.
+    header = StructType([StructField("" if name == UNNAMED_FIRST_COLUMN else name, StringType()) for name in names])
+    return reader.schema(header).csv(path).toDF(*names)
+
+
 def _find_columns(present: list[str], table: Table) -> dict[str, str | None]:
     def plain(name: str) -> str:
         return name.lower().replace("_", "")
 
     by_plain_name = {plain(name): name for name in present}
+    if table.key and UNNAMED_FIRST_COLUMN in present:
+        by_plain_name.setdefault(plain(table.headers.get(table.key, table.key)), UNNAMED_FIRST_COLUMN)
     return {
         name: by_plain_name.get(plain(name)) or by_plain_name.get(plain(table.headers.get(name, name)))
         for name in table.columns

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 # Texts that stand for a missing value in files exported from spreadsheets and statistics tools.
 MISSING_MARKERS = ("", "NA", "N/A")
@@ -12,7 +13,8 @@ class Table:
     """An input table.
 
     ``columns`` maps names to SQL types. ``headers`` gives the names that columns go by in CSV files, and
-    ``missing_markers`` the texts that mean null there. An input may lack the ``optional`` columns.
+    ``missing_markers`` the texts that mean null there. An input may lack the ``optional`` columns, and exported row
+    numbers may stand in for its ``key``.
     """
 
     name: str
@@ -20,6 +22,7 @@ class Table:
     headers: Mapping[str, str] = field(default_factory=dict)
     missing_markers: tuple[str, ...] = ("",)
     optional: tuple[str, ...] = ()
+    key: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -96,13 +99,13 @@ CSV_RECORDS = Table(
 )
 
 _FEATURES = {f"f{number:02d}": "double" for number in range(32)}
-_CONTEST_HEADERS = {"sample_id": "Id", "class_label": "Label"}
-
-TRAIN_SAMPLES = Table(
-    "train_samples", {"sample_id": "bigint", **_FEATURES, "class_label": "int"}, _CONTEST_HEADERS, MISSING_MARKERS
+_contest_table = partial(
+    Table, headers={"sample_id": "Id", "class_label": "Label"}, missing_markers=MISSING_MARKERS, key="sample_id"
 )
-TEST_SAMPLES = Table("test_samples", {"sample_id": "bigint", **_FEATURES}, _CONTEST_HEADERS, MISSING_MARKERS)
-SUBMISSION_TEMPLATE = Table("submission_template", {"sample_id": "bigint"}, _CONTEST_HEADERS)
+
+TRAIN_SAMPLES = _contest_table("train_samples", {"sample_id": "bigint", **_FEATURES, "class_label": "int"})
+TEST_SAMPLES = _contest_table("test_samples", {"sample_id": "bigint", **_FEATURES})
+SUBMISSION_TEMPLATE = _contest_table("submission_template", {"sample_id": "bigint"})
 
 ABSTRACTS = Table("abstracts", {"doc_id": "bigint", "abstract_text": "string"})
 STOP_WORDS = Table("stop_words", {"word": "string"})

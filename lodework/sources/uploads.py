@@ -11,9 +11,6 @@ from lodework.functions.numbers import is_number, parse_number
 from lodework.sources.schemas import MISSING_MARKERS, Table
 from lodework.sources.writers import write_tables
 
-# From the narrowest type to the widest; a column takes the widest that any of its values needs.
-INFERRED_TYPES = ("bigint", "double", "string")
-
 
 def check_headers(records: DataFrame, table: Table) -> None:
     """Fail unless every file starts with the table's header, since fields are read by position."""
@@ -67,13 +64,17 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     )
     column = ["file_name", "width", "place"]
     value = F.col("value")
-    type_no = F.when(is_number(value, "bigint"), 0).when(is_number(value, "double"), 1).when(value.isNotNull(), 2)
     # Values are counted per record width before they meet the headers, so a huge file is no hot join key.
     counts = (
         fields.where("record_no != 0")
         .withColumn("value", field_value(F.col("field"), MISSING_MARKERS))
         .groupBy(column)
-        .agg(F.max(type_no).alias("type_no"), F.count(value).alias("present"), F.count("*").alias("records"))
+        .agg(
+            F.bool_and(is_number(value, "bigint")).alias("all_whole"),
+            F.bool_and(is_number(value, "double")).alias("all_numbers"),
+            F.count(value).alias("present"),
+            F.count("*").alias("records"),
+        )
     )
     return (
         fields.where("record_no = 0")
@@ -82,7 +83,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
             "file_name",
             F.expr("place + 1 AS column_no"),
             unquote(F.col("field")).alias("column_name"),
-            F.coalesce(F.lit(list(INFERRED_TYPES))[F.col("type_no")], F.lit("string")).alias("inferred_type"),
+            F.expr("CASE WHEN all_whole THEN 'bigint' WHEN all_numbers THEN 'double' ELSE 'string' END AS inferred_type"),
             F.expr("coalesce(present, 0) AS present"),
             F.expr("coalesce(records - present, 0) AS missing"),
         )

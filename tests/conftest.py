@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from lodework.session import build_session
+from tests.awkward_tables import awkward_rows, hollow_rows, write_folder
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -40,6 +41,21 @@ def data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_rows())
+
+
+@pytest.fixture(scope="session")
+def hollow_data(spark, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("hollow"), **hollow_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
@@ -59,3 +75,15 @@ def settings(spark):
 def many_partitions(settings):
     """Keep tiny shuffles in several partitions, as large ones are."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def as_if_large(many_partitions, settings, monkeypatch):
+    """Lower every size limit, so that tiny tables take the paths meant for huge ones."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr("lodework.operators.lookups.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("lodework.operators.quantiles.VALUES_PER_STRETCH", 5)
+    monkeypatch.setattr("lodework.operators.sampling.HISTOGRAM_BITS", 3)
+    monkeypatch.setattr("lodework.operators.batches.FAN_IN", 2)
+    monkeypatch.setattr("lodework.operators.similarity.WORDS_PER_SCAN", 6)
+    monkeypatch.setattr("lodework.operators.neighbours.TILE_WORDS", 10)

@@ -7,8 +7,11 @@ from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from lodework.sources.readers import from_rows
 
 QUERY_PACKAGES = (
     "lodework.plans.survey",
@@ -79,3 +82,13 @@ def _close(a, b) -> bool:
     if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
         return len(a) == len(b) and all(map(_close, a, b))
     return a == b
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: list, sql_type: str = "string") -> list:
+    """A column function's result for each value."""
+    rows = from_rows(spark, [(value,) for value in values], f"value {sql_type}")
+    return [row[0] for row in rows.select(function(rows.value)).collect()]
+
+
+def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{data_dir}/{table}.parquet")

@@ -4,10 +4,16 @@ import pytest
 
 from tests.support import all_queries, assert_same_rows, run_sql, sql_of
 
-EXACT_QUERIES = {name: query for name, query in all_queries().items() if sql_of(query)}
+pytestmark = pytest.mark.parametrize(
+    "query", [query for query in all_queries().values() if sql_of(query)], ids=lambda query: query.__name__
+)
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_on_sample_tables(spark, data, name):
-    query = EXACT_QUERIES[name]
-    assert_same_rows(query(spark, data), run_sql(data, sql_of(query)))
+@pytest.mark.parametrize("folder", ["data", "awkward_data", "hollow_data", "empty_data"])
+def test_rows_match(spark, request, query, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_of(query)))
+
+
+def test_rows_match_on_the_paths_for_large_tables(spark, awkward_data, as_if_large, query):
+    assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, sql_of(query)))
