@@ -11,25 +11,29 @@ from pyspark.sql import functions as F
 # A field wholly in quotes with inner quotes doubled, or one free of quotes, commas and line breaks.
 # Possessive quantifiers keep matching linear and off the stack, however long the field.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_FIELD_CONTENT = r'\G"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
 
 def is_well_formed(record: Column, fields: int | None = None) -> Column:
     """Whether the record is correctly quoted and, if ``fields`` is given, has that many fields."""
-    repeats = "*" if fields is None else f"{{{fields - 1}}}"
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeats}+\z")
+    if fields is None:
+        return _is_plain(record) | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    matches = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}+\z")
+    return F.when(_is_plain(record), commas == fields - 1).otherwise(matches)
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a well-formed record, still quoted."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    """The fields of a well-formed record without their outer quotes. Inner ones are still doubled; see ``unescape``."""
+    contents = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(_is_plain(record), F.split(record, ",")).otherwise(contents)
 
 
-def unquote(field: Column) -> Column:
-    """A field's text with its quoting undone."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(field: Column) -> Column:
+    """The text of one of ``split_fields``."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def field_value(field: Column, missing_markers: Sequence[str]) -> Column:
-    """A field's text, or null if it is one of the markers, quoted or not."""
-    return F.when(~field.isin(*missing_markers, *(f'"{marker}"' for marker in missing_markers)), unquote(field))
+def _is_plain(record: Column) -> Column:
+    """Most records have no quote or line break, and need no pattern matching."""
+    return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Plain numbers as text. The digit limits guarantee that a match fits the type it is cast to.
 NUMBER_PATTERNS = {
-    "int": r"[+-]?[0-9]{1,9}",
-    "bigint": r"[+-]?[0-9]{1,18}",
-    "double": r"[+-]?[0-9]{1,18}(?:\.[0-9]+)?",
+    "int": r"[+-]?\d{1,9}",
+    "bigint": r"[+-]?\d{1,18}",
+    "double": r"[+-]?\d{1,18}(?:\.\d+)?",
 }
 
 
@@ -25,9 +25,9 @@ def parse_number(text: Column, sql_type: str) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """The whole part of a typed-in amount such as ``' 1,250.75'``, or null if the text is no amount."""
-    pattern = rf"\A *({NUMBER_PATTERNS['bigint']})(?:\.[0-9]*)? *\z"
-    digits = F.regexp_extract(F.replace(text, F.lit(",")), pattern, 1)
-    return F.nullif(digits, F.lit("")).cast("bigint")
+    plain = F.replace(text, F.lit(","))
+    is_amount = plain.rlike(rf"\A *{NUMBER_PATTERNS['bigint']}(?:\.\d*)? *\z")
+    return F.when(is_amount, F.substring_index(plain, ".", 1).cast("bigint"))
 
 
 def round_whole(number: Column | str) -> Column:

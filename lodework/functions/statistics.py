@@ -21,7 +21,7 @@ def pair_statistics(x: Column, y: Column) -> Column:
 def entropy_bits(rows: Column, positives: Column) -> Column:
     """The binary entropy of a set of rows, summed over them; 0 for an empty or pure set."""
 
-    def bits(count: Column) -> Column:
-        return F.when(count > 0, count * F.log2(rows / count)).otherwise(0.0)
+    def spread(count: Column) -> Column:
+        return count * F.log2(F.greatest(count, F.lit(1)))
 
-    return bits(positives) + bits(rows - positives)
+    return spread(rows) - spread(positives) - spread(rows - positives)

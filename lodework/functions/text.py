@@ -31,8 +31,8 @@ _COMBINING_MARKS = "".join(map(chr, range(0x300, 0x370)))
 _BASIC_PLANE = range(0x10000)
 
 # Letters and digits, continuing across one hyphen, or across one point between digits.
-_WORD = r"[a-z0-9]++(?:(?:-|(?<=[0-9])\.(?=[0-9]))[a-z0-9]++)*+"
-_SYMBOLS = r"[^a-z0-9 \t-\r]++"
+_WORD = r"\p{Alnum}++(?:-\p{Alnum}++|\.(?<=\d\.)\d\p{Alnum}*+)*+"
+_SYMBOLS = r"[^\p{Alnum}\s]++"
 
 
 def _ascii_form(character: str) -> str | None:

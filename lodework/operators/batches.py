@@ -16,6 +16,11 @@ Summary = TypeVar("Summary")
 FAN_IN = 64
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of at most ``rows``, which keeps a task's working matrices small."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """Equally long lists of numbers as the rows of a matrix, with NaN for null numbers."""
     lists = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists

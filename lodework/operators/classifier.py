@@ -127,8 +127,8 @@ def feature_names(df: DataFrame, key: str, label: str) -> list[str]:
 def fit_classifier(df: DataFrame, key: str, label: str, recipe: Recipe = Recipe()) -> Classifier:
     """Fit on all rows. Labels are whole numbers and never null."""
     features = feature_names(df, key, label)
-    examples = _examples(df, features, key, label).withColumn("fold", F.lit(0))
-    return _fit(_shuffle_into_shards(examples, recipe.seed), features, 1, [None], recipe)[0]
+    shards = _shuffle_into_shards(_examples(df, features, key, label), 1, recipe.seed)
+    return _fit(shards, features, 1, [None], recipe)[0]
 
 
 def cross_validate(
@@ -139,8 +139,7 @@ def cross_validate(
     Returns a row of figures per fold and, with ``refit``, a classifier fitted on all rows in the same passes.
     """
     features = feature_names(df, key, label)
-    examples = assign_folds(_examples(df, features, key, label), "label", folds, "key", recipe.seed)
-    shards = _shuffle_into_shards(examples, recipe.seed)
+    shards = _shuffle_into_shards(_examples(df, features, key, label), folds, recipe.seed)
     fits = _fit(shards, features, folds, [*range(folds), *([None] if refit else [])], recipe)
 
     def count_correct(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -169,12 +168,18 @@ def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return to_matrix(batch["values"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
 
 
-def _shuffle_into_shards(examples: DataFrame, seed: int) -> DataFrame:
-    """One partition per core, each in a random order. Tasks stream their shard, so it may be of any size."""
+def _shuffle_into_shards(examples: DataFrame, folds: int, seed: int) -> DataFrame:
+    """The examples with their ``fold``, in one shuffled partition per core. Tasks stream it, so its size is free."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, min(cores, examples.count() // MIN_SHARD_ROWS))
-    order = draw("key", seed, "shards")
-    return checkpoint(examples.repartition(shards, order).sortWithinPartitions(order).drop("key"))
+    count = max(1, min(cores, examples.count() // MIN_SHARD_ROWS))
+    shards = examples.repartition(count, "key")
+    if folds == 1:
+        shards = shards.withColumn("fold", F.lit(0))
+    else:
+        # Folds are dealt from keys and labels alone, so that the features are shuffled only once.
+        dealt = assign_folds(examples.select("key", "label"), "label", folds, "key", seed).drop("label")
+        shards = shards.join(dealt.repartition(count, "key").hint("merge"), "key")
+    return checkpoint(shards.sortWithinPartitions(draw("key", seed, "shards")).drop("key"))
 
 
 def _fit(

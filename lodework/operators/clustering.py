@@ -47,14 +47,13 @@ def assign_clusters(df: DataFrame, columns: Sequence[str], centres: Centres) ->
 def per_cluster(df: DataFrame, groups: Sequence[str], clusters: int, **figures: Column) -> DataFrame:
     """Aggregate rows by group and ``cluster_no``, and list the clusters that a group never reaches too.
 
-    The figures of such a cluster are null. Rows without a cluster are left out.
+    The figures of such a cluster are null. Every row must have a cluster.
     """
     cells = df.groupBy(*groups, "cluster_no").agg(F.struct(*(f.alias(name) for name, f in figures.items())).alias("_cell"))
     # A group has one cell per cluster at most, which bounds the map.
     by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_no", "_cell"))).alias("_cells")
     return (
-        cells.where("cluster_no IS NOT NULL")
-        .groupBy(*groups)
+        cells.groupBy(*groups)
         .agg(by_cluster)
         .withColumn("cluster_no", F.explode(F.lit(list(range(clusters))).cast("array<int>")))
         .select(*groups, "cluster_no", *(F.try_element_at("_cells", "cluster_no")[name].alias(name) for name in figures))

@@ -11,7 +11,7 @@ from lodework.operators.ranking import number_rows
 
 def labelled_values(columns: Sequence[str], separator: str = "_") -> Column:
     """The row's non-null values, each behind its column's name, such as ``['genre_Action', 'platform_DS']``."""
-    return F.array_compact(F.array(*(F.concat(F.lit(column + separator), column) for column in columns)))
+    return _present([F.concat(F.lit(column + separator), column) for column in columns], filler="")
 
 
 def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,8 +26,13 @@ def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         own = indicators.where(F.col("column_no") == column_no).selectExpr("value", "int(position)")
         df = lookup(df, own.toDF(column, position), column, "left")
     encoding = {
-        "positions": F.array_compact(F.array(*positions)),
+        "positions": _present(positions, filler=-1),
         "indicator_names": labelled_values(columns),
         "width": F.lit(indicators.count()),
     }
     return df.withColumns(encoding).drop(*positions)
+
+
+def _present(values: Sequence[Column | str], filler: str | int) -> Column:
+    """The non-null values, none of which equals ``filler``. Unlike ``array_compact``, this runs as generated code."""
+    return F.array_remove(F.array(*(F.coalesce(value, F.lit(filler)) for value in values)), filler)

@@ -1,7 +1,7 @@
 """Means, variances and covariances of many columns from one pass, with nulls left out pair by pair."""
 
 from collections.abc import Iterator, Sequence
-from itertools import combinations
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -77,22 +77,21 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     return moments_by_part(df, feature_array(columns), len(columns), F.lit(0), 1)[0]
 
 
-def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For ``column_a`` before ``column_b`` by name: their complete ``pairs`` and Pearson ``correlation``.
+def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each ``column_a`` and ``column_b``: their complete ``pairs``, sample ``covariance`` and ``correlation``.
 
-    The correlation is null if either column is constant in those pairs.
+    Both figures need two pairs, and the correlation is also null if either column is constant in them.
     """
-    columns = sorted(columns)
     moments = column_moments(df, columns)
     spread = np.sqrt(np.where(moments.lowest < moments.highest, moments.squares, 0))
 
-    def correlation(i: int, j: int) -> float | None:
-        scale = spread[i, j] * spread[j, i]
-        return float(np.clip(moments.products[i, j] / scale, -1, 1)) if scale > 0 else None
+    def figures(i: int, j: int) -> tuple:
+        pairs, products, scale = int(moments.pairs[i, j]), moments.products[i, j], spread[i, j] * spread[j, i]
+        return pairs, products / (pairs - 1) if pairs > 1 else None, np.clip(products / scale, -1, 1) if scale else None
 
-    pairs = combinations(range(len(columns)), 2)
-    rows = [(columns[i], columns[j], int(moments.pairs[i, j]), correlation(i, j)) for i, j in pairs]
-    return from_rows(df.sparkSession, rows, "column_a string, column_b string, pairs bigint, correlation double")
+    rows = [(a, b, *figures(min(i, j), max(i, j))) for (i, a), (j, b) in product(enumerate(columns), repeat=2)]
+    schema = "column_a string, column_b string, pairs bigint, covariance double, correlation double"
+    return from_rows(df.sparkSession, rows, schema)
 
 
 def _measure(values: np.ndarray) -> Moments:

@@ -1,14 +1,12 @@
 """Summaries of whole tables. Each covers all its columns in one aggregation, not one scan per column."""
 
 from collections.abc import Callable, Sequence
-from itertools import combinations, combinations_with_replacement, pairwise
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from lodework.functions.statistics import pair_statistics
-
 # Keeps a value that lies on a bin's lower edge in that bin despite rounding errors.
 _EDGE_SLACK = 1e-9
 
@@ -40,21 +38,6 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return values.groupBy("attribute", "attribute_value", *by).count()
 
 
-def covariance_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``pair_statistics`` for every ordered pair ``column_a``, ``column_b`` of a few columns.
-
-    For tens of columns or more, ``moments.correlation_pairs`` is faster.
-    """
-    pairs = list(combinations_with_replacement(columns, 2))
-    figures = df.agg(*(pair_statistics(F.col(a), F.col(b)).alias(f"_{index}") for index, (a, b) in enumerate(pairs)))
-    cells = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), f"_{index}.*")
-        for index, pair in enumerate(pairs)
-        for a, b in sorted({pair, pair[::-1]})
-    ]
-    return figures.select(F.inline(F.array(cells)))
-
-
 def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     """The ``count`` of values in equal bins from the smallest to the largest; no rows without a value.
 

@@ -64,7 +64,7 @@ def _frequencies(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
 def _summarize_frequencies(frequencies: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     runs = frequencies.selectExpr("*", "_value AS _highest", "_value * _rows AS _total")
     stretches = math.ceil(frequencies.count() / VALUES_PER_STRETCH)
-    if stretches > 1:
+    if stretches > 1 and not frequencies.groupBy(*groups).count().where(f"count > {VALUES_PER_STRETCH}").isEmpty():
         runs = _merge_idle_stretches(runs, groups, quantiles.values(), stretches)
     summary = runs.groupBy(*groups).agg(
         F.expr("sum(_rows) AS count"),

@@ -43,10 +43,19 @@ def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return placed.withColumn("row_in_group", F.expr("row_no - _first + 1")).drop("_first")
 
 
-def top_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_within(df: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``place`` from 1.
 
     For counts up to 1,000 Spark trims each group in every task before the shuffle, so group sizes do not matter.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= count)
+
+
+def first_rows(df: DataFrame, key: str, order: Column, count: int) -> DataFrame:
+    """The first few rows of a wide table, in an ``order`` that depends only on its unique ``key``.
+
+    The keys are found from that one column. Other columns are then read only from the row groups that hold them.
+    """
+    keys = [row[key] for row in df.select(key).orderBy(order, key).take(count)]
+    return df.where(F.col(key).isin(keys))

@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodework.operators.ranking import number_rows
+from lodework.operators.ranking import first_rows, number_rows
 
 Pool = TypeVar("Pool", bound=Hashable)
 
@@ -26,8 +26,8 @@ def draw(key: str, seed: int, purpose: str) -> Column:
 
 
 def sample_rows(df: DataFrame, size: int, key: str, seed: int) -> DataFrame:
-    """A handful of rows, each equally likely, in one scan. Use ``choose_exactly`` for large samples."""
-    return df.orderBy(draw(key, seed, "sample"), key).limit(size)
+    """A handful of rows, each equally likely. Use ``choose_exactly`` for large samples."""
+    return first_rows(df, key, draw(key, seed, "sample"), size)
 
 
 def choose_exactly(

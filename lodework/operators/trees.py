@@ -7,7 +7,7 @@ keeps every split that gains anything, and its work grows with the indicators th
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lodework.functions.literals import nested_literal
@@ -21,7 +21,7 @@ MIN_GAIN = 1e-9
 class Node:
     """Node k sends rows without its ``indicator`` to node 2k and the others to 2k + 1. Leaves have no indicator."""
 
-    tree: str
+    tree_no: int
     node_no: int
     rows: int
     positives: int
@@ -36,69 +36,75 @@ class Node:
     def majority(self) -> int:
         return int(2 * self.positives > self.rows)
 
-    @property
-    def address(self) -> str:
-        return f"{self.tree}/{self.node_no}"
-
 
 def grow_trees(examples: DataFrame, max_depth: int) -> list[Node]:
-    """Grow one tree per value of ``tree``, all in the same aggregations, and return their nodes.
+    """Grow one tree per ``tree_no``, all in the same aggregations, and return their nodes.
 
     A row of ``examples`` stands for ``rows`` training rows that have the same ``indicators``, ``positives`` of which
     are positive. Only the best split of each node is collected.
     """
-    examples = checkpoint(examples.select("tree", "indicators", "rows", "positives"))
-    totals = examples.groupBy("tree").agg(F.sum("rows"), F.sum("positives")).collect()
-    level = [Node(tree, 1, rows, positives) for tree, rows, positives in totals]
-    nodes = {node.address: node for node in level}
+    examples = checkpoint(examples.select("tree_no", "indicators", "rows", "positives"))
+    totals = examples.groupBy("tree_no").sum("rows", "positives").collect()
+    nodes = {(tree_no, 1): Node(tree_no, 1, rows, positives) for tree_no, rows, positives in totals}
+    gain = _gain()
     for _ in range(max_depth):
-        mixed = [node for node in level if 0 < node.positives < node.rows]
-        if not mixed:
+        splits = _best_splits(examples, list(nodes.values()), gain)
+        if not splits:
             break
-        level = []
-        for address, split in _best_splits(_route(examples, list(nodes.values())), mixed):
-            parent = nodes[address] = replace(nodes[address], indicator=split.indicator, gain=-split.loss)
-            level += [
-                Node(parent.tree, 2 * parent.node_no, parent.rows - split.rows, parent.positives - split.positives),
-                Node(parent.tree, 2 * parent.node_no + 1, split.rows, split.positives),
-            ]
-        nodes.update((node.address, node) for node in level)
-    return sorted(nodes.values(), key=lambda node: (node.tree, node.node_no))
+        for tree_no, node_no, split in splits:
+            parent = nodes[tree_no, node_no]
+            for node in (
+                replace(parent, indicator=split.indicator, gain=split.gain),
+                Node(tree_no, 2 * node_no, parent.rows - split.rows, parent.positives - split.positives),
+                Node(tree_no, 2 * node_no + 1, split.rows, split.positives),
+            ):
+                nodes[tree_no, node.node_no] = node
+    return [nodes[place] for place in sorted(nodes)]
 
 
 def predict(df: DataFrame, nodes: Sequence[Node]) -> DataFrame:
-    """Add ``prediction``, 0 or 1, to rows that have ``tree`` and ``indicators``."""
-    majorities = nested_literal({node.address: node.majority for node in nodes}, "map<string, int>")
-    prediction = F.coalesce(F.try_element_at(majorities, _address()), F.lit(0))
+    """Add ``prediction``, 0 or 1, to rows that have ``tree_no`` and ``indicators``. A tree without nodes gives 0."""
+    prediction = F.coalesce(_of_node(nodes, "majority", "int"), F.lit(0))
     return _route(df, nodes).withColumn("prediction", prediction).drop("node_no")
 
 
-def _address() -> Column:
-    return F.expr("concat(tree, '/', node_no)")
+def _of_node(nodes: Sequence[Node], field: str, sql_type: str) -> Column:
+    """A field of the node that the row's ``tree_no`` and ``node_no`` name, looked up in a constant grid."""
+    trees, places = (max((getattr(node, number) for node in nodes), default=0) + 1 for number in ("tree_no", "node_no"))
+    grid = [[None] * places for _ in range(trees)]
+    for node in nodes:
+        grid[node.tree_no][node.node_no] = getattr(node, field)
+    return F.get(F.get(nested_literal(grid, f"array<array<{sql_type}>>"), "tree_no"), "node_no")
 
 
 def _route(df: DataFrame, nodes: Sequence[Node]) -> DataFrame:
     """Add the ``node_no`` of the leaf that each row reaches."""
-    tests = nested_literal({node.address: node.indicator for node in nodes if node.indicator}, "map<string, string>")
-    side = F.array_contains("indicators", F.try_element_at(tests, _address())).cast("int")
-    descend = F.coalesce(F.col("node_no") * 2 + side, "node_no")
+    side = F.array_contains("indicators", _of_node(nodes, "indicator", "string")).cast("int")
+    descend = F.coalesce(F.expr("2 * node_no") + side, "node_no")
     df = df.withColumn("node_no", F.lit(1))
     for _ in range(max((node.depth for node in nodes), default=0)):
         df = df.withColumn("node_no", descend)
     return df
 
 
-def _best_splits(routed: DataFrame, nodes: Sequence[Node]) -> list:
-    """For each node that can be split, the indicator with the highest gain; ties go to the first by name."""
-    counts = (
-        routed.select(_address().alias("address"), F.explode("indicators").alias("indicator"), "rows", "positives")
-        .groupBy("address", "indicator")
-        .agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives"))
-    )
-    totals = nested_literal({node.address: [node.rows, node.positives] for node in nodes}, "map<string, array<bigint>>")
-    counts = counts.withColumn("node", F.try_element_at(totals, "address"))
-    rows, positives, node_rows, node_positives = counts.rows, counts.positives, counts.node[0], counts.node[1]
+def _gain() -> Column:
+    """The bits per row of a node that are saved by splitting off ``rows`` with ``positives``."""
+    rows, positives, node_rows, node_positives = map(F.col, ("rows", "positives", "node_rows", "node_positives"))
     left = entropy_bits(rows, positives) + entropy_bits(node_rows - rows, node_positives - positives)
-    loss = (left - entropy_bits(node_rows, node_positives)) / node_rows
-    splits = counts.withColumn("loss", loss).where(F.col("loss") < -MIN_GAIN)
-    return splits.groupBy("address").agg(F.min(F.struct("loss", "indicator", "rows", "positives"))).collect()
+    return (entropy_bits(node_rows, node_positives) - left) / node_rows
+
+
+def _best_splits(examples: DataFrame, nodes: Sequence[Node], gain: Column) -> list[Row]:
+    """For each leaf that can be split, the indicator with the highest gain; ties go to the first by name."""
+    return (
+        _route(examples, nodes)
+        .selectExpr("*", "explode(indicators) AS indicator")
+        .groupBy("tree_no", "node_no", "indicator")
+        .agg(F.expr("sum(rows) AS rows"), F.expr("sum(positives) AS positives"))
+        .withColumns({f"node_{count}": _of_node(nodes, count, "bigint") for count in ("rows", "positives")})
+        .withColumn("gain", gain)
+        .groupBy("tree_no", "node_no")
+        .agg(F.expr("min(struct(-gain, indicator, gain, rows, positives)) AS split"))
+        .where(f"split.gain > {MIN_GAIN}")
+        .collect()
+    )

@@ -6,7 +6,7 @@ Nothing is ever fitted on test rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from lodework.operators.classifier import Recipe, cross_validate, feature_names, fit_classifier
-from lodework.operators.moments import correlation_pairs
+from lodework.operators.moments import covariance_matrix
 from lodework.operators.projection import Projection, fit_projection
 from lodework.operators.sampling import assign_folds
 from lodework.plans.contest import samples
@@ -50,8 +50,8 @@ def features_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair of training features, which shows how much of the table is redundant."""
     train = load(spark, data_dir, TRAIN_SAMPLES)
-    pairs = correlation_pairs(train, feature_names(train, KEY, LABEL))
-    return pairs.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
+    pairs = covariance_matrix(train, feature_names(train, KEY, LABEL)).where("column_a < column_b")
+    return pairs.selectExpr("column_a AS feature_a", "column_b AS feature_b", "pairs", "correlation")
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lodework.functions.numbers import floor_bucket
 from lodework.operators import profiling
 from lodework.operators.lookups import lookup
+from lodework.operators.moments import covariance_matrix
 from lodework.operators.quantiles import QUARTILES, box_statistics, passed_fence, summarize
-from lodework.operators.ranking import number_within, top_within
+from lodework.operators.ranking import first_rows, number_within, top_within
 from lodework.plans.games.listings import ATTRIBUTES, FILLED_COLUMNS, KEY, REGIONS, sales_by_region
 
 YEAR_BINS = 4
@@ -50,15 +51,15 @@ def leading_values(games: DataFrame, **places: int) -> DataFrame:
 
 def both_ends(games: DataFrame, head: int, tail: int) -> DataFrame:
     """The first and the last rows of the list, each with its ``side`` and its ``place`` there."""
-    first = games.orderBy(KEY).limit(head).withColumn("side", F.lit("head"))
-    last = games.orderBy(F.desc(KEY)).limit(tail).withColumn("side", F.lit("tail"))
+    first = first_rows(games, KEY, F.asc(KEY), head).withColumn("side", F.lit("head"))
+    last = first_rows(games, KEY, F.desc(KEY), tail).withColumn("side", F.lit("tail"))
     place = F.row_number().over(Window.partitionBy("side").orderBy(KEY))
     return first.union(last).select("side", place.alias("place"), *games.columns)
 
 
 def regional_covariance(games: DataFrame) -> DataFrame:
     """Covariance and correlation of the sales in every ordered pair of regions."""
-    return profiling.covariance_matrix(games, REGIONS).withColumnsRenamed(_NAMES)
+    return covariance_matrix(games, REGIONS).withColumnsRenamed(_NAMES)
 
 
 def regional_density(games: DataFrame) -> DataFrame:

@@ -59,28 +59,28 @@ def balanced_predictions(games: DataFrame, target: Target, seed: int) -> DataFra
     """Balance the classes, split them, fit on the training rows and predict all balanced rows."""
     rows = train_test_split(undersample(games, target.holds(), KEY, seed), TEST_SHARE, KEY, seed)
     nodes = _fit(rows.where("split = 'train'"), target)
-    encoded = rows.withColumns({"tree": F.lit(target.attribute), "indicators": target.indicators()})
+    encoded = rows.withColumns({"tree_no": F.lit(0), "indicators": target.indicators()})
     return trees.predict(encoded, nodes).select(KEY, "split", target.holds().cast("int").alias("target"), "prediction")
 
 
 def compare_targets(games: DataFrame, targets: list[Target], seed: int) -> DataFrame:
     """For each target: balance, split, fit and score a tree. All targets share the same scans of the list."""
-    named = {str(number): target for number, target in enumerate(targets)}
-    cells = checkpoint(_split_cells(games, named, seed))
+    numbered = dict(enumerate(targets))
+    cells = checkpoint(_split_cells(games, numbered, seed))
     examples = cells.where("train_rows > 0").selectExpr("*", "train_rows AS rows", "train_rows * target AS positives")
     scores = (
         trees.predict(cells, trees.grow_trees(examples, MAX_DEPTH))
-        .groupBy("tree")
+        .groupBy("tree_no")
         .agg(
             F.sum("train_rows").alias("train_rows"),
             F.sum("test_rows").alias("test_rows"),
             F.expr("sum(if(prediction = target, test_rows, 0)) AS correct"),
         )
     )
-    schema = "tree string, attribute string, target_value string, with_siblings boolean"
-    listed = from_rows(games.sparkSession, [(tree, *target) for tree, target in named.items()], schema)
+    schema = "tree_no int, attribute string, target_value string, with_siblings boolean"
+    listed = from_rows(games.sparkSession, [(tree, *target) for tree, target in numbered.items()], schema)
     return (
-        listed.join(scores, "tree", "left")
+        listed.join(scores, "tree_no", "left")
         .fillna(0)
         .selectExpr(
             *listed.columns[1:],
@@ -95,19 +95,19 @@ def compare_targets(games: DataFrame, targets: list[Target], seed: int) -> DataF
 
 def _fit(games: DataFrame, target: Target) -> list[trees.Node]:
     cells = games.groupBy(*ATTRIBUTES).count()
-    examples = cells.groupBy(F.lit(target.attribute).alias("tree"), target.indicators().alias("indicators")).agg(
+    examples = cells.groupBy(F.lit(0).alias("tree_no"), target.indicators().alias("indicators")).agg(
         F.sum("count").alias("rows"), F.sum(cells["count"] * target.holds().cast("int")).alias("positives")
     )
     return trees.grow_trees(examples, MAX_DEPTH)
 
 
 def _split_cells(games: DataFrame, targets: Mapping[str, Target], seed: int) -> DataFrame:
-    """Per ``tree``, ``indicators`` and ``target``: the balanced ``train_rows`` and ``test_rows``."""
+    """Per ``tree_no``, ``indicators`` and ``target``: the balanced ``train_rows`` and ``test_rows``."""
     balanced = choose_balanced(games, {tree: target.holds() for tree, target in targets.items()}, KEY, seed)
     held_out = choose_test_rows(games, balanced, TEST_SHARE, KEY, seed)
     per_tree = [
         F.struct(
-            F.lit(tree).alias("tree"),
+            F.lit(tree).alias("tree_no"),
             target.indicators().alias("indicators"),
             target.holds().cast("int").alias("target"),
             F.count_if(balanced[tree] & ~held_out[tree]).alias("train_rows"),
@@ -120,6 +120,6 @@ def _split_cells(games: DataFrame, targets: Mapping[str, Target], seed: int) ->
         .agg(F.array(per_tree).alias("trees"))
         .select(F.inline("trees"))
         .where("train_rows + test_rows > 0")
-        .groupBy("tree", "indicators", "target")
+        .groupBy("tree_no", "indicators", "target")
         .agg(F.sum("train_rows").alias("train_rows"), F.sum("test_rows").alias("test_rows"))
     )

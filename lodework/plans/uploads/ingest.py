@@ -17,4 +17,5 @@ def run_ingest(spark: SparkSession, records: str, feed: str, output: str) -> Dat
     """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; choose one of {list(FEEDS)}")
-    return ingest_records(read_input(spark, records, CSV_RECORDS).where(F.col("feed") == feed), FEEDS[feed], output)
+    own = read_input(spark, records, CSV_RECORDS).where(F.col("feed") == feed)
+    return ingest_records(own, FEEDS[feed], output)

@@ -3,20 +3,21 @@
 Record 0 of a file is its header. Every record is parsed on its own, so the size of a file does not matter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodework.functions.csv_fields import field_value, is_well_formed, split_fields, unquote
+from lodework.functions.csv_fields import is_well_formed, split_fields, unescape
 from lodework.functions.numbers import is_number, parse_number
 from lodework.sources.schemas import MISSING_MARKERS, Table
 from lodework.sources.writers import write_tables
+from lodework.workspace import spread
 
 
 def check_headers(records: DataFrame, table: Table) -> None:
     """Fail unless every file starts with the table's header, since fields are read by position."""
     expected = list(table.headers.values())
     record = F.col("raw_record")
-    matches = is_well_formed(record) & (F.transform(split_fields(record), unquote) == F.lit(expected))
+    matches = is_well_formed(record) & (F.transform(split_fields(record), unescape) == F.lit(expected))
     files = records.groupBy("file_name").agg(F.bool_and(F.when(F.col("record_no") == 0, matches)).alias("matches"))
     wrong = files.where("matches IS NOT TRUE").take(5)
     if wrong:
@@ -29,12 +30,17 @@ def parse_records(records: DataFrame, table: Table) -> tuple[DataFrame, DataFram
 
     A value that is no plain number of its column's type becomes null and does not spoil its record.
     """
-    body = records.where("record_no > 0")
+    body = spread(records, "record_id").where("record_no > 0")
     well_formed = is_well_formed(F.col("raw_record"), len(table.headers))
     fields = body.where(well_formed).select("record_id", split_fields(F.col("raw_record")).alias("fields"))
-    texts = {name: field_value(fields["fields"][place], table.missing_markers) for place, name in enumerate(table.headers)}
-    numbers = {name: parse_number(F.col(name), table.columns[name]) for name in texts if table.columns[name] != "string"}
-    rows = fields.withColumns(texts).drop("fields").withColumns(numbers)
+
+    def value(field: Column, sql_type: str) -> Column:
+        if sql_type == "string":
+            return F.when(~field.isin(*table.missing_markers), unescape(field))
+        return parse_number(field, sql_type)
+
+    values = {name: value(F.get("fields", place), table.columns[name]) for place, name in enumerate(table.headers)}
+    rows = fields.withColumns(values).drop("fields")
     return rows, body.where(~well_formed).select("record_id", "file_name", "record_no", "raw_record")
 
 
@@ -58,7 +64,8 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     Only well-formed records with as many fields as their file's header are looked at.
     """
     fields = (
-        records.where(is_well_formed(F.col("raw_record")))
+        spread(records, "record_id")
+        .where(is_well_formed(F.col("raw_record")))
         .select("file_name", "record_no", split_fields(F.col("raw_record")).alias("fields"))
         .selectExpr("file_name", "record_no", "size(fields) AS width", "posexplode_outer(fields) AS (place, field)")
     )
@@ -67,7 +74,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     # Values are counted per record width before they meet the headers, so a huge file is no hot join key.
     counts = (
         fields.where("record_no != 0")
-        .withColumn("value", field_value(F.col("field"), MISSING_MARKERS))
+        .withColumn("value", F.when(~fields.field.isin(*MISSING_MARKERS), fields.field))
         .groupBy(column)
         .agg(
             F.bool_and(is_number(value, "bigint")).alias("all_whole"),
@@ -82,7 +89,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
         .select(
             "file_name",
             F.expr("place + 1 AS column_no"),
-            unquote(F.col("field")).alias("column_name"),
+            unescape(F.col("field")).alias("column_name"),
             F.expr("CASE WHEN all_whole THEN 'bigint' WHEN all_numbers THEN 'double' ELSE 'string' END AS inferred_type"),
             F.expr("coalesce(present, 0) AS present"),
             F.expr("coalesce(records - present, 0) AS missing"),

@@ -3,11 +3,18 @@
 An export is a folder of pieces that form one such file when joined in name order, so all executors write it at once.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodework.operators.batches import slices
 from lodework.operators.ranking import number_rows
 
+_LINES_PER_BATCH = 256
+
 
 def write_vector_text(vectors: DataFrame, folder: str, name: str, width_if_empty: int = 0) -> str:
     """Export ``word``, ``word_count`` and ``embedding``, most frequent word first, and return the export's path.
@@ -29,7 +36,7 @@ def write_vector_text(vectors: DataFrame, folder: str, name: str, width_if_empty
     body = vectors.selectExpr("1 AS section", "word", "word_count", "embedding")
     # Numbers are spelled out after the sort, while they are still a third of the size.
     ordered = body.unionByName(header, allowMissingColumns=True).orderBy("section", F.desc("word_count"), "word")
-    lines = ordered.selectExpr("concat_ws(' ', word, CAST(embedding AS array<string>))")
+    lines = ordered.select("word", "embedding").mapInArrow(_spell_out, "line string")
     path = f"{folder}/{name}"
     lines.write.mode("overwrite").text(path)
     return path
@@ -52,8 +59,19 @@ def inspect_vector_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word with its numbers as a line. Spelling floats is the export's main cost, so equal ones share the work."""
+    for rows in slices(batches, _LINES_PER_BATCH):
+        words, embeddings = rows.columns
+        numbers = embeddings.flatten().dictionary_encode()
+        spelled = numbers.dictionary.cast(pa.string()).take(numbers.indices)
+        fields = pa.ListArray.from_arrays(pc.subtract(embeddings.offsets, embeddings.offsets[0]), spelled)
+        lines = pc.binary_join_element_wise(words, pc.binary_join(fields, " "), " ")
+        yield pa.record_batch({"line": pc.ascii_rtrim(lines, " ")})
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").select("value", _place_in_export().alias("place"))
+    return spark.read.text(path).select("value", _place_in_export().alias("place"))
 
 
 def _place_in_export() -> Column:

@@ -29,17 +29,17 @@ def test_itemsets_agree_with_fp_growth(spark):
 
 
 def test_each_tree_recovers_its_planted_rule(spark):
-    rules = {"both": lambda a, b: a == 1 and b == 2, "either": lambda a, b: a == 0 or b == 3, "never": lambda a, b: False}
+    rules = [lambda a, b: a == 1 and b == 2, lambda a, b: a == 0 or b == 3, lambda a, b: False]
     rows = [
-        (tree, [f"a_{a}", f"b_{b}"], 10, 10 * rule(a, b))
-        for tree, rule in rules.items()
+        (tree_no, [f"a_{a}", f"b_{b}"], 10, 10 * rule(a, b))
+        for tree_no, rule in enumerate(rules)
         for a in range(4)
         for b in range(5)
     ]
-    examples = from_rows(spark, rows, "tree string, indicators array<string>, rows bigint, positives bigint")
+    examples = from_rows(spark, rows, "tree_no int, indicators array<string>, rows bigint, positives bigint")
     nodes = grow_trees(examples, max_depth=5)
     assert predict(examples, nodes).where("prediction * rows != positives").isEmpty()
-    assert {tree: sum(node.tree == tree for node in nodes) for tree in rules} == {"both": 5, "either": 5, "never": 1}
+    assert list(np.bincount([node.tree_no for node in nodes])) == [5, 5, 1]
     assert max(node.depth for node in grow_trees(examples, max_depth=1)) == 1
 
 
