@@ -1,4 +1,4 @@
-"""Constants of nested types."""
+"""Constants and names inside expressions."""
 
 import json
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """A column name that stays whole in an expression, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def nested_literal(value: list | dict, sql_type: str) -> Column:
     """A small list or dict as one constant of the given SQL type, rather than one expression per element."""
     return F.from_json(F.lit(json.dumps(value)), sql_type, {"mode": "FAILFAST"})

@@ -23,6 +23,12 @@ def parse_number(text: Column, sql_type: str) -> Column:
     return F.when(is_number(text, sql_type), text.cast(sql_type))
 
 
+def narrowest_type(text: Column) -> Column:
+    """Aggregate to 'bigint' or 'double' if there are non-null texts and all are such numbers, else to 'string'."""
+    whole, decimal = is_number(text, "bigint"), is_number(text, "double")
+    return F.when(F.bool_and(whole), "bigint").when(F.bool_and(decimal), "double").otherwise("string")
+
+
 def parse_amount(text: Column) -> Column:
     """The whole part of a typed-in amount such as ``' 1,250.75'``, or null if the text is no amount."""
     plain = F.replace(text, F.lit(","))

@@ -18,6 +18,12 @@ def pair_statistics(x: Column, y: Column) -> Column:
     )
 
 
+def estimated_distinct(value: Column, register_bits: int = 14) -> Column:
+    """Aggregate to an estimate of the distinct non-null values: near exact for small sets, else about 0.8% off."""
+    # The sketch skips empty texts, so it is fed hashes.
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), register_bits))
+
+
 def entropy_bits(rows: Column, positives: Column) -> Column:
     """The binary entropy of a set of rows, summed over them; 0 for an empty or pure set."""
 

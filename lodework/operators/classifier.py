@@ -22,7 +22,8 @@ from lodework.operators.batches import reduce_partitions, to_lists, to_matrix
 from lodework.operators.moments import feature_array, merge_moments, moments_by_part, no_moments
 from lodework.operators.projection import Projection, projection_from
 from lodework.operators.sampling import assign_folds, draw
-from lodework.sources.readers import from_rows, path_exists
+from lodework.sources.files import names_in
+from lodework.sources.readers import from_rows
 from lodework.sources.writers import write_table
 from lodework.workspace import checkpoint
 
@@ -45,7 +46,8 @@ class Recipe:
     """How to fit. The loss is the summed log loss plus ``penalty`` times half the squared weights.
 
     The learning rate falls linearly from ``rate`` over the ``passes``. A shard too small for ``min_steps``
-    minibatches in all repeats its rows within a pass.
+    minibatches in a pass repeats its rows. One that takes more than ``full_rate_steps`` learns at a lower rate, so
+    that the shards do not drift too far apart to be averaged.
     """
 
     variance_share: float = 0.69
@@ -53,7 +55,8 @@ class Recipe:
     penalty: float = 0.5
     seed: int = 43
     passes: int = 4
-    min_steps: int = 400
+    min_steps: int = 100
+    full_rate_steps: int = 500
     rate: float = 0.01
 
 
@@ -89,10 +92,10 @@ class Classifier:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the classifier in the folder, as a table of one row."""
         fitted = self.projection
-        numbers = (part.ravel().tolist() for part in (fitted.means, fitted.deviations, fitted.loadings, fitted.variances))
+        arrays = (fitted.means, fitted.deviations, fitted.loadings, fitted.variances)
         row = (
             list(fitted.features),
-            *numbers,
+            *(array.ravel().tolist() for array in arrays),
             fitted.total_variance,
             self.labels.tolist(),
             self.hidden_units,
@@ -105,7 +108,7 @@ class Classifier:
 def load_classifier(spark: SparkSession, folder: str) -> Classifier | None:
     """The classifier stored in the folder, or None if none was, or its storing was cut short."""
     path = f"{folder}/{MODEL_TABLE}"
-    row = spark.read.schema(_STORED_MODEL).parquet(path).first() if path_exists(spark, path) else None
+    row = spark.read.schema(_STORED_MODEL).parquet(path).first() if names_in(spark, path) else None
     if row is None:
         return None
     projection = Projection(
@@ -127,8 +130,8 @@ def feature_names(df: DataFrame, key: str, label: str) -> list[str]:
 def fit_classifier(df: DataFrame, key: str, label: str, recipe: Recipe = Recipe()) -> Classifier:
     """Fit on all rows. Labels are whole numbers and never null."""
     features = feature_names(df, key, label)
-    shards = _shuffle_into_shards(_examples(df, features, key, label), 1, recipe.seed)
-    return _fit(shards, features, 1, [None], recipe)[0]
+    examples = _examples(df, features, key, label).withColumn("fold", F.lit(0))
+    return _fit(_shuffle_into_shards(examples, recipe.seed), features, 1, [None], recipe)[0]
 
 
 def cross_validate(
@@ -139,7 +142,8 @@ def cross_validate(
     Returns a row of figures per fold and, with ``refit``, a classifier fitted on all rows in the same passes.
     """
     features = feature_names(df, key, label)
-    shards = _shuffle_into_shards(_examples(df, features, key, label), folds, recipe.seed)
+    examples = assign_folds(_examples(df, features, key, label), "label", folds, "key", recipe.seed)
+    shards = _shuffle_into_shards(examples, recipe.seed)
     fits = _fit(shards, features, folds, [*range(folds), *([None] if refit else [])], recipe)
 
     def count_correct(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -168,18 +172,12 @@ def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return to_matrix(batch["values"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
 
 
-def _shuffle_into_shards(examples: DataFrame, folds: int, seed: int) -> DataFrame:
-    """The examples with their ``fold``, in one shuffled partition per core. Tasks stream it, so its size is free."""
+def _shuffle_into_shards(examples: DataFrame, seed: int) -> DataFrame:
+    """One partition per core, each in a random order. Tasks stream their shard, so it may be of any size."""
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(cores, examples.count() // MIN_SHARD_ROWS))
-    shards = examples.repartition(count, "key")
-    if folds == 1:
-        shards = shards.withColumn("fold", F.lit(0))
-    else:
-        # Folds are dealt from keys and labels alone, so that the features are shuffled only once.
-        dealt = assign_folds(examples.select("key", "label"), "label", folds, "key", seed).drop("label")
-        shards = shards.join(dealt.repartition(count, "key").hint("merge"), "key")
-    return checkpoint(shards.sortWithinPartitions(draw("key", seed, "shards")).drop("key"))
+    shards = max(1, min(cores, examples.count() // MIN_SHARD_ROWS))
+    order = draw("key", seed, "shards")
+    return checkpoint(examples.repartition(shards, order).sortWithinPartitions(order).drop("key"))
 
 
 def _fit(
@@ -201,17 +199,23 @@ def _fit(
         fits.append(Classifier(projection, np.sort(labels), recipe.hidden_units, start, moments.rows))
 
     shard_rows = sum(moments.rows for moments in fold_moments) / shards.rdd.getNumPartitions()
-    repeats = math.ceil(recipe.min_steps / recipe.passes / max(1, shard_rows / network.BATCH_ROWS))
     for pass_no in range(recipe.passes):
-        fits = _train_one_pass(shards, fits, held_out, recipe, pass_no, repeats)
+        fits = _train_one_pass(shards, shard_rows, fits, held_out, recipe, pass_no)
     return fits
 
 
 def _train_one_pass(
-    shards: DataFrame, fits: list[Classifier], held_out: Sequence[int | None], recipe: Recipe, pass_no: int, repeats: int
+    shards: DataFrame,
+    shard_rows: float,
+    fits: list[Classifier],
+    held_out: Sequence[int | None],
+    recipe: Recipe,
+    pass_no: int,
 ) -> list[Classifier]:
     """Let every shard improve every network, and average the shards' results by the rows that they saw."""
-    rate = recipe.rate * (1 - pass_no / recipe.passes)
+    steps = max(1, shard_rows / network.BATCH_ROWS)
+    repeats = math.ceil(recipe.min_steps / steps)
+    rate = recipe.rate * (1 - pass_no / recipe.passes) * min(1, math.sqrt(recipe.full_rate_steps / steps))
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
         seed = [recipe.seed, pass_no, TaskContext.get().partitionId()]
@@ -229,4 +233,6 @@ def _train_one_pass(
         return [(a[0] + b[0], a[1] + b[1]) for a, b in zip(first, second)]
 
     sums = reduce_partitions(shards, improve, add)
-    return [replace(fit, parameters=np.float32(total / rows)) if rows else fit for fit, (rows, total) in zip(fits, sums)]
+    return [
+        replace(fit, parameters=np.float32(total / rows)) if rows else fit for fit, (rows, total) in zip(fits, sums)
+    ]

@@ -22,5 +22,8 @@ def collapse_duplicates(df: DataFrame, key: str) -> DataFrame:
 
 def count_duplicates(df: DataFrame, key: str) -> DataFrame:
     """One row with ``rows_before``, ``duplicate_rows`` and ``rows_after`` for ``collapse_duplicates``."""
-    totals = collapse_duplicates(df, key).selectExpr("coalesce(sum(copies), 0) AS rows_before", "count(*) AS rows_after")
-    return totals.selectExpr("rows_before", "rows_before - rows_after AS duplicate_rows", "rows_after")
+    return collapse_duplicates(df, key).selectExpr(
+        "coalesce(sum(copies), 0) AS rows_before",
+        "coalesce(sum(copies - 1), 0) AS duplicate_rows",
+        "count(*) AS rows_after",
+    )

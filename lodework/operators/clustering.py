@@ -7,10 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodework.functions.literals import quoted
 from lodework.workspace import checkpoint
 
 Centres = Sequence[Sequence[float]]
 
+MAX_STARTS = 5
+
 
 def fit_centres(df: DataFrame, columns: Sequence[str], clusters: int, max_iterations: int, seed: int) -> Centres:
     """K-means centres of the complete rows, by ascending sum of coordinates so that their numbers read as tiers.
@@ -18,11 +21,15 @@ def fit_centres(df: DataFrame, columns: Sequence[str], clusters: int, max_iterat
     Equal points enter once with their count as weight, which gives the same means for less work per iteration.
     """
     points = checkpoint(df.select(*columns).dropna().groupBy(*columns).agg(F.count("*").alias("_weight")))
-    centres = {tuple(point) for point in points.select(*columns).take(clusters + 1)}
+    centres = [tuple(point) for point in points.select(*columns).take(clusters + 1)]
     if len(centres) > clusters:
-        estimator = KMeans(k=clusters, maxIter=max_iterations, seed=seed, weightCol="_weight")
-        model = estimator.fit(points.select(array_to_vector(F.array(*columns)).alias("features"), "_weight"))
-        centres = {tuple(centre.tolist()) for centre in model.clusterCenters()}
+        features = points.select(array_to_vector(F.array(*columns)).alias("features"), "_weight")
+        # A start can leave a cluster without rows, which MLlib does not repair.
+        for start in range(MAX_STARTS):
+            model = KMeans(k=clusters, maxIter=max_iterations, seed=seed + start, weightCol="_weight").fit(features)
+            if all(model.summary.clusterSizes):
+                break
+        centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: (sum(centre), centre))
 
 
@@ -33,7 +40,7 @@ def assign_clusters(df: DataFrame, columns: Sequence[str], centres: Centres) ->
     """
 
     def squared_distance(centre: Sequence[float]) -> Column:
-        gaps = [f"(`{column}` - {float(coordinate)!r}D)" for column, coordinate in zip(columns, centre, strict=True)]
+        gaps = [f"({quoted(column)} - {float(at)!r}D)" for column, at in zip(columns, centre, strict=True)]
         return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
     return (
@@ -49,12 +56,13 @@ def per_cluster(df: DataFrame, groups: Sequence[str], clusters: int, **figures:
 
     The figures of such a cluster are null. Every row must have a cluster.
     """
-    cells = df.groupBy(*groups, "cluster_no").agg(F.struct(*(f.alias(name) for name, f in figures.items())).alias("_cell"))
+    cells = df.groupBy(*groups, "cluster_no").agg(*(figure.alias(name) for name, figure in figures.items()))
     # A group has one cell per cluster at most, which bounds the map.
-    by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_no", "_cell"))).alias("_cells")
+    by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_no", F.struct(*figures))))
     return (
         cells.groupBy(*groups)
-        .agg(by_cluster)
-        .withColumn("cluster_no", F.explode(F.lit(list(range(clusters))).cast("array<int>")))
-        .select(*groups, "cluster_no", *(F.try_element_at("_cells", "cluster_no")[name].alias(name) for name in figures))
+        .agg(by_cluster.alias("_cells"))
+        .withColumn("cluster_no", F.explode(F.lit(list(range(clusters)))))
+        .withColumn("_cell", F.try_element_at("_cells", "cluster_no"))
+        .select(*groups, "cluster_no", "_cell.*")
     )

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodework.functions.literals import quoted
 from lodework.operators.batches import reduce_partitions, to_matrix
 from lodework.sources.readers import from_rows
 
@@ -32,7 +33,7 @@ class Moments(NamedTuple):
 
 
 def feature_array(columns: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double(`{column}`)' for column in columns)})")
+    return F.expr(f"array({', '.join(f'double({quoted(column)})' for column in columns)})")
 
 
 def no_moments(width: int) -> Moments:

@@ -52,7 +52,9 @@ def probabilities(layout: Layout, parameters: np.ndarray, inputs: np.ndarray) ->
     return _softmax(row_products(hidden, output_weights) + output_bias)
 
 
-def gradient(layout: Layout, parameters: np.ndarray, inputs: np.ndarray, classes: np.ndarray, decay: float) -> np.ndarray:
+def gradient(
+    layout: Layout, parameters: np.ndarray, inputs: np.ndarray, classes: np.ndarray, decay: float
+) -> np.ndarray:
     """The gradient of the rows' mean log loss plus ``decay`` times half the squared weights."""
     hidden_weights, output_weights, hidden_bias, output_bias = layout.split(parameters)
     hidden = inputs @ hidden_weights.T

@@ -76,11 +76,10 @@ def pair_density(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
         return F.when(value.isNotNull(), F.least(number, F.lit(bins - 1)))
 
     binned = df.select(*(bin_of(F.col(column), *span).alias(column) for column, span in zip(columns, extremes)))
-    cells = [
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), binned[a].alias("bin_a"), binned[b].alias("bin_b"))
-        for a, b in combinations(columns, 2)
-    ]
-    return binned.select(F.inline(F.array(cells))).dropna().groupBy("column_a", "column_b", "bin_a", "bin_b").count()
+    pairs = list(combinations(columns, 2))
+    cells = (field for a, b in pairs for field in (F.lit(a), F.lit(b), binned[a], binned[b]))
+    placed = binned.select(F.stack(F.lit(len(pairs)), *cells)).toDF("column_a", "column_b", "bin_a", "bin_b")
+    return placed.dropna().groupBy(placed.columns).count()
 
 
 def _figures(column: str, numeric: bool, extremes_as: str) -> dict[str, Column]:

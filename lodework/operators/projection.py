@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodework.functions.literals import quoted
 from lodework.operators.batches import row_products, to_lists, to_matrix
 from lodework.operators.moments import Moments, column_moments, feature_array
 
@@ -37,7 +38,7 @@ class Projection:
     def standardized(self) -> Column:
         """The row's scaled features as an array."""
         values = (
-            f"coalesce((`{name}` - {mean!r}D) / {deviation!r}D, 0D)" if deviation else "0D"
+            f"coalesce(({quoted(name)} - {mean!r}D) / {deviation!r}D, 0D)" if deviation else "0D"
             for name, mean, deviation in zip(self.features, self.means.tolist(), self.deviations.tolist())
         )
         return F.expr(f"array({', '.join(values)})")
@@ -71,7 +72,8 @@ def projection_from(moments: Moments, features: Sequence[str], variance_share: f
     # A null scales to 0, so only complete pairs add to a covariance, but around the whole columns' means.
     drift = moments.mean - means[:, None]
     scale = np.where(deviations > 0, deviations, np.inf)
-    covariance = (moments.products + moments.pairs * drift * drift.T) / np.outer(scale, scale) / max(moments.rows - 1, 1)
+    products = moments.products + moments.pairs * drift * drift.T
+    covariance = products / np.outer(scale, scale) / max(moments.rows - 1, 1)
 
     variances, directions = np.linalg.eigh(covariance)
     variances, directions, total = variances[::-1], directions.T[::-1], float(covariance.trace())

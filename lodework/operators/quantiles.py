@@ -77,7 +77,9 @@ def _summarize_frequencies(frequencies: DataFrame, groups: Sequence[str], quanti
     return summary.withColumns(named).drop("_quantiles")
 
 
-def _merge_idle_stretches(runs: DataFrame, groups: Sequence[str], fractions: Collection[float], count: int) -> DataFrame:
+def _merge_idle_stretches(
+    runs: DataFrame, groups: Sequence[str], fractions: Collection[float], count: int
+) -> DataFrame:
     """Cut the sorted values into ``count`` stretches and keep single values only where a wanted rank falls."""
     cut = checkpoint(
         runs.repartitionByRange(count, *groups, "_value").withColumns(

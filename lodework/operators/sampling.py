@@ -17,7 +17,7 @@ from lodework.operators.ranking import first_rows, number_rows
 
 Pool = TypeVar("Pool", bound=Hashable)
 
-HISTOGRAM_BITS = 11
+HISTOGRAM_BITS = 13
 
 
 def draw(key: str, seed: int, purpose: str) -> Column:
@@ -40,7 +40,7 @@ def choose_exactly(
 
     ``pools`` are conditions and may overlap; all are served by the same scans. ``sizes`` turns the pools' row
     counts into the wanted sizes. Each scan narrows the search for the cut by ``HISTOGRAM_BITS`` bits of the draw,
-    so four million rows take two scans and ten trillion take four.
+    so sixty million rows take two scans and half a trillion take three.
     """
     shift = 64 - HISTOGRAM_BITS
     histograms = _histograms(df, pools, row_draw, shift)
@@ -115,5 +115,6 @@ def _histograms(
     """Each pool's row count per leading bits of the draw, in ascending order."""
     flags = [f"_{index}" for index in range(len(pools))]
     members = df.select(F.shiftright(row_draw, shift), *pools.values()).toDF("bucket", *flags).where(" OR ".join(flags))
-    buckets = sorted(members.groupBy("bucket").agg(*map(F.count_if, flags)).collect())
-    return {pool: [(row[0], row[index]) for row in buckets] for index, pool in enumerate(pools, start=1)}
+    counted = members.groupBy("bucket").agg(*map(F.count_if, flags)).toDF("bucket", *flags)
+    columns = counted.toArrow().sort_by("bucket").to_pydict()
+    return {pool: list(zip(columns["bucket"], columns[flag])) for pool, flag in zip(pools, flags)}

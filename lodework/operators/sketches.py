@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodework.functions.literals import quoted
+
 # A frequent-items sketch that tracks m items overcounts by at most this many times rows / m.
 _ERROR_FACTOR = 3.5
 _MERGE_GROUPS = 64
@@ -21,7 +23,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float, error: float) -> Dat
     return (
         df.select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
         .groupBy("_merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"), F.count("*").alias("total"))
+        .agg(F.expr(f"approx_top_k_accumulate({quoted(column)}, {tracked}) AS sketch"), F.count("*").alias("total"))
         # Merging no sketches is an error, so the last merge needs a key that empty input never produces.
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("total").alias("total"))

@@ -9,7 +9,8 @@ from lodework.operators.corpus import build_lexicon, build_vocabulary, corpus_wo
 from lodework.operators.sketches import heavy_hitters
 from lodework.operators.word2vec import Model, shard_corpus, train_vectors
 from lodework.plans.abstracts.choice import compare_models
-from lodework.plans.abstracts.study import ANALOGIES, MODELS, WINDOWS, as_documents, run_embedding_study
+from lodework.plans.abstracts.study import ANALOGIES, MODELS, WINDOWS, run_embedding_study
+from lodework.sources.documents import as_documents
 from lodework.sources.readers import load, table_path
 from lodework.sources.schemas import ABSTRACTS, NOUN_LEMMAS, STOP_WORDS
 from lodework.workspace import checkpoint, new_folder

@@ -37,7 +37,8 @@ WHERE regexp_matches(token, '[a-z0-9]') AND length(token) > 3 AND token NOT IN (
 """
 
 ABSTRACTS_PREPARE = f"""
-SELECT doc_id, coalesce(list(word ORDER BY place) FILTER (word IS NOT NULL), []) AS tokens, count(word)::INT AS token_count
+SELECT doc_id, coalesce(list(word ORDER BY place) FILTER (word IS NOT NULL), []) AS tokens,
+       count(word)::INT AS token_count
 FROM abstracts LEFT JOIN ({_PREPARED_WORDS}) USING (doc_id) GROUP BY doc_id
 """
 

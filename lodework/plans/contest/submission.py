@@ -8,7 +8,7 @@ from lodework.operators.classifier import Recipe, cross_validate
 from lodework.plans.contest.samples import FOLDS, KEY, LABEL, mismatched_ids, read_samples, shared_features
 from lodework.sources.readers import from_rows, read_input
 from lodework.sources.schemas import SUBMISSION_TEMPLATE, TEST_SAMPLES, TRAIN_SAMPLES
-from lodework.sources.writers import write_csv, write_table, write_tables
+from lodework.sources.writers import write_csv, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,9 +32,8 @@ def run_submission(
     features = shared_features(train_rows, test_rows)
 
     folds, classifier = cross_validate(train_rows, KEY, LABEL, FOLDS, Recipe(seed=seed), refit=True)
-    stored = write_tables(
-        spark, output, {"cross_validation": lambda: folds, "mismatched_ids": lambda: mismatched_ids(test_rows, wanted_ids)}
-    )
+    write_table(folds, output, "cross_validation")
+    mismatches = write_table(mismatched_ids(test_rows, wanted_ids), output, "mismatched_ids")
     figures = (
         classifier.train_rows,
         test_rows.count(),
@@ -42,7 +41,7 @@ def run_submission(
         len(classifier.labels),
         classifier.layout.inputs,
         folds.first().mean_accuracy,
-        stored["mismatched_ids"].where("problem = 'no_test_row'").count(),
+        mismatches.where("problem = 'no_test_row'").count(),
     )
     summary = from_rows(spark, [figures], _SUMMARY)
     write_table(summary, output, "summary")

@@ -41,5 +41,20 @@ def hit_combinations(tiered: DataFrame) -> DataFrame:
     )
 
 
+def concentration(games: DataFrame, group: str, attribute: str) -> DataFrame:
+    """How far each group, say each publisher, keeps to one value of another attribute, say one genre.
+
+    Gives the group's ``games`` and ``distinct_values``, and its ``leading_value`` with that value's share of the
+    games; ties go to the first by name. Games that lack either attribute are left out.
+    """
+    cells = games.select(group, attribute).dropna().groupBy(group, attribute).count()
+    return cells.groupBy(group).agg(
+        F.expr("sum(count) AS games"),
+        F.expr("count(*) AS distinct_values"),
+        F.expr(f"min_by({attribute}, struct(-count, {attribute})) AS leading_value"),
+        F.expr("max(count) / sum(count) AS leading_share"),
+    )
+
+
 def _as_text(items: str) -> Column:
     return F.array_join(items, " | ")

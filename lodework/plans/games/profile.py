@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodework.functions.numbers import floor_bucket
+from lodework.functions.statistics import estimated_distinct
 from lodework.operators import profiling
 from lodework.operators.lookups import lookup
 from lodework.operators.moments import covariance_matrix
@@ -15,8 +16,6 @@ YEAR_BINS = 4
 DENSITY_BINS = 50
 # Sales have two decimals and often lie exactly on a fence; such a value is no outlier.
 FENCE_SLACK = 1e-9
-# 2^14 registers give a standard error of 0.8%, and small sets are counted exactly.
-SKETCH_REGISTER_BITS = 14
 
 _NAMES = {"column_a": "region_a", "column_b": "region_b", "count": "games"}
 
@@ -46,7 +45,8 @@ def leading_values(games: DataFrame, **places: int) -> DataFrame:
     counts = profiling.value_counts(games, list(places))
     leading = top_within(counts, ["attribute"], [F.desc("count"), "attribute_value"], max(places.values()))
     last_place = F.coalesce(*(F.when(F.col("attribute") == attribute, last) for attribute, last in places.items()))
-    return leading.where(F.col("place") <= last_place).selectExpr("attribute", "place", "attribute_value", "count AS games")
+    kept = leading.where(F.col("place") <= last_place)
+    return kept.selectExpr("attribute", "place", "attribute_value", "count AS games")
 
 
 def both_ends(games: DataFrame, head: int, tail: int) -> DataFrame:
@@ -93,19 +93,15 @@ def sales_by_decade(cleaned: DataFrame) -> DataFrame:
         for sales in (*REGIONS, "global_sales")
     )
     dated = cleaned.where("release_year IS NOT NULL")
-    return dated.groupBy(floor_bucket(F.col("release_year"), 10).alias("decade")).agg(F.count("*").alias("games"), *totals)
+    decade = floor_bucket(F.col("release_year"), 10).alias("decade")
+    return dated.groupBy(decade).agg(F.count("*").alias("games"), *totals)
 
 
 def platform_variety(games: DataFrame) -> DataFrame:
     """Each platform's games, and estimates of its distinct ``titles`` and ``publishers`` from mergeable sketches."""
-
-    def distinct(column: str):
-        # The sketch skips empty texts, so it is fed their hashes.
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_REGISTER_BITS))
-
-    return (
-        games.where("platform IS NOT NULL")
-        .groupBy("platform")
-        .agg(F.count("*").alias("games"), distinct("game_name").alias("titles"), distinct("publisher").alias("publishers"))
+    platforms = games.where("platform IS NOT NULL").groupBy("platform")
+    return platforms.agg(
+        F.count("*").alias("games"),
+        estimated_distinct(F.col("game_name")).alias("titles"),
+        estimated_distinct(F.col("publisher")).alias("publishers"),
     )

@@ -181,6 +181,11 @@ def cluster_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.sales_profile(tiers.assign_tiers(load(spark, data_dir, GAME_SALES)))
 
 
+def cluster_regional_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each region's sales follow the standing tiers."""
+    return tiers.regional_fit(tiers.assign_tiers(load(spark, data_dir, GAME_SALES)))
+
+
 def cluster_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres, platforms and publishers reach each standing tier, and which never do."""
     return tiers.category_profile(tiers.assign_tiers(_games(spark, data_dir)))
@@ -204,3 +209,13 @@ def games_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_seller_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which frequent mixes of genre, platform and publisher yield top sellers."""
     return combinations.hit_combinations(tiers.assign_tiers(_games(spark, data_dir)))
+
+
+def publisher_genre_focus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each publisher keeps to one genre."""
+    return combinations.concentration(_games(spark, data_dir), "publisher", "genre")
+
+
+def platform_publisher_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each platform relies on one publisher, a sign of weak outside support."""
+    return combinations.concentration(_games(spark, data_dir), "platform", "publisher")

@@ -143,6 +143,14 @@ SELECT cluster_no, region, count(*) AS games, min(amount) AS min_sales, median(a
 FROM ({_TIERED}) UNPIVOT (amount FOR region IN ({", ".join(REGIONS)})) WHERE cluster_no IS NOT NULL GROUP BY ALL
 """
 
+CLUSTER_REGIONAL_FIT = f"""
+SELECT region, count(*) AS games,
+       if(min(amount) < max(amount), var_pop(tier_mean) / var_pop(amount), NULL) AS explained_share
+FROM (SELECT *, avg(amount) OVER (PARTITION BY region, cluster_no) AS tier_mean
+      FROM ({_TIERED}) UNPIVOT (amount FOR region IN ({", ".join(REGIONS)})) WHERE cluster_no IS NOT NULL)
+GROUP BY region
+"""
+
 CLUSTER_CATEGORY_PROFILE = f"""
 SELECT attribute, attribute_value, tier AS cluster_no, count(*) FILTER (own_tier = tier) AS games
 FROM (SELECT attribute, attribute_value, cluster_no AS own_tier, unnest([0, 1, 2]) AS tier
@@ -193,6 +201,21 @@ TOP_SELLER_COMBINATIONS = f"""
 SELECT itemset, games, hits, hits / games AS hit_share, hit_share / (nullif(all_hits, 0) / n) AS lift FROM ({_FREQUENT})
 """
 
+
+def _concentration(group: str, attribute: str) -> str:
+    return f"""
+    SELECT {group}, sum(count(*)) OVER own::BIGINT AS games, count(*) OVER own AS distinct_values,
+           {attribute} AS leading_value, count(*) / games AS leading_share
+    FROM ({GAMES_CLEAN}) WHERE {group} IS NOT NULL AND {attribute} IS NOT NULL GROUP BY {group}, {attribute}
+    WINDOW own AS (PARTITION BY {group})
+    QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY count(*) DESC, {attribute}) = 1
+    """
+
+
+PUBLISHER_GENRE_FOCUS = _concentration("publisher", "genre")
+
+PLATFORM_PUBLISHER_RELIANCE = _concentration("platform", "publisher")
+
 GAMES_EXPLORATION_STUDY = _UNION.join(
     digest_sql(name, report, *EXPLORATION_DIGEST[name])
     for name, report in {

@@ -53,6 +53,18 @@ def sales_profile(tiered: DataFrame) -> DataFrame:
     )
 
 
+def regional_fit(tiered: DataFrame) -> DataFrame:
+    """Per region: the ``explained_share`` of its sales' variance that lies between the tiers; null if it has none."""
+    sales = sales_by_region(_with_tier(tiered), "cluster_no")
+    spreads = sales.groupingSets([("region", "cluster_no"), ("region",)], "region", "cluster_no").agg(
+        F.expr("count(*) AS games"), F.expr("if(min(amount) < max(amount), var_pop(amount), 0) * count(*) AS squares")
+    )
+    within, overall = (f"sum(squares) FILTER (WHERE cluster_no IS {state})" for state in ("NOT NULL", "NULL"))
+    return spreads.groupBy("region").agg(
+        F.expr("max(games) AS games"), F.expr(f"1 - try_divide({within}, {overall}) AS explained_share")
+    )
+
+
 def category_profile(tiered: DataFrame) -> DataFrame:
     """The ``games`` of each genre, platform and publisher in every tier; 0 shows a tier that it never reaches."""
     counts = value_counts(_with_tier(tiered), ATTRIBUTES, by=["cluster_no"])

@@ -25,9 +25,8 @@ def cleaning_summary(responses: DataFrame) -> DataFrame:
 
 def unconverted_currencies(cleaned: DataFrame, rates: DataFrame) -> DataFrame:
     """Per currency without a rate: its ``responses``, those ``with_pay``, and their ``input_share``."""
-    currencies = checkpoint(
-        cleaned.groupBy("currency").agg(F.count("*").alias("responses"), F.expr("count_if(compensation > 0) AS with_pay"))
-    )
+    counts = F.expr("count(*) AS responses"), F.expr("count_if(compensation > 0) AS with_pay")
+    currencies = checkpoint(cleaned.groupBy("currency").agg(*counts))
     all_responses = currencies.select(F.sum("responses")).scalar()
     unconverted = currencies.join(rates.selectExpr("origin_country AS currency"), "currency", "anti")
     return unconverted.withColumn("input_share", F.col("responses") / all_responses)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodework.functions.numbers import dollar_label, floor_bucket, round_whole, suffix_label
@@ -69,10 +69,14 @@ def pay_gap(paid: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Men's and women's responses and unrounded medians within each group, and women's over men's ``pay_ratio``."""
     compared = {name: GENDERS[name] for name in ("male", "female")}
     rows = paid.dropna(subset=list(groups)).where(F.col("gender").isin(*compared.values()))
-    is_gender = {name: F.col("gender") == answer for name, answer in compared.items()}
-    sides = summarize(rows, [*groups, "gender"], "pay_usd").groupBy(*groups).agg(
-        *(F.sum(F.when(own, F.col("count")).otherwise(0)).alias(f"{name}_responses") for name, own in is_gender.items()),
-        *(F.max(F.when(own, F.col("median"))).alias(f"{name}_median") for name, own in is_gender.items()),
+    medians = summarize(rows, [*groups, "gender"], "pay_usd")
+
+    def of(name: str, figure: str) -> Column:
+        return F.max(F.when(medians.gender == compared[name], medians[figure]))
+
+    sides = medians.groupBy(*groups).agg(
+        *(F.coalesce(of(name, "count"), F.lit(0)).alias(f"{name}_responses") for name in compared),
+        *(of(name, "median").alias(f"{name}_median") for name in compared),
     )
     return sides.withColumn("pay_ratio", F.try_divide("female_median", "male_median"))
 

@@ -18,7 +18,8 @@ def _dollars(amount: str) -> str:
 
 def _median_ranking(group: str) -> str:
     return f"""
-    SELECT *, {_dollars("median_pay")} AS median_label, row_number() OVER (ORDER BY median_pay DESC, {group})::INT AS place
+    SELECT *, {_dollars("median_pay")} AS median_label,
+           row_number() OVER (ORDER BY median_pay DESC, {group})::INT AS place
     FROM (SELECT {group}, count(*) AS responses, round(median(pay_usd))::BIGINT AS median_pay
           FROM ({SURVEY_PAY_USD}) WHERE {group} IS NOT NULL GROUP BY ALL)
     """
@@ -50,7 +51,8 @@ WITH staged AS (
     UNION ALL SELECT 'after', compensation, currency, gender FROM ({SURVEY_CLEAN})
 ), stages AS (FROM (VALUES ('before'), ('after')) AS names(stage) LEFT JOIN staged USING (stage))
 SELECT stage, 'compensation' AS column_name, count(compensation) AS non_null, avg(compensation) AS mean,
-       stddev_samp(compensation) AS std_dev, min(compensation)::VARCHAR AS minimum, max(compensation)::VARCHAR AS maximum
+       stddev_samp(compensation) AS std_dev,
+       min(compensation)::VARCHAR AS minimum, max(compensation)::VARCHAR AS maximum
 FROM stages GROUP BY stage
 UNION ALL SELECT stage, 'currency', count(currency), NULL, NULL, min(currency), max(currency) FROM stages GROUP BY stage
 UNION ALL SELECT stage, 'gender', count(gender), NULL, NULL, min(gender), max(gender) FROM stages GROUP BY stage
@@ -111,7 +113,8 @@ JOB_MEDIAN_PAY = _median_ranking("job")
 COUNTRY_MEDIAN_PAY = _median_ranking("country")
 
 GENDER_PAY_RANKING = f"""
-SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY pay_usd DESC, response_id) AS row_no, response_id, pay_usd
+SELECT gender, row_number() OVER (PARTITION BY gender ORDER BY pay_usd DESC, response_id) AS row_no,
+       response_id, pay_usd
 FROM ({SURVEY_PAY_USD}) WHERE {_IS_NAMED}
 """
 
@@ -148,7 +151,8 @@ PAY_BY_EDUCATION_AND_SATISFACTION = " UNION ALL ".join(
 
 GENDER_PAY_OUTLIER_EFFECT = f"""
 WITH paid AS (FROM ({SURVEY_PAY_USD}) WHERE {_IS_NAMED}),
-quartiles AS (SELECT gender, quantile_cont(pay_usd, 0.25) AS q1, quantile_cont(pay_usd, 0.75) AS q3 FROM paid GROUP BY 1),
+quartiles AS (SELECT gender, quantile_cont(pay_usd, 0.25) AS q1, quantile_cont(pay_usd, 0.75) AS q3
+              FROM paid GROUP BY gender),
 judged AS (SELECT *, greatest(q1 - pay_usd, pay_usd - q3) > 1.5 * (q3 - q1) + 1e-6 AS outlier
            FROM paid JOIN quartiles USING (gender))
 SELECT gender, count(*) AS responses, q1, q3, count(*) FILTER (outlier) AS outliers, avg(pay_usd) AS mean_all,

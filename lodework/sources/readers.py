@@ -1,21 +1,21 @@
 """Reading tables under their declared schemas."""
 
 from collections.abc import Iterable, Sequence
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from lodework.functions.literals import quoted
+from lodework.sources.csv_files import UNNAMED_FIRST_COLUMN, read_csv_text
 from lodework.sources.schemas import Table
 from lodework.workspace import stage
 
-# Header files whose quoted fields may hold commas, doubled quotes and line breaks. With ``enforceSchema`` off,
-# a file whose header differs from the others' is an error instead of being read by position.
-CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True, "enforceSchema": False}
-CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
-UNNAMED_FIRST_COLUMN = "_c0"
+CATALOG_PREFIX = "table:"
+_FORMATS = {".csv": "csv", ".txt": "text", ".parquet": "parquet"}
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -43,20 +43,25 @@ def read_stream(spark: SparkSession, path: str, table: Table, batch_bytes: int =
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether the path exists, on whichever file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+def input_format(spark: SparkSession, location: str) -> str:
+    """'catalog', 'csv', 'text' or 'parquet', going by the location's name or else by that of a file in it."""
 
+    def by_suffix(path: str) -> str | None:
+        return next((_FORMATS[end] for end in reversed(PurePosixPath(path.lower()).suffixes) if end in _FORMATS), None)
 
-def holds_csv(spark: SparkSession, location: str) -> bool:
-    """Whether the location is a CSV file or a folder of them."""
-    if location.lower().endswith(CSV_SUFFIXES):
-        return True
-    if location.startswith("table:") or location.endswith(".parquet"):
-        return False
-    first = spark.read.format("binaryFile").load(location).select("path").first()
-    return first is not None and first.path.lower().endswith(CSV_SUFFIXES)
+    if location.startswith(CATALOG_PREFIX):
+        return "catalog"
+    if named := by_suffix(location):
+        return named
+    file = spark.read.format("binaryFile").load(location).select("path").first()
+    return (file and by_suffix(file.path)) or "parquet"
+
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """Parquet files, or a catalog table or view, with the schema that it has."""
+    if location.startswith(CATALOG_PREFIX):
+        return spark.table(location.removeprefix(CATALOG_PREFIX))
+    return spark.read.parquet(location)
 
 
 def read_input(spark: SparkSession, location: str, table: Table, other_columns_as: str | None = None) -> DataFrame:
@@ -67,41 +72,25 @@ def read_input(spark: SparkSession, location: str, table: Table, other_columns_a
     error. A value that does not fit its type becomes null. Undeclared columns are dropped, unless
     ``other_columns_as`` names a type for them.
     """
-    from_csv = holds_csv(spark, location)
-    if from_csv:
-        raw = _read_csv_as_text(spark, location)
-    elif location.startswith("table:"):
-        raw = spark.table(location.removeprefix("table:"))
-    else:
-        raw = spark.read.parquet(location)
-
-    def typed(source: str | None, sql_type: str) -> Column:
-        value = F.lit(None) if source is None else raw[f"`{source}`"]
-        if from_csv and source is not None:
-            value = F.when(~value.isin(*table.missing_markers), value)
-            if sql_type in ("int", "bigint"):
-                # Tools without a nullable integer type write 27 as 27.0.
-                value = F.regexp_replace(value, r"\.0*\z", "")
-        return value.try_cast(sql_type)
-
+    from_csv = input_format(spark, location) == "csv"
+    raw = read_csv_text(spark, location, table.missing_markers) if from_csv else read_table(spark, location)
     sources = _find_columns(raw.columns, table)
-    absent = [name for name, source in sources.items() if source is None and name not in table.optional]
-    if absent:
+    if absent := [name for name, source in sources.items() if source is None and name not in table.optional]:
         raise ValueError(f"{location} lacks the {table.name} columns {absent}")
-    columns = [typed(source, table.columns[name]).alias(name) for name, source in sources.items()]
     if other_columns_as:
-        others = (name for name in raw.columns if name not in (*sources.values(), UNNAMED_FIRST_COLUMN))
-        columns += [typed(name, other_columns_as).alias(name) for name in others]
-    # A CSV file with quoted line breaks cannot be split, so it is parsed once and read as Parquet from then on.
-    return stage(raw.select(columns)) if from_csv else raw.select(columns)
+        sources |= {name: name for name in raw.columns if name not in (*sources.values(), UNNAMED_FIRST_COLUMN)}
 
+    def typed(name: str) -> Column:
+        sql_type = table.columns.get(name, other_columns_as)
+        value = F.lit(None) if sources[name] is None else raw[quoted(sources[name])]
+        if from_csv and sql_type in ("int", "bigint"):
+            # Tools without a nullable integer type write 27 as 27.0.
+            value = F.regexp_replace(value, r"\.0*\z", "")
+        return value.try_cast(sql_type).alias(name)
 
-def _read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    reader = spark.read.options(**CSV_OPTIONS)
-    names = reader.csv(path).columns
-    # Exported row numbers have a blank header. Spark renames it, and would then find that no file has that name.
-    header = StructType([StructField("" if name == UNNAMED_FIRST_COLUMN else name, StringType()) for name in names])
-    return reader.schema(header).csv(path).toDF(*names)
+    declared = raw.select(*map(typed, sources))
+    # Jobs read their input several times, so CSV is parsed once and read as Parquet from then on.
+    return stage(declared) if from_csv else declared
 
 
 def _find_columns(present: list[str], table: Table) -> dict[str, str | None]:
@@ -109,9 +98,10 @@ def _find_columns(present: list[str], table: Table) -> dict[str, str | None]:
         return name.lower().replace("_", "")
 
     by_plain_name = {plain(name): name for name in present}
-    if table.key and UNNAMED_FIRST_COLUMN in present:
-        by_plain_name.setdefault(plain(table.headers.get(table.key, table.key)), UNNAMED_FIRST_COLUMN)
-    return {
+    sources = {
         name: by_plain_name.get(plain(name)) or by_plain_name.get(plain(table.headers.get(name, name)))
         for name in table.columns
     }
+    if table.key and not sources[table.key] and UNNAMED_FIRST_COLUMN in present:
+        sources[table.key] = UNNAMED_FIRST_COLUMN
+    return sources

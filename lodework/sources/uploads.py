@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodework.functions.csv_fields import is_well_formed, split_fields, unescape
-from lodework.functions.numbers import is_number, parse_number
+from lodework.functions.numbers import narrowest_type, parse_number
 from lodework.sources.schemas import MISSING_MARKERS, Table
 from lodework.sources.writers import write_tables
 from lodework.workspace import spread
@@ -76,12 +76,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
         fields.where("record_no != 0")
         .withColumn("value", F.when(~fields.field.isin(*MISSING_MARKERS), fields.field))
         .groupBy(column)
-        .agg(
-            F.bool_and(is_number(value, "bigint")).alias("all_whole"),
-            F.bool_and(is_number(value, "double")).alias("all_numbers"),
-            F.count(value).alias("present"),
-            F.count("*").alias("records"),
-        )
+        .agg(narrowest_type(value).alias("type"), F.count(value).alias("present"), F.count("*").alias("records"))
     )
     return (
         fields.where("record_no = 0")
@@ -90,7 +85,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
             "file_name",
             F.expr("place + 1 AS column_no"),
             unescape(F.col("field")).alias("column_name"),
-            F.expr("CASE WHEN all_whole THEN 'bigint' WHEN all_numbers THEN 'double' ELSE 'string' END AS inferred_type"),
+            F.expr("coalesce(type, 'string') AS inferred_type"),
             F.expr("coalesce(present, 0) AS present"),
             F.expr("coalesce(records - present, 0) AS missing"),
         )

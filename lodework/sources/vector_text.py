@@ -7,11 +7,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodework.operators.batches import slices
 from lodework.operators.ranking import number_rows
+from lodework.sources.files import read_lines
 
 _LINES_PER_BATCH = 256
 
@@ -44,7 +45,7 @@ def write_vector_text(vectors: DataFrame, folder: str, name: str, width_if_empty
 
 def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
     """Every line of an export as its ``line_no`` from 0, its ``first_field`` and its other fields as ``numbers``."""
-    fields = _lines(spark, path).selectExpr("place", "split(value, ' ') AS fields")
+    fields = read_lines(spark, path).selectExpr("place", "split(line, ' ') AS fields")
     parsed = fields.selectExpr(
         "place", "fields[0] AS first_field", "CAST(slice(fields, 2, size(fields)) AS array<float>) AS numbers"
     )
@@ -53,7 +54,7 @@ def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
 
 def inspect_vector_text(spark: SparkSession, path: str) -> DataFrame:
     """One row: the ``words`` and ``width`` that an export's header claims, and the ``file_lines`` that it has."""
-    lines = _lines(spark, path).selectExpr("place", "substring_index(value, ' ', 2) AS start")
+    lines = read_lines(spark, path).selectExpr("place", "substring_index(line, ' ', 2) AS start")
     return lines.selectExpr("split(min_by(start, place), ' ') AS header", "count(*) AS file_lines").selectExpr(
         "bigint(header[0]) AS words", "int(header[1]) AS width", "file_lines"
     )
@@ -68,12 +69,3 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields = pa.ListArray.from_arrays(pc.subtract(embeddings.offsets, embeddings.offsets[0]), spelled)
         lines = pc.binary_join_element_wise(words, pc.binary_join(fields, " "), " ")
         yield pa.record_batch({"line": pc.ascii_rtrim(lines, " ")})
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select("value", _place_in_export().alias("place"))
-
-
-def _place_in_export() -> Column:
-    """Sorts lines by piece, then by the block of the piece, then as they were read from that block."""
-    return F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lodework.session import run_together
-from lodework.sources.readers import CSV_OPTIONS
+from lodework.sources.csv_files import CSV_OPTIONS
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -35,7 +35,7 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
     path = f"{folder}/{name}"
     writer = df.write.mode("overwrite").options(**CSV_OPTIONS)
     writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path, multiLine=True)
 
 
 def write_catalog_table(df: DataFrame, folder: str, name: str, columns: Mapping[str, str]) -> DataFrame:

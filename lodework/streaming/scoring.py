@@ -12,7 +12,9 @@ from lodework.streaming.tables import append_rows
 PREDICTIONS_TABLE = "predictions"
 
 
-def start_scoring(spark: SparkSession, train: str, samples: str, output: str, every: str | None = None) -> StreamingQuery:
+def start_scoring(
+    spark: SparkSession, train: str, samples: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Append a predicted label for every arriving row, using the classifier stored below the output folder.
 
     The first run fits and stores that classifier. Later runs load it, so that one table never mixes two models.

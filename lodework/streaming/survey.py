@@ -11,11 +11,12 @@ from lodework.plans.survey.participation import gender_split
 from lodework.plans.survey.responses import clean_responses, convert_pay
 from lodework.sources.readers import read_input, read_stream
 from lodework.sources.schemas import CONVERSION_RATES, SURVEY_RESPONSES
-from lodework.streaming.tables import current_rows, record_changes
+from lodework.streaming.tables import append_updates, current_rows, upsert_rows
 
 RESPONSES_TABLE = "responses"
 GENDER_SPLIT_TABLE = "gender_split"
 DAILY_PAY_TABLE = "daily_pay"
+DAILY_PAY_KEYS = ("submitted_day", "gender")
 
 _STORED_RESPONSE = """
     response_id bigint, gender string, country string, age int, job string, compensation bigint, currency string,
@@ -23,13 +24,15 @@ _STORED_RESPONSE = """
 """
 
 
-def start_pay_ingest(spark: SparkSession, responses: str, rates: str, output: str, every: str | None = None) -> StreamingQuery:
+def start_pay_ingest(
+    spark: SparkSession, responses: str, rates: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Clean and convert arriving survey responses and store each once, setting aside those without a rate."""
     converted = convert_pay(
         _first_deliveries(_cleaned(spark, responses)), read_input(spark, rates, CONVERSION_RATES), keep_unconverted=True
     )
     sorted_out = converted.withColumn("outcome", F.expr("if(pay_usd IS NULL, 'no_rate', 'converted')"))
-    return record_changes(sorted_out, f"{output}/{RESPONSES_TABLE}", every, partition_by=["outcome"])
+    return append_updates(sorted_out, f"{output}/{RESPONSES_TABLE}", ["outcome"], every)
 
 
 def stored_responses(spark: SparkSession, output: str, outcome: str = "converted") -> DataFrame:
@@ -40,14 +43,16 @@ def stored_responses(spark: SparkSession, output: str, outcome: str = "converted
 
 def start_gender_split(spark: SparkSession, responses: str, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the gender counts of every country current while survey responses arrive."""
-    return record_changes(gender_split(_cleaned(spark, responses)), f"{output}/{GENDER_SPLIT_TABLE}", every)
+    return upsert_rows(gender_split(_cleaned(spark, responses)), f"{output}/{GENDER_SPLIT_TABLE}", ["country"], every)
 
 
 def current_gender_split(spark: SparkSession, output: str) -> DataFrame:
     return current_rows(spark, f"{output}/{GENDER_SPLIT_TABLE}", ["country"])
 
 
-def start_daily_pay(spark: SparkSession, responses: str, rates: str, output: str, every: str | None = None) -> StreamingQuery:
+def start_daily_pay(
+    spark: SparkSession, responses: str, rates: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep responses and mean pay per UTC day and gender current; a late response corrects its own day."""
     paid = convert_pay(_cleaned(spark, responses), read_input(spark, rates, CONVERSION_RATES))
     utc_day = F.expr("date_from_unix_date(int(floor(unix_seconds(submitted_at) / 86400)))")
@@ -56,11 +61,11 @@ def start_daily_pay(spark: SparkSession, responses: str, rates: str, output: str
         .groupBy(utc_day.alias("submitted_day"), "gender")
         .agg(F.count("*").alias("responses"), F.avg("pay_usd").alias("mean_pay_usd"))
     )
-    return record_changes(daily, f"{output}/{DAILY_PAY_TABLE}", every)
+    return upsert_rows(daily, f"{output}/{DAILY_PAY_TABLE}", DAILY_PAY_KEYS, every)
 
 
 def current_daily_pay(spark: SparkSession, output: str) -> DataFrame:
-    return current_rows(spark, f"{output}/{DAILY_PAY_TABLE}", ["submitted_day", "gender"])
+    return current_rows(spark, f"{output}/{DAILY_PAY_TABLE}", DAILY_PAY_KEYS)
 
 
 def _cleaned(spark: SparkSession, responses: str) -> DataFrame:

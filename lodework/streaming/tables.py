@@ -1,6 +1,7 @@
 """Tables that a stream keeps up to date.
 
 A table's checkpoint lies in a hidden folder inside it, so that the two are only ever moved or removed together.
+With an interval such as '1 minute' as ``every`` a stream keeps running; without, it stops once it has caught up.
 """
 
 from collections.abc import Sequence
@@ -10,30 +11,63 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lodework.operators.ranking import top_within
+from lodework.sources.files import names_in
+
+# Every so many batches an upsert stores the whole table, so that readers never go back further.
+SNAPSHOT_EVERY = 32
 
 
 def append_rows(stream: DataFrame, path: str, every: str | None) -> StreamingQuery:
-    """Append a stream's rows to a Parquet table exactly once. For ``every``, see ``record_changes``."""
+    """Append a stream's rows to a Parquet table exactly once."""
     return _scheduled(stream.writeStream.format("parquet"), path, every).start(path)
 
 
-def record_changes(stream: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
-    """Store the rows of an aggregate that each batch adds or changes, under that batch's ``batch_no``.
+def append_updates(stream: DataFrame, path: str, partition_by: Sequence[str], every: str | None) -> StreamingQuery:
+    """Append the rows that an aggregate gives in each batch to a Parquet table exactly once."""
+
+    def write(rows: DataFrame, batch_no: int) -> None:
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(_batch_path(path, batch_no))
+
+    return _scheduled(stream.writeStream.outputMode("update").foreachBatch(write), path, every).start()
+
+
+def upsert_rows(stream: DataFrame, path: str, keys: Sequence[str], every: str | None) -> StreamingQuery:
+    """Keep a table of an aggregate's rows, inserting new keys and updating known ones; read it with ``current_rows``.
 
-    A batch costs as much as it changes, however large the table, and one that runs again after a stop replaces its
-    own first attempt. With an interval such as '1 minute' as ``every`` the stream keeps running; without, it stops
-    once it has caught up.
+    Between snapshots a batch writes only the rows that it changes, however large the table.
     """
 
-    def write(changes: DataFrame, batch_no: int) -> None:
-        changes.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/batch_no={batch_no}")
+    def write(rows: DataFrame, batch_no: int) -> None:
+        if batch_no and batch_no % SNAPSHOT_EVERY == 0:
+            earlier = _read_batches(rows.sparkSession, path, range(batch_no - SNAPSHOT_EVERY, batch_no))
+            rows = _latest(rows.withColumn("batch_no", F.lit(batch_no)).unionByName(earlier), keys)
+        rows.write.mode("overwrite").parquet(_batch_path(path, batch_no))
 
     return _scheduled(stream.writeStream.outputMode("update").foreachBatch(write), path, every).start()
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The latest row for each key of a table that ``record_changes`` keeps."""
-    return top_within(spark.read.parquet(path), keys, [F.desc("batch_no")], 1).drop("batch_no", "place")
+    """The rows of a table that ``upsert_rows`` keeps."""
+    batch_nos = [int(name.removeprefix("batch_no=")) for name in names_in(spark, path)]
+    if not batch_nos:
+        raise FileNotFoundError(f"no batch has reached {path} yet")
+    # The last batch may be half written, so it is never trusted as the snapshot.
+    last = max(batch_nos)
+    snapshot = max(last - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    return _latest(_read_batches(spark, path, range(snapshot, last + 1)), keys)
+
+
+def _batch_path(path: str, batch_no: int) -> str:
+    """Each batch has its own folder, so one that runs again after a stop replaces just its own first attempt."""
+    return f"{path}/batch_no={batch_no}"
+
+
+def _read_batches(spark: SparkSession, path: str, batch_nos: range) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(*(_batch_path(path, number) for number in batch_nos))
+
+
+def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return top_within(versions, keys, [F.desc("batch_no")], 1).drop("batch_no", "place")
 
 
 def _scheduled(writer: DataStreamWriter, path: str, every: str | None) -> DataStreamWriter:

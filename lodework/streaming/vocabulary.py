@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodework.operators.corpus import MIN_WORD_COUNT, build_lexicon, count_words, prepared_words
-from lodework.plans.abstracts.study import as_documents
+from lodework.sources.documents import as_documents
 from lodework.sources.readers import read_input, read_stream
 from lodework.sources.schemas import ABSTRACTS, NOUN_LEMMAS, STOP_WORDS
-from lodework.streaming.tables import current_rows, record_changes
+from lodework.streaming.tables import current_rows, upsert_rows
 
 WORD_COUNTS_TABLE = "word_counts"
 
@@ -19,7 +19,7 @@ def start_word_counts(
     """Keep the count of every prepared word current while abstracts arrive, words still too rare included."""
     lexicon = build_lexicon(read_input(spark, stop_words, STOP_WORDS), read_input(spark, lemmas, NOUN_LEMMAS))
     words = prepared_words(as_documents(read_stream(spark, abstracts, ABSTRACTS)), lexicon)
-    return record_changes(count_words(words), f"{output}/{WORD_COUNTS_TABLE}", every)
+    return upsert_rows(count_words(words), f"{output}/{WORD_COUNTS_TABLE}", ["word"], every)
 
 
 def current_vocabulary(spark: SparkSession, output: str, min_count: int = MIN_WORD_COUNT) -> DataFrame:

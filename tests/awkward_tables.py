@@ -107,7 +107,7 @@ def _responses(rng: random.Random) -> list[tuple]:
             rng.choice(["None", "Degree", None]),
             rng.choice([1, 10, None]),
             rng.choice([None, 'said "hi",\nthen \\ left']),
-            rng.choice([None, start, start + timedelta(hours=1), start + timedelta(days=40), start - timedelta(days=20000)]),
+            rng.choice([None, *(start + timedelta(hours=hours) for hours in (0, 1, 960, -480_000))]),
         )
         for number in range(400)
     ]

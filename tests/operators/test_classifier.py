@@ -13,7 +13,8 @@ SMALL = {"variance_share": 0.99, "hidden_units": 20}
 def quadrants(spark):
     """Two classes that no straight line separates, sorted by label."""
     points = np.random.default_rng(1).uniform(-1, 1, (4000, 2)).tolist()
-    rows = sorted(((number, x, 1e4 * y, 3 if x * y > 0 else -8) for number, (x, y) in enumerate(points)), key=lambda r: r[3])
+    rows = [(number, x, 1e4 * y, 3 if x * y > 0 else -8) for number, (x, y) in enumerate(points)]
+    rows.sort(key=lambda row: row[-1])
     return from_rows(spark, rows, "id bigint, x double, y double, label int")
 
 
@@ -27,7 +28,8 @@ def test_gradient_matches_finite_differences():
         likelihood = network.probabilities(layout, at, inputs)[np.arange(20), classes]
         return -np.log(likelihood).mean() + decay / 2 * np.sum(at[: layout.weights] ** 2)
 
-    expected = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(parameters))]
+    nudges = 1e-6 * np.eye(len(parameters))
+    expected = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-6 for nudge in nudges]
     assert network.gradient(layout, parameters, inputs, classes, decay) == pytest.approx(expected, abs=1e-6)
 
 
@@ -52,7 +54,8 @@ def test_a_larger_penalty_shrinks_the_weights(quadrants):
 
 
 def test_the_fit_does_not_depend_on_the_input_layout(quadrants):
-    first, second = (fit_classifier(rows, "id", "label", Recipe(**SMALL)) for rows in (quadrants, quadrants.repartition(3)))
+    layouts = quadrants, quadrants.repartition(3)
+    first, second = (fit_classifier(rows, "id", "label", Recipe(**SMALL)) for rows in layouts)
     assert np.array_equal(first.parameters, second.parameters)
 
 

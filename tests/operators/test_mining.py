@@ -50,7 +50,7 @@ def test_kmeans_recovers_separate_blobs_in_ascending_order(spark):
     assert np.allclose(fit_centres(points, ["x", "y"], 3, 50, seed=1), [blob.mean(axis=0) for blob in blobs])
 
 
-@pytest.mark.parametrize("distinct", [[], [(1.0, 1.0)], [(0.0, 0.0), (1.0, 0.0)], [(0.0, 0.0), (0.0, 0.01), (90.0, 0.0)]])
+@pytest.mark.parametrize("distinct", [[], [(1, 1)], [(0, 0), (1, 0)], [(0, 0), (0, 0.01), (90, 0)]])
 def test_kmeans_with_no_more_points_than_clusters(spark, distinct):
     points = from_rows(spark, distinct[:1] * 500 + distinct, POINTS)
     assert fit_centres(points, ["x", "y"], 3, 50, seed=1) == distinct

@@ -11,7 +11,7 @@ FRACTIONS = {"p0": 0.0, "p10": 0.1, "p50": 0.5, "p99": 0.99, "p100": 1.0}
 def test_quantiles_agree_with_numpy(spark, monkeypatch, values_per_stretch):
     monkeypatch.setattr("lodework.operators.quantiles.VALUES_PER_STRETCH", values_per_stretch)
     rng = np.random.default_rng(1)
-    groups = {"spread": rng.normal(size=1000), "tied": np.maximum(rng.normal(size=501), 0), "one": [4.0], None: [1.0, 2.0]}
+    groups = {"spread": rng.normal(size=1000), "tied": np.maximum(rng.normal(size=501), 0), "one": [4], None: [1, 2]}
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     table = from_rows(spark, [*rows, ("one", None), ("none", None)], "name string, value double")
 

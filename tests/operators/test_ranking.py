@@ -20,7 +20,8 @@ def test_numbers_agree_with_plain_windows(spark, many_partitions):
 
 def test_copies_of_one_row_are_spread_over_tasks(spark, many_partitions):
     copies = spark.range(4000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 7) AS value")
-    numbered = number_rows(copies, ["value"]).withColumn("task", F.spark_partition_id()).toPandas().sort_values("row_no")
+    placed = number_rows(copies, ["value"]).withColumn("task", F.spark_partition_id())
+    numbered = placed.toPandas().sort_values("row_no")
     assert list(numbered.row_no) == list(range(1, 4001))
     assert numbered.value.is_monotonic_increasing
     assert numbered.task.value_counts().max() < 1000

@@ -58,7 +58,8 @@ def test_words_used_together_end_up_closer(spark, request, folder, query):
     units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
     cosines = units @ units.T
     adjacent = Counter(frozenset(pair) for tokens in documents_of(data_dir) for pair in pairwise(tokens))
-    together = [cosines[tuple(map(row_no.get, pair))] for pair, count in adjacent.items() if count >= 5 and len(pair) > 1]
+    frequent = [pair for pair, count in adjacent.items() if count >= 5 and len(pair) > 1]
+    together = [cosines[row_no[a], row_no[b]] for a, b in frequent]
     assert np.mean(together) > cosines[np.triu_indices(len(units), 1)].mean() + 0.2
 
 
@@ -67,7 +68,8 @@ def test_the_study_reports_what_its_exports_hold(spark, small_data, awkward_data
     assert [row.answers for row in untestable] == [[]] * 8
     assert spark.read.parquet(str(tmp_path / "missing_question_words")).count() == 12
 
-    summary = {row[:2]: row for row in run_embedding_study(spark, *inputs(small_data), str(tmp_path), width=32).collect()}
+    rows = run_embedding_study(spark, *inputs(small_data), str(tmp_path), width=32).collect()
+    summary = {row[:2]: row for row in rows}
     vocabulary = list(vocabulary_of(small_data))
     assert summary.keys() == set(MODELS)
     for model in MODELS:

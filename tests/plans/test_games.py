@@ -88,7 +88,8 @@ def test_tree_predictions(spark, data):
     assert rows.groupby(["platform", "publisher"], dropna=False).prediction.nunique().max() == 1
     correct = (rows.prediction == rows.target).groupby(rows.split)
     assert correct.mean().min() > 0.55
-    assert queries.tree_target_comparison(spark, data).where("attribute = 'genre'").first().correct == correct.sum().test
+    compared = queries.tree_target_comparison(spark, data).where("attribute = 'genre'").first()
+    assert compared.correct == correct.sum().test
 
 
 def test_tree_comparison_and_what_siblings_give_away(spark, data):

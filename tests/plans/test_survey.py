@@ -53,6 +53,7 @@ def test_two_rates_for_a_currency_stop_the_study_before_it_writes(spark, tmp_pat
 
 def test_the_command_line_runs_the_study_with_its_options(spark, small_data, tmp_path):
     responses, rates = inputs(small_data)
-    main(["disparity-study", "--responses", responses, "--rates", rates, "--output", str(tmp_path), "--stated-pay-only"])
+    options = ["--responses", responses, "--rates", rates, "--output", str(tmp_path)]
+    main(["disparity-study", *options, "--stated-pay-only"])
     written = spark.read.parquet(str(tmp_path / "gender_pay_report"))
     assert_same_rows(written, run_sql(small_data, sql.GENDER_STATED_PAY_REPORT))

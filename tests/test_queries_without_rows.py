@@ -12,13 +12,13 @@ ROWS_FROM_EMPTY_TABLES = {
     "abstracts_embedding_study": 8,
     "embedding_model_choice": 8,
 }
-NEED_TRAINING_ROWS = {"competition_submission", "mlp_class_probabilities", "mlp_cross_validation", "stream_test_scoring"}
+NEED_TRAINING = {"competition_submission", "mlp_class_probabilities", "mlp_cross_validation", "stream_test_scoring"}
 
 pytestmark = pytest.mark.parametrize("name", [name for name, query in all_queries().items() if not sql_of(query)])
 
 
 def test_empty_tables(spark, empty_data, name):
-    if name in NEED_TRAINING_ROWS:
+    if name in NEED_TRAINING:
         with pytest.raises(ValueError, match="training needs"):
             all_queries()[name](spark, empty_data)
     else:

@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from lodework.sources import schemas
+from lodework.sources.csv_files import read_csv_inferred
+from lodework.sources.documents import read_documents
 from lodework.sources.readers import from_rows, load, read_input
 from lodework.sources.uploads import ingest_records
 from lodework.sources.vector_text import inspect_vector_text, read_vector_text, write_vector_text
@@ -29,6 +31,30 @@ def test_csv_columns_are_found_by_header_in_any_order(spark, tmp_path):
     assert [row[:7] for row in rows] == [(None, "Male", "NA", 27, 'a, "b"\\', "1,250", None), (*[None] * 6, "USD")]
 
 
+def test_types_are_inferred_despite_several_missing_markers(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200"})
+    path = tmp_path / "games.csv"
+    path.write_text("rank,year,sales (m.),code,blank\n" + '1,N/A,"2",7,\n2,NA,0.5,8,NA\n' * 50 + "3,2006,,x,\n")
+    games = read_csv_inferred(spark, str(path))
+    assert [sql_type for _, sql_type in games.dtypes] == ["bigint", "bigint", "double", "string", "string"]
+    assert rows_of(games.distinct()) == [(1, None, 2, "7", None), (2, None, 0.5, "8", None), (3, 2006, None, "x", None)]
+    assert games.rdd.getNumPartitions() > 1
+
+
+def test_csv_files_whose_headers_differ_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("originCountry,exchangeRate\nEUR,1.2\n")
+    (tmp_path / "b.csv").write_text("exchangeRate,originCountry\n1.0,USD\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_input(spark, str(tmp_path), schemas.CONVERSION_RATES)
+
+
+def test_lines_of_text_files_become_numbered_documents(spark, tmp_path, many_partitions):
+    (tmp_path / "a.txt").write_text("first\n\nthird\n")
+    (tmp_path / "b.txt").write_text("the fourth, in a larger file")
+    expected = ["first", "", "third", "the fourth, in a larger file"]
+    assert rows_of(read_documents(spark, str(tmp_path))) == list(enumerate(expected, start=1))
+
+
 def test_an_absent_column_is_an_error(spark, small_data):
     load(spark, small_data, schemas.GAME_SALES).drop("genre").createOrReplaceTempView("without_genre")
     with pytest.raises(ValueError, match="genre"):

@@ -1,5 +1,6 @@
 """Each stream gets its rows in several deliveries, with a restart and a repeated batch in between."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -35,7 +36,8 @@ def folders(tmp_path) -> tuple[Path, Path]:
 def run_survey_stream(spark, data_dir: str, folders: tuple[Path, Path], start, *tables: str) -> str:
     arrivals, output = map(str, folders)
     others = [f"{data_dir}/{table}.parquet" for table in tables]
-    deliver_with_stops(f"{data_dir}/survey_responses.parquet", *folders, lambda: start(spark, arrivals, *others, output))
+    responses = f"{data_dir}/survey_responses.parquet"
+    deliver_with_stops(responses, *folders, partial(start, spark, arrivals, *others, output))
     return output
 
 
@@ -47,7 +49,9 @@ def test_each_response_is_stored_or_set_aside_once(spark, awkward_data, folders)
     assert sorted(ids) == sorted(set(read_pandas(awkward_data, "survey_responses").response_id))
 
 
-def test_gender_split(spark, awkward_data, folders):
+@pytest.mark.parametrize("snapshot_every", [1, 2, 32])
+def test_gender_split(spark, awkward_data, folders, monkeypatch, snapshot_every):
+    monkeypatch.setattr("lodework.streaming.tables.SNAPSHOT_EVERY", snapshot_every)
     output = run_survey_stream(spark, awkward_data, folders, survey.start_gender_split)
     assert_same_rows(survey.current_gender_split(spark, output), run_sql(awkward_data, sql.STREAM_GENDER_SPLIT_UPSERT))
 
@@ -58,12 +62,12 @@ def test_daily_pay_uses_utc_days_in_any_session(spark, awkward_data, folders, se
     assert_same_rows(survey.current_daily_pay(spark, output), run_sql(awkward_data, sql.STREAM_DAILY_PAY))
 
 
-def test_vocabulary(spark, small_data, folders):
+def test_vocabulary(spark, small_data, folders, monkeypatch):
+    monkeypatch.setattr("lodework.streaming.tables.SNAPSHOT_EVERY", 1)
     arrivals, output = map(str, folders)
     lists = f"{small_data}/stop_words.parquet", f"{small_data}/noun_lemmas.parquet"
-    deliver_with_stops(
-        f"{small_data}/abstracts.parquet", *folders, lambda: vocabulary.start_word_counts(spark, arrivals, *lists, output)
-    )
+    start = partial(vocabulary.start_word_counts, spark, arrivals, *lists, output)
+    deliver_with_stops(f"{small_data}/abstracts.parquet", *folders, start)
     assert_same_rows(vocabulary.current_vocabulary(spark, output), run_sql(small_data, sql.STREAM_VOCABULARY))
 
 
