@@ -9,19 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodework.plans.abstracts.study import run_embedding_study
 from lodework.plans.contest.submission import run_submission
-from lodework.plans.games.studies import run_exploration_study, run_mining_study
+from lodework.plans.games.studies import run_exploration_study, run_mining_study, run_tier_assignment
 from lodework.plans.survey.study import run_disparity_study
 from lodework.plans.uploads.ingest import run_ingest
 from lodework.session import build_session
 from lodework.streaming.scoring import start_scoring
 from lodework.streaming.survey import start_daily_pay, start_gender_split, start_pay_ingest
 from lodework.streaming.vocabulary import start_word_counts
+from lodework.workspace import shared_folder
+
+logger = logging.getLogger(__name__)
 
 JOBS = {
     "ingest": run_ingest,
     "disparity-study": run_disparity_study,
     "exploration-study": run_exploration_study,
     "mining-study": run_mining_study,
+    "assign-tiers": run_tier_assignment,
     "submission": run_submission,
     "embedding-study": run_embedding_study,
     "stream-pay-ingest": start_pay_ingest,
@@ -47,7 +51,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lodework").setLevel(logging.INFO)
-    result = JOBS[options.pop("job")](build_session(), **options)
+    spark = build_session()
+    logger.info("intermediate results go to %s", shared_folder(spark))
+    result = JOBS[options.pop("job")](spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

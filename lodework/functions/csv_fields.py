@@ -3,8 +3,6 @@
 ``from_csv`` repairs stray quotes as it sees fit, which hides the very records that an ingest must set aside.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -1,7 +1,5 @@
 """Questions about the table ``game_sales`` of a data folder. A game that is listed twice counts twice."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lodework.operators.cleaning import collapse_duplicates, count_duplicates
@@ -10,13 +8,11 @@ from lodework.operators.profiling import numeric_summary
 from lodework.operators.sampling import sample_rows, train_test_split, undersample
 from lodework.plans.games import combinations, profile, recognition, tiers
 from lodework.plans.games.listings import ATTRIBUTES, KEY, clean_games, fill_publisher
-from lodework.plans.games.studies import DEFAULT_SEED, run_exploration_study, run_mining_study
+from lodework.plans.games.studies import DEFAULT_SEED, run_exploration_study, run_mining_study, run_tier_assignment
 from lodework.sources.readers import load, table_path
 from lodework.sources.schemas import GAME_SALES
 from lodework.workspace import new_folder
 
-logger = logging.getLogger(__name__)
-
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_publisher(load(spark, data_dir, GAME_SALES))
@@ -168,12 +164,8 @@ def games_kmeans_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game's standing tier, without fitting. The size of each tier is logged."""
-    tiered = tiers.assign_tiers(load(spark, data_dir, GAME_SALES))
-    sizes = dict(tiered.groupBy("cluster_no").count().collect())
-    for cluster_no in range(tiers.TIERS):
-        logger.info("cluster %d holds %d games", cluster_no, sizes.get(cluster_no, 0))
-    return tiered.select(KEY, "cluster_no", "squared_distance")
+    """Every game's standing tier, written to the shared folder together with the size of each tier."""
+    return run_tier_assignment(spark, table_path(data_dir, GAME_SALES), new_folder(spark, "tier-assignment"))
 
 
 def cluster_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two jobs on the sales list: exploration and mining."""
+"""The jobs on the sales list: exploration, mining, and assigning games to known tiers."""
 
 import logging
 
@@ -10,7 +10,7 @@ from lodework.plans.figures import Section, digest
 from lodework.plans.games import combinations, profile, recognition, tiers
 from lodework.plans.games.listings import ATTRIBUTES, KEY, REGIONS, clean_games
 from lodework.session import run_together
-from lodework.sources.readers import read_input
+from lodework.sources.readers import read_input, read_table
 from lodework.sources.schemas import GAME_SALES
 from lodework.sources.writers import write_table, write_tables
 from lodework.workspace import stage
@@ -80,6 +80,20 @@ def run_mining_study(
     return digest(sections.values(), "section")
 
 
+def run_tier_assignment(spark: SparkSession, games: str, output: str, centres: str | None = None) -> DataFrame:
+    """Assign games to known sales tiers without fitting again.
+
+    The tiers are the standing ones, or those in the ``games_kmeans_centres`` of a mining study that ``centres``
+    locates. Writes and returns ``game_tiers``, and reports each tier's size in the log and in ``tier_sizes``.
+    """
+    known = tiers.stored_centres(read_table(spark, centres)) if centres else tiers.STANDING_CENTRES
+    tiered = tiers.assign_tiers(read_input(spark, games, GAME_SALES), known)
+    stored = write_table(tiered.select(KEY, "cluster_no", "squared_distance"), output, "game_tiers")
+    for tier in sorted(write_table(tiers.tier_summary(stored, known), output, "tier_sizes").collect()):
+        logger.info("tier %d holds %d games", tier.cluster_no, tier.games)
+    return stored
+
+
 def _compare_trees(cleaned: DataFrame, output: str, seed: int) -> Section:
     comparison = recognition.compare_targets(cleaned, recognition.leading_targets(cleaned), seed)
     stored = write_table(comparison.drop("with_siblings"), output, "tree_target_comparison")
@@ -100,8 +114,7 @@ def _find_tiers(cleaned: DataFrame, output: str, seed: int) -> Section:
             "leading_games_publisher_clusters": lambda: tiers.leading_publishers(tiered),
         },
     )
-    measures = ["games", "na_centre", "eu_centre", "jp_centre", "other_centre"]
-    return Section("cluster", stored["games_kmeans_centres"], "cluster_no", measures)
+    return Section("cluster", stored["games_kmeans_centres"], "cluster_no", ["games", *tiers.CENTRE_COLUMNS])
 
 
 def _mine_rules(cleaned: DataFrame, output: str) -> Section:

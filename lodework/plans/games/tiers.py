@@ -12,6 +12,7 @@ from lodework.plans.games.listings import ATTRIBUTES, KEY, REGIONS, sales_by_reg
 TIERS = 3
 MAX_ITERATIONS = 50
 LEADING_GAMES = 300
+CENTRE_COLUMNS = tuple(region.replace("_sales", "_centre") for region in REGIONS)
 
 # Agreed centres of moderate, high and critical success, in millions of copies per region. Reports that use them
 # stay comparable from one list to the next.
@@ -31,15 +32,23 @@ def assign_tiers(games: DataFrame, centres: Centres = STANDING_CENTRES) -> DataF
 def tier_summary(tiered: DataFrame, centres: Centres) -> DataFrame:
     """Each occupied tier's centre, its ``games`` and their summed ``squared_error``."""
     centre = nested_literal(list(centres), "array<array<double>>")[F.col("cluster_no")]
-    coordinates = (centre[place].alias(region.replace("_sales", "_centre")) for place, region in enumerate(REGIONS))
+    coordinates = (centre[place].alias(name) for place, name in enumerate(CENTRE_COLUMNS))
     return (
-        _with_tier(tiered)
-        .groupBy("cluster_no")
-        .agg(F.count("*").alias("games"), F.sum("squared_distance").alias("squared_error"))
+        tiered.groupBy("cluster_no")
+        .agg(F.count("squared_distance").alias("games"), F.sum("squared_distance").alias("squared_error"))
+        .where("games > 0")
         .select("cluster_no", *coordinates, "games", "squared_error")
     )
 
 
+def stored_centres(summary: DataFrame) -> Centres:
+    """The centres of a ``tier_summary``."""
+    rows = summary.orderBy("cluster_no").select(*CENTRE_COLUMNS).take(TIERS + 1)
+    if not 0 < len(rows) <= TIERS:
+        raise ValueError(f"a table of centres needs between 1 and {TIERS} rows")
+    return [tuple(row) for row in rows]
+
+
 def sales_profile(tiered: DataFrame) -> DataFrame:
     """The spread of each region's sales within each tier."""
     return summarize(sales_by_region(_with_tier(tiered), "cluster_no"), ["cluster_no", "region"], "amount").selectExpr(

@@ -8,7 +8,12 @@ import pytest
 
 from lodework.plans.games import queries, sql
 from lodework.plans.games.listings import ATTRIBUTES, REGIONS
-from lodework.plans.games.studies import EXPLORATION_DIGEST, run_exploration_study, run_mining_study
+from lodework.plans.games.studies import (
+    EXPLORATION_DIGEST,
+    run_exploration_study,
+    run_mining_study,
+    run_tier_assignment,
+)
 from lodework.sources.readers import load
 from lodework.sources.schemas import GAME_SALES
 from tests.support import assert_same_rows, read_pandas, run_sql
@@ -161,3 +166,8 @@ def test_the_mining_study_agrees_with_what_it_writes(spark, small_data, awkward_
     assert dict(publishers.groupBy("cluster_no").sum("games").collect()) == sizes
     assert_same_rows(written("games_association_rules"), rules)
     assert_same_rows(written("games_frequent_itemsets"), run_sql(small_data, sql.GAMES_FREQUENT_ITEMSETS))
+
+    centres = str(tmp_path / "games_kmeans_centres")
+    assigned = run_tier_assignment(spark, f"{small_data}/game_sales.parquet", str(tmp_path), centres)
+    assert_same_rows(assigned, written("games_kmeans_labels").select(assigned.columns))
+    assert_same_rows(written("tier_sizes"), written("games_kmeans_centres"))
