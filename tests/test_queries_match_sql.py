@@ -1,19 +1,33 @@
 """Every query with an exact answer gives the same rows as its plain SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 import pytest
 
 from tests.support import all_queries, assert_same_rows, run_sql, sql_of
 
+# These publish a view or table under a fixed name, so they must not run on several folders at once.
+PUBLISHERS = ("survey_disparity_study", "survey_sql_views", "gender_median_table")
+
 pytestmark = pytest.mark.parametrize(
     "query", [query for query in all_queries().values() if sql_of(query)], ids=lambda query: query.__name__
 )
 
 
-@pytest.mark.parametrize("folder", ["data", "awkward_data", "hollow_data", "empty_data"])
-def test_rows_match(spark, request, query, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_of(query)))
+def compare(spark, query, data_dir: str) -> None:
+    try:
+        assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql_of(query)))
+    except Exception as failure:
+        failure.add_note(f"on the tables in {data_dir}")
+        raise
+
+
+def test_rows_match(spark, query, data, awkward_data, hollow_data, empty_data):
+    folders = data, awkward_data, hollow_data, empty_data
+    with ThreadPoolExecutor(1 if query.__name__ in PUBLISHERS else len(folders)) as pool:
+        list(pool.map(partial(compare, spark, query), folders))
 
 
-def test_rows_match_on_the_paths_for_large_tables(spark, awkward_data, as_if_large, query):
-    assert_same_rows(query(spark, awkward_data), run_sql(awkward_data, sql_of(query)))
+def test_rows_match_on_the_paths_for_large_tables(spark, query, awkward_data, as_if_large):
+    compare(spark, query, awkward_data)
