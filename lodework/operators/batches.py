@@ -14,6 +14,7 @@ Summary = TypeVar("Summary")
 
 # The most summaries that any one process merges.
 FAN_IN = 64
+MAX_COLLECTED_BYTES = 512 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -46,11 +47,16 @@ def reduce_partitions(
     df: DataFrame,
     summarize: Callable[[Iterator[pa.RecordBatch]], Iterable[Summary]],
     merge: Callable[[Summary, Summary], Summary],
+    summary_bytes: int,
 ) -> Summary | None:
     """Merge the summaries that ``summarize`` yields for each partition; None if there are none.
 
-    Summaries are plain Python and NumPy values whose size does not grow with the rows. They are merged in a tree.
+    Summaries are plain Python and NumPy values of about ``summary_bytes``, however many rows they stand for. Tasks
+    merge them in a tree until few enough are left to collect.
     """
+    collectable = min(FAN_IN, MAX_COLLECTED_BYTES // summary_bytes)
+    if not collectable:
+        raise ValueError(f"a summary of {summary_bytes:,} bytes is too large to collect; use fewer columns")
 
     def merged(summaries: Iterable[Summary]) -> Iterator[Summary]:
         summaries = iter(summaries)
@@ -65,7 +71,7 @@ def reduce_partitions(
 
     partitions = df.rdd.getNumPartitions()
     summaries = df.mapInArrow(lambda batches: packed(summarize(batches)), "summary binary")
-    while partitions > FAN_IN:
+    while partitions > collectable:
         partitions = math.ceil(partitions / FAN_IN)
         summaries = summaries.repartition(partitions).mapInArrow(lambda b: packed(unpacked(b)), "summary binary")
     return next(merged(pickle.loads(row.summary) for row in summaries.collect()), None)

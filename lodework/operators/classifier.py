@@ -155,7 +155,7 @@ def cross_validate(
                 tally[fold] = held_out.sum(), (predicted == labels[held_out]).sum()
             yield tally
 
-    tally = reduce_partitions(shards, count_correct, np.add).tolist()
+    tally = reduce_partitions(shards, count_correct, np.add, summary_bytes=16 * folds).tolist()
     mean_accuracy = fmean(correct / rows for rows, correct in tally if rows)
     report = [
         (fold, fit.train_rows, rows, fit.layout.inputs, correct, correct / rows if rows else None, mean_accuracy)
@@ -232,7 +232,7 @@ def _train_one_pass(
     def add(first: list, second: list) -> list:
         return [(a[0] + b[0], a[1] + b[1]) for a, b in zip(first, second)]
 
-    sums = reduce_partitions(shards, improve, add)
+    sums = reduce_partitions(shards, improve, add, sum(2 * fit.parameters.nbytes for fit in fits))
     return [
         replace(fit, parameters=np.float32(total / rows)) if rows else fit for fit, (rows, total) in zip(fits, sums)
     ]

@@ -13,8 +13,7 @@ from lodework.functions.literals import quoted
 from lodework.operators.batches import reduce_partitions, to_matrix
 from lodework.sources.readers import from_rows
 
-# Moments take 48 bytes per pair of columns.
-MAX_COLUMNS = 2_000
+_BYTES_PER_PAIR = 48
 
 
 class Moments(NamedTuple):
@@ -59,8 +58,8 @@ def merge_moments(a: Moments, b: Moments) -> Moments:
 
 def moments_by_part(df: DataFrame, features: Column, width: int, part: Column, parts: int) -> list[Moments]:
     """The moments of an array of ``width`` features in each part of the rows, such as each fold, numbered from 0."""
-    if not 0 < width <= MAX_COLUMNS:
-        raise ValueError(f"between 1 and {MAX_COLUMNS} columns are supported, not {width}")
+    if not width:
+        raise ValueError("moments need at least one column")
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         for batch in batches:
@@ -70,7 +69,8 @@ def moments_by_part(df: DataFrame, features: Column, width: int, part: Column, p
     def merge(first: list[tuple], second: list[tuple]) -> list[tuple]:
         return [tuple(merge_moments(Moments(*a), Moments(*b))) for a, b in zip(first, second)]
 
-    total = reduce_partitions(df.select(features.alias("values"), part.alias("part")), summarize, merge)
+    rows = df.select(features.alias("values"), part.alias("part"))
+    total = reduce_partitions(rows, summarize, merge, parts * width * width * _BYTES_PER_PAIR)
     return [no_moments(width)] * parts if total is None else [Moments(*moments) for moments in total]
 
 

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from lodework.functions.text import fold_text, tokenize
 from lodework.operators.contexts import pair_counts, word_contexts
-from lodework.operators.corpus import build_lexicon, build_vocabulary, corpus_words, prepare_corpus, prepared_words
+from lodework.operators.corpus import (
+    build_lexicon,
+    build_vocabulary,
+    corpus_words,
+    count_words,
+    infer_lemmas,
+    prepare_corpus,
+    prepared_words,
+)
 from lodework.operators.sketches import heavy_hitters
 from lodework.operators.word2vec import Model, shard_corpus, train_vectors
 from lodework.plans.abstracts.choice import compare_models
@@ -64,6 +72,11 @@ def abstracts_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_vocabulary(_words(spark, data_dir))
 
 
+def abstracts_missing_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plurals that the lemma dictionary lacks, which split one word's occurrences over two vectors."""
+    return infer_lemmas(count_words(_words(spark, data_dir)))
+
+
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least 0.1% of the prepared abstracts, without a count for every word."""
     frequent = heavy_hitters(_words(spark, data_dir), "word", share=0.001, error=0.0002)

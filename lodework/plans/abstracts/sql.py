@@ -3,6 +3,7 @@
 from functools import reduce
 
 from lodework.functions.text import SPELLINGS
+from lodework.operators.corpus import PLURAL_ENDINGS
 
 
 def _replace(text: str, spelling: tuple[str, str]) -> str:
@@ -47,6 +48,14 @@ SELECT word, count(*) AS word_count, row_number() OVER (ORDER BY count(*) DESC,
 FROM ({_PREPARED_WORDS}) GROUP BY word HAVING count(*) >= 5
 """
 
+ABSTRACTS_MISSING_LEMMAS = f"""
+WITH counts AS (SELECT word, count(*) AS n FROM ({_PREPARED_WORDS}) GROUP BY word),
+endings(plural, singular) AS (VALUES {", ".join(map(str, PLURAL_ENDINGS.items()))})
+SELECT forms.word AS word_form, lemmas.word AS lemma, forms.n AS form_count, lemmas.n AS lemma_count
+FROM counts AS lemmas JOIN endings ON ends_with(lemmas.word, singular)
+JOIN counts AS forms ON forms.word = left(lemmas.word, length(lemmas.word) - length(singular)) || plural
+"""
+
 _VOCABULARY_TOKENS = f"""
 SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY place)::INT - 1 AS token_no, word
 FROM (FROM ({_PREPARED_WORDS}) QUALIFY count(*) OVER (PARTITION BY word) >= 5)

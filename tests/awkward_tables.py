@@ -28,6 +28,7 @@ TEXTS = [
     "zq-6 (2.5%). a/b a--b -a- 1.2.3 1..2 a.5 5.a 3.-4 ±5 – ‘x’ “y” 😀😀 漢字 no break \x00\x1f\x7f",
     "with dna cells cells mice data those axes geese " * 3,
     "cell",
+    "study studies boxes virus viruses viruse branch branches woman women",
     "link-" * 6000 + "end",
     "cells mouse protein enzyme " * 700,
 ]

@@ -1,3 +1,4 @@
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -33,6 +34,12 @@ def test_a_folder_named_after_start_up_is_used():
     spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own():
+    spark = unconfigured_session("local[4]")
+    shared_folder(spark)
+    assert Path(spark.sparkContext.setCheckpointDir.call_args.args[0]).is_dir()
+
+
 def test_spread_leaves_large_scans_alone(spark):
     cores = spark.sparkContext.defaultParallelism
     large = spark.range(100, numPartitions=cores * 2)
