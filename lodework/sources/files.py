@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its parents."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """The names of a folder's visible entries, or a file's own name; none if nothing is at the path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -18,3 +23,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of text files, with a ``place`` that sorts the lines by file and then as they stand in it."""
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     return spark.read.text(path).select(F.col("value").alias("line"), place.alias("place"))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects, for which PySpark has no API of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from lodework.functions.literals import quoted
 from lodework.sources.csv_files import UNNAMED_FIRST_COLUMN, read_csv_text
+from lodework.sources.files import absolute
 from lodework.sources.schemas import Table
 from lodework.workspace import stage
 
@@ -37,9 +38,9 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
 
 def read_stream(spark: SparkSession, path: str, table: Table, batch_bytes: int = 64 << 30) -> DataFrame:
     """Parquet files as they arrive at ``path``. A backlog is worked off in batches of about ``batch_bytes``."""
-    folder, _, name = path.rstrip("/").rpartition("/")
+    folder, _, name = absolute(spark, path).rpartition("/")
     # A file source refuses the path of a single file but takes a pattern that matches it, or a folder, alike.
-    pattern = f"{folder}/{{{name}}}" if folder and name.endswith(".parquet") else path
+    pattern = f"{folder}/{{{name}}}" if name.endswith(".parquet") else path
     return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodework.session import run_together
 from lodework.sources.csv_files import CSV_OPTIONS
+from lodework.sources.files import absolute
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -45,7 +46,8 @@ def write_catalog_table(df: DataFrame, folder: str, name: str, columns: Mapping[
     """
     spark = df.sparkSession
     declared = ", ".join(f"{column} {sql_type}" for column, sql_type in columns.items())
-    arguments = {"name": name, "location": f"{folder}/{name}"}
+    # The catalog would take a relative location to lie in its warehouse.
+    arguments = {"name": name, "location": absolute(spark, f"{folder}/{name}")}
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({declared}) USING parquet LOCATION :location", arguments)
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
     df.select(*columns).write.insertInto(name, overwrite=True)

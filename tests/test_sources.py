@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import numpy as np
@@ -65,16 +66,16 @@ def test_catalog_table_holds_only_the_last_run(spark, tmp_path):
     def store(folder: str, *rows: tuple) -> list[tuple]:
         table = from_rows(spark, rows, "name string, amount bigint")
         columns = {"name": "VARCHAR(3)", "amount": "BIGINT"}
-        return rows_of(write_catalog_table(table, str(tmp_path / folder), "amounts", columns))
+        return rows_of(write_catalog_table(table, os.path.relpath(tmp_path / folder), "amounts", columns))
 
     assert store("first", ("a", 1), ("old", 2)) == [("a", 1), ("old", 2)]
     assert store("first", ("a", 3)) == [("a", 3)]
     spark.sql("DROP TABLE amounts")
     assert store("first", ("b", 4)) == [("b", 4)]
-    assert store("second", ("c", 5)) == [("c", 5)]
+    assert store("second run", ("c", 5)) == [("c", 5)]
     assert rows_of(spark.read.parquet(str(tmp_path / "first/amounts"))) == [("b", 4)]
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
-        store("second", ("long", 6))
+        store("second run", ("long", 6))
 
 
 def test_ingest_quarantines_raw_records_and_can_be_rerun(spark, awkward_data, tmp_path):

@@ -30,7 +30,7 @@ def deliver_with_stops(table: str, arrivals: Path, output: Path, start) -> None:
 
 @pytest.fixture
 def folders(tmp_path) -> tuple[Path, Path]:
-    return tmp_path / "arrivals", tmp_path / "output"
+    return tmp_path / "arrivals.parquet", tmp_path / "output"
 
 
 def run_survey_stream(spark, data_dir: str, folders: tuple[Path, Path], start, *tables: str) -> str:
@@ -56,6 +56,23 @@ def test_gender_split(spark, awkward_data, folders, monkeypatch, snapshot_every)
     assert_same_rows(survey.current_gender_split(spark, output), run_sql(awkward_data, sql.STREAM_GENDER_SPLIT_UPSERT))
 
 
+def test_a_running_stream_picks_up_new_files(spark, small_data, tmp_path):
+    rows, arrivals = pq.read_table(f"{small_data}/survey_responses.parquet"), tmp_path / "arrivals"
+    arrivals.mkdir()
+    stream = survey.start_gender_split(spark, str(arrivals), str(tmp_path), every="100 milliseconds")
+    try:
+        for number, part in enumerate((rows[:300], rows[300:])):
+            pq.write_table(part, tmp_path / "upload")
+            (tmp_path / "upload").rename(arrivals / f"{number}.parquet")
+            # The first wait can end on a look at the folder that began before the file was there.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    expected = run_sql(small_data, sql.STREAM_GENDER_SPLIT_UPSERT)
+    assert_same_rows(survey.current_gender_split(spark, str(tmp_path)), expected)
+
+
 def test_daily_pay_uses_utc_days_in_any_session(spark, awkward_data, folders, settings):
     settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
     output = run_survey_stream(spark, awkward_data, folders, survey.start_daily_pay, "conversion_rates")
