@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
+from lodework.catalogue import all_queries, run_query
 from lodework.plans.abstracts.study import run_embedding_study
 from lodework.plans.contest.submission import run_submission
 from lodework.plans.games.studies import run_exploration_study, run_mining_study, run_tier_assignment
@@ -21,6 +22,7 @@ from lodework.workspace import shared_folder
 logger = logging.getLogger(__name__)
 
 JOBS = {
+    "query": run_query,
     "ingest": run_ingest,
     "disparity-study": run_disparity_study,
     "exploration-study": run_exploration_study,
@@ -41,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="lodework", description="An input is a path to Parquet or header CSV, or table:NAME for a catalog table."
     )
     commands = parser.add_subparsers(dest="job", required=True)
+    commands.add_parser("list", help="Show every query and what it answers.")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
@@ -49,11 +52,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    job = options.pop("job")
+    if job == "list":
+        for name, query in all_queries().items():
+            print(f"{name}: {inspect.getdoc(query)}")
+    else:
+        _run(JOBS[job], options)
+
+
+def _run(job: Callable, options: dict) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lodework").setLevel(logging.INFO)
     spark = build_session()
     logger.info("intermediate results go to %s", shared_folder(spark))
-    result = JOBS[options.pop("job")](spark, **options)
+    result = job(spark, **options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     else:

@@ -1,7 +1,6 @@
 """Helpers shared by the tests."""
 
 import importlib
-import inspect
 import math
 from collections.abc import Callable
 from pathlib import Path
@@ -13,26 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from lodework.sources.readers import from_rows
 
-QUERY_PACKAGES = (
-    "lodework.plans.survey",
-    "lodework.plans.uploads",
-    "lodework.plans.games",
-    "lodework.plans.contest",
-    "lodework.plans.abstracts",
-    "lodework.plans.vectors",
-    "lodework.streaming",
-)
-
-
-def all_queries() -> dict[str, Callable]:
-    modules = [importlib.import_module(f"{package}.queries") for package in QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
 
 def sql_of(query: Callable) -> str | None:
     """The SQL that restates a query, from the module beside the query's own."""

@@ -5,7 +5,8 @@ from functools import partial
 
 import pytest
 
-from tests.support import all_queries, assert_same_rows, run_sql, sql_of
+from lodework.catalogue import all_queries
+from tests.support import assert_same_rows, run_sql, sql_of
 
 # These publish a view or table under a fixed name, so they must not run on several folders at once.
 PUBLISHERS = ("survey_disparity_study", "survey_sql_views", "gender_median_table")

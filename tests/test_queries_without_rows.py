@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import all_queries, sql_of
+from lodework.catalogue import all_queries
+from tests.support import sql_of
 
 # The queries that still have rows to show; all others must be empty.
 ROWS_FROM_EMPTY_TABLES = {
