@@ -14,13 +14,16 @@ def cleaning_summary(responses: DataFrame) -> DataFrame:
 
     Before cleaning, negative pay is still negative and unreadable pay is null.
     """
-    before = responses.select(
-        parse_amount(F.coalesce("compensation_amount", F.lit("0"))).alias("compensation"),
-        F.col("compensation_currency").alias("currency"),
-        F.col("gender_select").alias("gender"),
+    before = {
+        "before_compensation": parse_amount(F.coalesce("compensation_amount", F.lit("0"))),
+        "before_currency": F.col("compensation_currency"),
+        "before_gender": F.col("gender_select"),
+    }
+    after = (f"{name} AS after_{name}" for name in ("compensation", "currency", "gender"))
+    both = describe(clean_responses(responses.withColumns(before), keep=list(before)).selectExpr(*before, *after))
+    return both.selectExpr(
+        "split_part(column_name, '_', 1) AS stage", "split_part(column_name, '_', 2) AS column_name", *both.columns[1:]
     )
-    after = clean_responses(responses).select(before.columns)
-    return describe(before).selectExpr("'before' AS stage", "*").union(describe(after).selectExpr("'after'", "*"))
 
 
 def unconverted_currencies(cleaned: DataFrame, rates: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ def check_headers(records: DataFrame, table: Table) -> None:
     expected = list(table.headers.values())
     record = F.col("raw_record")
     matches = is_well_formed(record) & (F.transform(split_fields(record), unescape) == F.lit(expected))
-    files = records.groupBy("file_name").agg(F.bool_and(F.when(F.col("record_no") == 0, matches)).alias("matches"))
-    wrong = files.where("matches IS NOT TRUE").take(5)
+    fitting = records.where("record_no = 0").where(matches).select("file_name")
+    wrong = records.select("file_name").distinct().join(fitting, "file_name", "anti").take(5)
     if wrong:
         names = sorted(row.file_name for row in wrong)
         raise ValueError(f"{names} do not start with the {table.name} header {','.join(expected)}")
