@@ -1,48 +1,86 @@
-"""Joins with a lookup table, broadcast only after its size has been measured."""
+"""Joins of facts, in which one key may hold most rows, with a table of one row per key."""
 
+import math
 from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from lodework.functions.literals import quoted
+from lodework.functions.sizes import measure
+from lodework.workspace import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 32
+
+# Keys with no more rows than this are never worth splitting.
+MIN_HOT_ROWS = 256
+# Salts meet in tasks by chance, so each stands for only a part of a task's share.
+SALTS_PER_SHARE = 8
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """The table's rows if they are within the broadcast limits, else None."""
-    rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    return rows if rows.num_rows <= MAX_BROADCAST_ROWS and rows.nbytes <= MAX_BROADCAST_BYTES else None
+    """The table's rows if the executors find them to be within the broadcast limits, else None."""
+    rows, size = measure(table)
+    return table.toArrow() if rows <= MAX_BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES else None
 
 
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner", check_unique: bool = False) -> DataFrame:
-    """Inner or left join of ``facts``, in which one key may hold most rows, with a table of one row per key.
+    """Inner or left join that broadcasts a small table and falls back on ``salted_join``.
 
-    A small table is broadcast. Otherwise each key's facts are spread over ``SALTS`` tasks, which adaptive execution
-    may split further. With ``check_unique``, a key that the table lists twice is an error; it would silently
-    multiply facts.
+    The table is read twice, so checkpoint one that is costly to compute. With ``check_unique``, a key that it lists
+    twice is an error; it would silently multiply facts.
     """
     rows = collect_if_small(table)
     if check_unique and (repeated := _repeated_keys(table, key, rows)):
         raise ValueError(f"the lookup table lists {key} {repeated} more than once")
-    if rows is not None:
-        return facts.join(F.broadcast(table.sparkSession.createDataFrame(rows, table.schema)), key, how)
-    # Unlike a random number, the partition number is the same when a lost task runs again.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    if rows is None:
+        return salted_join(facts, table, key, how)
+    return facts.join(F.broadcast(table.sparkSession.createDataFrame(rows, table.schema)), key, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner or left shuffle join that splits each hot key over as many tasks as its facts fill.
+
+    The facts' keys are counted first. Only the table's rows for hot keys are copied, and without such keys this is a
+    plain join. So it is for a stream, which cannot be counted; join its batches one by one instead.
+    """
+    salts = None if facts.isStreaming else _salts(facts, key)
+    if salts is None:
+        return facts.join(table.hint("merge"), key, how)
+    # Unlike a random number, this is the same when a lost task runs again.
+    numbers = (quoted(field.name) for field in facts.schema if isinstance(field.dataType, NumericType))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), F.expr("coalesce(_salts, 1)"))
+    salted = facts.join(salts, key, "left").withColumn("_salt", salt)
+    copies = table.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    return salted.join(copies.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt", "_salts")
 
 
 def with_group_figures(rows: DataFrame, figures: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Put each group's figures beside its rows. As in ``groupBy``, null is a group like any other."""
     group = F.struct(*groups)
-    keyed_figures = figures.withColumn("_group", group).drop(*groups)
+    keyed_figures = checkpoint(figures.withColumn("_group", group).drop(*groups))
     return lookup(rows.withColumn("_group", group), keyed_figures, "_group").drop("_group")
 
 
+def _salts(facts: DataFrame, key: str) -> DataFrame | None:
+    """The ``_salts`` of each key with more than one task's share of the rows. There are fewer such keys than tasks."""
+    spark = facts.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(tasks).toArrow()
+    share = max(MIN_HOT_ROWS, math.ceil(largest["_rows"][0].as_py() / tasks) if len(largest) else 0)
+    hot = largest.slice(1).filter(pc.field("_rows") > share)
+    if not len(hot):
+        return None
+    salts = F.ceil(F.col("_rows") * SALTS_PER_SHARE / share).alias("_salts")
+    return F.broadcast(spark.createDataFrame(hot, counts.schema).select(key, salts))
+
+
 def _repeated_keys(table: DataFrame, key: str, rows: pa.Table | None, examples: int = 5) -> list:
     if rows is None:
         return [row[key] for row in table.select(key).dropna().groupBy(key).count().where("count > 1").take(examples)]

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lodework.operators.lookups import lookup, with_group_figures
+from lodework.operators.lookups import collect_if_small, lookup, with_group_figures
 from lodework.sources.readers import from_rows
 from tests.support import rows_of
 
@@ -27,3 +27,28 @@ def test_a_hot_key_is_spread_when_the_table_is_large(spark, as_if_large):
     facts = spark.range(3200, numPartitions=32).selectExpr("if(id < 3000, 0, id) AS id")
     sizes = lookup(facts, spark.range(3200), "id").groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert sizes.sum() == 3200 and sizes.max() < 1000
+
+
+def test_a_join_without_hot_keys_is_not_salted(spark, as_if_large):
+    joined = lookup(spark.range(5000), spark.range(5000), "id")
+    assert "_salt" not in joined._jdf.queryExecution().toString()
+    assert joined.count() == 5000
+
+
+def test_the_salts_follow_the_data(spark, as_if_large, settings):
+    settings({"spark.sql.shuffle.partitions": "100"})
+    facts = spark.range(60_000, numPartitions=2).selectExpr("0L AS key", "id")
+    joined = lookup(facts, spark.range(10).toDF("key"), "key")
+    assert joined.select(F.spark_partition_id()).distinct().count() > 50
+
+
+def test_hot_null_keys_survive_a_left_join(spark, as_if_large):
+    facts = spark.range(3000).selectExpr("if(id < 2000, NULL, id) AS key", "id")
+    joined = lookup(facts, spark.range(3000).selectExpr("id AS key", "1 AS found"), "key", "left")
+    assert tuple(joined.selectExpr("count(*)", "count(found)").first()) == (3000, 1000)
+
+
+def test_a_few_wide_rows_are_measured_but_not_fetched(spark, monkeypatch):
+    wide = spark.range(50).selectExpr("id", "array(named_struct('text', repeat('x', 1000000))) AS nested")
+    monkeypatch.setattr(type(wide), "toArrow", lambda _: pytest.fail("the rows were fetched"))
+    assert collect_if_small(wide) is None
