@@ -5,8 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -21,6 +20,8 @@ MAX_BROADCAST_BYTES = 32 << 20
 MIN_HOT_ROWS = 256
 # Salts meet in tasks by chance, so each stands for only a part of a task's share.
 SALTS_PER_SHARE = 8
+# A stream's batches have a bounded size, so a fixed number of salts bounds its tasks.
+STREAM_SALTS = 32
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:
@@ -47,16 +48,20 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     """Inner or left shuffle join that splits each hot key over as many tasks as its facts fill.
 
     The facts' keys are counted first. Only the table's rows for hot keys are copied, and without such keys this is a
-    plain join. So it is for a stream, which cannot be counted; join its batches one by one instead.
+    plain join. A stream cannot be counted, so there every key gets ``STREAM_SALTS``.
     """
-    salts = None if facts.isStreaming else _salts(facts, key)
-    if salts is None:
+    key_hash = F.xxhash64(F.col(key).try_cast(facts.schema.toNullable()[key].dataType))
+    if facts.isStreaming:
+        facts, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (facts, table))
+    elif (salts := _salts(facts, key_hash)) is not None:
+        hashed = (side.withColumn("_hash", key_hash) for side in (facts, table))
+        facts, table = (side.join(salts, "_hash", "left").fillna(1, "_salts").drop("_hash") for side in hashed)
+    else:
         return facts.join(table.hint("merge"), key, how)
     # Unlike a random number, this is the same when a lost task runs again.
     numbers = (quoted(field.name) for field in facts.schema if isinstance(field.dataType, NumericType))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), F.expr("coalesce(_salts, 1)"))
-    salted = facts.join(salts, key, "left").withColumn("_salt", salt)
-    copies = table.join(salts, key, "left").withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), "_salts"))
+    copies = table.withColumn("_salt", F.expr("explode(sequence(0L, _salts - 1))"))
     return salted.join(copies.drop("_salts").hint("merge"), [key, "_salt"], how).drop("_salt", "_salts")
 
 
@@ -67,18 +72,17 @@ def with_group_figures(rows: DataFrame, figures: DataFrame, groups: Sequence[str
     return lookup(rows.withColumn("_group", group), keyed_figures, "_group").drop("_group")
 
 
-def _salts(facts: DataFrame, key: str) -> DataFrame | None:
-    """The ``_salts`` of each key with more than one task's share of the rows. There are fewer such keys than tasks."""
+def _salts(facts: DataFrame, key_hash: Column) -> DataFrame | None:
+    """The ``_salts`` of each key's ``_hash`` with more than a task's share of the rows; they are fewer than tasks."""
     spark = facts.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).limit(tasks).toArrow()
-    share = max(MIN_HOT_ROWS, math.ceil(largest["_rows"][0].as_py() / tasks) if len(largest) else 0)
-    hot = largest.slice(1).filter(pc.field("_rows") > share)
-    if not len(hot):
+    counts = facts.select(key_hash.alias("_hash")).rollup("_hash").count()
+    (_, total), *largest = counts.orderBy(F.desc("count"), "_hash").take(tasks) or [(None, 0)]
+    share = max(MIN_HOT_ROWS, total / tasks)
+    salts = {value: math.ceil(rows * SALTS_PER_SHARE / share) for value, rows in largest if rows > share}
+    if not salts:
         return None
-    salts = F.ceil(F.col("_rows") * SALTS_PER_SHARE / share).alias("_salts")
-    return F.broadcast(spark.createDataFrame(hot, counts.schema).select(key, salts))
+    return F.broadcast(spark.createDataFrame(pa.table({"_hash": list(salts), "_salts": list(salts.values())})))
 
 
 def _repeated_keys(table: DataFrame, key: str, rows: pa.Table | None, examples: int = 5) -> list:

@@ -11,6 +11,7 @@ from lodework.operators.moments import covariance_matrix
 from lodework.operators.quantiles import QUARTILES, box_statistics, passed_fence, summarize
 from lodework.operators.ranking import first_rows, number_within, top_within
 from lodework.plans.games.listings import ATTRIBUTES, FILLED_COLUMNS, KEY, REGIONS, sales_by_region
+from lodework.workspace import checkpoint
 
 YEAR_BINS = 4
 DENSITY_BINS = 50
@@ -81,7 +82,7 @@ def regional_boxes(games: DataFrame) -> DataFrame:
 def regional_outliers(games: DataFrame) -> DataFrame:
     """Each game and region whose ``amount`` lies beyond a box-plot ``fence`` of that region."""
     sales = sales_by_region(games, KEY, "game_name")
-    quartiles = summarize(sales, ["region"], "amount", QUARTILES).select("region", "q1", "q3")
+    quartiles = checkpoint(summarize(sales, ["region"], "amount", QUARTILES).select("region", "q1", "q3"))
     judged = lookup(sales, quartiles, "region").withColumn("fence", passed_fence(F.col("amount"), FENCE_SLACK))
     return judged.where("fence IS NOT NULL").select(KEY, "region", "game_name", "amount", "fence")
 

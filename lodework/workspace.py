@@ -46,6 +46,12 @@ def stage(df: DataFrame, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def deal_evenly(df: DataFrame, number: str, count: int) -> DataFrame:
+    """Deal ``count`` groups, numbered from 0, to the shuffle partitions in turn. Hashing would give some several."""
+    tasks = min(count, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartitionById(tasks, number)
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that is small in bytes but costly per row. Large scans are left alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from lodework.session import run_together
-from lodework.workspace import checkpoint, new_folder, shared_folder, spread, stage
+from lodework.workspace import checkpoint, deal_evenly, new_folder, shared_folder, spread, stage
 
 
 def unconfigured_session(master: str, setting: str | None = None) -> Mock:
@@ -47,6 +47,11 @@ def test_spread_leaves_large_scans_alone(spark):
     assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() == cores
 
 
+def test_numbered_groups_are_dealt_out_in_turn(spark):
+    dealt = deal_evenly(spark.range(160).selectExpr("int(id % 16) AS number"), "number", 16)
+    assert dealt.rdd.glom().map(len).collect() == [20] * 8
+
+
 def test_a_failure_among_concurrent_actions_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, {"fine": spark.range(3).count, "broken": lambda: 1 / 0})
