@@ -16,9 +16,18 @@ def is_well_formed(record: Column, fields: int | None = None) -> Column:
     """Whether the record is correctly quoted and, if ``fields`` is given, has that many fields."""
     if fields is None:
         return _is_plain(record) | record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
     matches = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}+\z")
-    return F.when(_is_plain(record), commas == fields - 1).otherwise(matches)
+    return F.when(_is_plain(record), _count(record, ",") == fields - 1).otherwise(matches)
+
+
+def count_fields(record: Column) -> Column:
+    """How many fields the record has, or null if it is not well formed."""
+    quoted = F.when(is_well_formed(record), F.size(split_fields(record)))
+    return F.when(_is_plain(record), _count(record, ",") + 1).otherwise(quoted)
+
+
+def count_quotes(text: Column) -> Column:
+    return _count(text, '"')
 
 
 def split_fields(record: Column) -> Column:
@@ -32,6 +41,10 @@ def unescape(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
+def _count(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def _is_plain(record: Column) -> Column:
     """Most records have no quote or line break, and need no pattern matching."""
     return ~(record.contains('"') | record.contains("\n") | record.contains("\r"))

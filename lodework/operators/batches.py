@@ -9,6 +9,8 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Summary = TypeVar("Summary")
 
@@ -17,6 +19,11 @@ FAN_IN = 64
 MAX_COLLECTED_BYTES = 512 << 20
 
 
+def arrow_schema(ddl: str) -> pa.Schema:
+    """Arrow's form of a schema. Parsing it needs the session, so tasks must be handed the result."""
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of at most ``rows``, which keeps a task's working matrices small."""
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))

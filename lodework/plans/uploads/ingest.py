@@ -1,21 +1,46 @@
-"""The ingest job for uploaded CSV records."""
+"""The jobs for CSV uploads: cutting raw files into records, and loading records into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodework.sources.readers import read_input
+from lodework.sources.csv_records import cut_records
+from lodework.sources.readers import input_format, read_input
 from lodework.sources.schemas import CSV_RECORDS, GAME_SALES, SURVEY_RESPONSES
 from lodework.sources.uploads import ingest_records
+from lodework.sources.writers import write_tables
+from lodework.workspace import stage
 
 FEEDS = {"survey": SURVEY_RESPONSES, "games": GAME_SALES}
 
 
+def run_record_cutting(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Cut raw CSV files of any columns into records, accounting for every line after a file's header.
+
+    Writes the good ``records`` and a ``quarantine`` of the malformed lines below ``output``, and returns both: each
+    row's file, first and last line, status and text.
+    """
+    rows = cut_records(spark, files)
+    good, bad = rows.where("status = 'ok'"), rows.where("status = 'malformed'")
+    stored = write_tables(spark, output, {"records": lambda: good, "quarantine": lambda: bad})
+    return stored["records"].union(stored["quarantine"])
+
+
 def run_ingest(spark: SparkSession, records: str, feed: str, output: str) -> DataFrame:
-    """Load the CSV records of one feed, survey or games, into a typed table and quarantine the broken ones.
+    """Load the CSV uploads of one feed, survey or games, into a typed table and quarantine the broken records.
 
-    The typed table below ``output`` is named as the studies' input is. Returns every record with its status.
+    ``records`` is a table of records, or the feed's raw CSV files; a record's number is then that of the lines before
+    it. The typed table below ``output`` is named as the studies' input is. Returns every record with its status.
     """
     if feed not in FEEDS:
         raise ValueError(f"unknown feed {feed!r}; choose one of {list(FEEDS)}")
-    own = read_input(spark, records, CSV_RECORDS).where(F.col("feed") == feed)
+    if input_format(spark, records) == "csv":
+        numbered = cut_records(spark, records, allow_crlf=True).selectExpr(
+            "monotonically_increasing_id() AS record_id",
+            "file_name",
+            "first_line - 1 AS record_no",
+            "record_text AS raw_record",
+        )
+        own = stage(numbered)
+    else:
+        own = read_input(spark, records, CSV_RECORDS).where(F.col("feed") == feed)
     return ingest_records(own, FEEDS[feed], output)

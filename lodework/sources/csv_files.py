@@ -1,29 +1,44 @@
-"""CSV files with a header, whose quoted fields may hold commas, doubled quotes and line breaks."""
+"""CSV files with a header, whose quoted fields may hold commas, doubled quotes and line breaks.
+
+Spark's own reader needs one task per file for such data, and lets a stray quote swallow the rows after it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from lodework.functions.csv_fields import is_well_formed, split_fields, unescape
 from lodework.functions.literals import quoted
 from lodework.functions.numbers import narrowest_type
+from lodework.sources.csv_records import cut_records
 from lodework.sources.schemas import MISSING_MARKERS
+from lodework.workspace import stage
 
-# With ``enforceSchema`` off, a file whose header differs from the others' is an error, not read by position.
-CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "enforceSchema": False}
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"'}
 
-# Spark's name for exported row numbers, whose header is blank.
+# The name for exported row numbers, whose header is blank.
 UNNAMED_FIRST_COLUMN = "_c0"
 
+_EXAMPLES = 5
+
 
 def read_csv_text(spark: SparkSession, path: str, missing_markers: Sequence[str] = ("",)) -> DataFrame:
-    """All columns as text, with null for any of the markers."""
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=_has_quoted_line_breaks(spark, path))
-    names = reader.csv(path).columns
-    header = StructType([StructField("" if name == UNNAMED_FIRST_COLUMN else name, StringType()) for name in names])
-    texts = reader.schema(header).csv(path).toDF(*names)
-    return texts.select(*(F.when(~text.isin(*missing_markers), text) for text in _columns(texts))).toDF(*names)
+    """All columns as text, with null for any of the markers. Blank lines are passed over.
+
+    Fails if the files' headers differ or any record is malformed, and names the first such lines. The ``ingest`` job
+    sets them aside instead.
+    """
+    records = stage(cut_records(spark, path, allow_crlf=True).where("record_text != '' OR status = 'header'"))
+    names = _column_names(records, path)
+    malformed = records.where("status = 'malformed'").select("file_name", "first_line")
+    if examples := malformed.orderBy(malformed.columns).take(_EXAMPLES):
+        places = ", ".join(f"{file_name}:{line_no}" for file_name, line_no in examples)
+        raise ValueError(f"{path} has malformed lines, {malformed.count():,} in all, first at {places}")
+
+    fields = records.where("status = 'ok'").select(split_fields(F.col("record_text")).alias("fields"))
+    values = (fields.fields[place] for place in range(len(names)))
+    return fields.select(*(F.when(~value.isin(*missing_markers), unescape(value)) for value in values)).toDF(*names)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, missing_markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -37,7 +52,11 @@ def _columns(df: DataFrame) -> list[Column]:
     return [df[quoted(name)] for name in df.columns]
 
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open. Only then must a file be read by a single task, from start to end."""
-    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
-    return not spark.read.text(path).where(f"({quotes}) % 2 = 1").isEmpty()
+def _column_names(records: DataFrame, path: str) -> list[str]:
+    """The names in the header that all files share. A blank or repeated one is replaced by its place."""
+    header = F.col("record_text")
+    names = F.when(is_well_formed(header), F.transform(split_fields(header), unescape))
+    headers = [row[0] for row in records.where("status = 'header'").select(names).distinct().take(2)]
+    if len(headers) != 1 or headers[0] is None:
+        raise ValueError(f"the files at {path} must share one well-formed header, but have {headers}")
+    return [name if name and name not in headers[0][:place] else f"_c{place}" for place, name in enumerate(headers[0])]
