@@ -1,20 +1,20 @@
 """A classifier of scaler, principal components and neural network, trained on all executors at once.
 
-Rows are shuffled into shards. In each pass every shard improves its own copy of the network, and the copies are
-then averaged (McMahan et al., 2017). Only weights travel. The fits of a cross-validation share these passes, so ten
-folds read the data no more often than one fit does.
+Rows are shuffled once, into shards of bounded size. In each pass every shard improves its own copy of the network, and
+the copies are then averaged (McMahan et al., 2017). Only weights travel. The fits of a cross-validation share these
+passes, so ten folds read the data no more often than one fit does.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import groupby
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodework.operators import network
@@ -28,7 +28,9 @@ from lodework.sources.writers import write_table
 from lodework.workspace import checkpoint
 
 MAX_CLASSES = 1_000
-MIN_SHARD_ROWS = 1_000
+# Each shard is a task until there are this many; beyond that, a task takes up to so many shards, one after another.
+SINGLE_SHARD_TASKS = 1_024
+MAX_SHARDS_PER_TASK = 64
 MODEL_TABLE = "classifier"
 
 _STORED_MODEL = """
@@ -45,9 +47,9 @@ _FOLD_REPORT = """
 class Recipe:
     """How to fit. The loss is the summed log loss plus ``penalty`` times half the squared weights.
 
-    The learning rate falls linearly from ``rate`` over the ``passes``. A shard too small for ``min_steps``
-    minibatches in a pass repeats its rows. One that takes more than ``full_rate_steps`` learns at a lower rate, so
-    that the shards do not drift too far apart to be averaged.
+    One schedule serves tables of all sizes and any number of cores. Shards hold up to about ``shard_rows``. In each of
+    the ``passes``, a shard takes ``steps`` minibatches that cover all its rows; a smaller shard repeats its rows to
+    fill them. The learning rate falls linearly from ``rate`` over the passes.
     """
 
     variance_share: float = 0.69
@@ -55,8 +57,8 @@ class Recipe:
     penalty: float = 0.5
     seed: int = 43
     passes: int = 4
-    min_steps: int = 100
-    full_rate_steps: int = 500
+    shard_rows: int = 20_000
+    steps: int = 100
     rate: float = 0.01
 
 
@@ -130,8 +132,7 @@ def feature_names(df: DataFrame, key: str, label: str) -> list[str]:
 def fit_classifier(df: DataFrame, key: str, label: str, recipe: Recipe = Recipe()) -> Classifier:
     """Fit on all rows. Labels are whole numbers and never null."""
     features = feature_names(df, key, label)
-    examples = _examples(df, features, key, label).withColumn("fold", F.lit(0))
-    return _fit(_shuffle_into_shards(examples, recipe.seed), features, 1, [None], recipe)[0]
+    return _fit(_shuffle_into_shards(_examples(df, features, key, label), recipe), features, 1, [None], recipe)[0]
 
 
 def cross_validate(
@@ -142,8 +143,9 @@ def cross_validate(
     Returns a row of figures per fold and, with ``refit``, a classifier fitted on all rows in the same passes.
     """
     features = feature_names(df, key, label)
-    examples = assign_folds(_examples(df, features, key, label), "label", folds, "key", recipe.seed)
-    shards = _shuffle_into_shards(examples, recipe.seed)
+    examples = _examples(df, features, key, label)
+    fold_nos = assign_folds(examples.drop("values"), "label", folds, "key", recipe.seed)
+    shards = _shuffle_into_shards(examples, recipe, fold_nos)
     fits = _fit(shards, features, folds, [*range(folds), *([None] if refit else [])], recipe)
 
     def count_correct(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -168,16 +170,32 @@ def _examples(df: DataFrame, features: Sequence[str], key: str, label: str) -> D
     return df.select(key, feature_array(features), label).toDF("key", "values", "label")
 
 
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return to_matrix(batch["values"]), batch["label"].to_numpy(), batch["fold"].to_numpy()
 
 
-def _shuffle_into_shards(examples: DataFrame, seed: int) -> DataFrame:
-    """One partition per core, each in a random order. Tasks stream their shard, so it may be of any size."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, min(cores, examples.count() // MIN_SHARD_ROWS))
-    order = draw("key", seed, "shards")
-    return checkpoint(examples.repartition(shards, order).sortWithinPartitions(order).drop("key"))
+def _shuffle_into_shards(examples: DataFrame, recipe: Recipe, fold_nos: DataFrame | None = None) -> DataFrame:
+    """The examples by ``shard``, each in a random order, with the ``fold`` that ``fold_nos`` gives their key, or 0."""
+    shards = max(1, math.ceil(examples.count() / recipe.shard_rows))
+    tasks = min(shards, max(SINGLE_SHARD_TASKS, math.ceil(shards / MAX_SHARDS_PER_TASK)))
+    # Fold numbers travel beside the examples and meet them in the sort, which spares the features a join.
+    rows = examples.withColumn("fold", F.lit(0))
+    rows = rows if fold_nos is None else rows.unionByName(fold_nos, allowMissingColumns=True)
+    drawn = rows.withColumn("draw", draw("key", recipe.seed, "shards"))
+    dealt = drawn.withColumn("shard", F.pmod("draw", shards).cast("int")).repartitionById(tasks, "shard")
+    met = dealt.withColumn("fold", F.max("fold").over(Window.partitionBy("shard", "draw", "key")))
+    return checkpoint(met.where("values IS NOT NULL").sortWithinPartitions("shard", "draw").drop("draw", "key"))
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """A task's shards with their numbers, one at a time."""
+    runs = (
+        (int(shard), batch.slice(start, length))
+        for batch in batches
+        for shard, start, length in zip(*np.unique(batch["shard"], return_index=True, return_counts=True))
+    )
+    for shard, own in groupby(runs, lambda run: run[0]):
+        yield shard, pa.Table.from_batches(rows for _, rows in own)
 
 
 def _fit(
@@ -198,36 +216,30 @@ def _fit(
         start = network.initial_parameters(layout, np.random.default_rng(recipe.seed))
         fits.append(Classifier(projection, np.sort(labels), recipe.hidden_units, start, moments.rows))
 
-    shard_rows = sum(moments.rows for moments in fold_moments) / shards.rdd.getNumPartitions()
     for pass_no in range(recipe.passes):
-        fits = _train_one_pass(shards, shard_rows, fits, held_out, recipe, pass_no)
+        fits = _train_one_pass(shards, fits, held_out, recipe, pass_no)
     return fits
 
 
 def _train_one_pass(
-    shards: DataFrame,
-    shard_rows: float,
-    fits: list[Classifier],
-    held_out: Sequence[int | None],
-    recipe: Recipe,
-    pass_no: int,
+    shards: DataFrame, fits: list[Classifier], held_out: Sequence[int | None], recipe: Recipe, pass_no: int
 ) -> list[Classifier]:
     """Let every shard improve every network, and average the shards' results by the rows that they saw."""
-    steps = max(1, shard_rows / network.BATCH_ROWS)
-    repeats = math.ceil(recipe.min_steps / steps)
-    rate = recipe.rate * (1 - pass_no / recipe.passes) * min(1, math.sqrt(recipe.full_rate_steps / steps))
+    rate = recipe.rate * (1 - pass_no / recipe.passes)
+
+    def improved(fit: Classifier, values: np.ndarray, labels: np.ndarray, shard: int) -> tuple[int, np.ndarray]:
+        rng = np.random.default_rng([recipe.seed, pass_no, shard])
+        minibatches = network.minibatches(len(labels), recipe.steps, recipe.shard_rows, rng)
+        inputs, classes = fit.projection.project(values), fit.labels.searchsorted(labels)
+        decay = recipe.penalty / max(fit.train_rows, 1)
+        parameters = network.descend(fit.layout, fit.parameters, inputs, classes, minibatches, rate, decay)
+        return len(labels), len(labels) * parameters.astype(float)
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, np.ndarray]]]:
-        seed = [recipe.seed, pass_no, TaskContext.get().partitionId()]
-        descents = [
-            network.Descent(fit.layout, fit.parameters, rate, recipe.penalty / max(fit.train_rows, 1), seed)
-            for fit in fits
-        ]
-        for values, labels, fold_nos in map(_unpack, batches):
-            for fit, left_out, descent in zip(fits, held_out, descents):
-                used = fold_nos != left_out
-                descent.learn(fit.projection.project(values[used]), fit.labels.searchsorted(labels[used]), repeats)
-        yield [(descent.rows, descent.rows * descent.parameters.astype(float)) for descent in descents]
+        for shard, rows in _whole_shards(batches):
+            values, labels, fold_nos = _unpack(rows)
+            uses = (fold_nos != left_out for left_out in held_out)
+            yield [improved(fit, values[used], labels[used], shard) for fit, used in zip(fits, uses)]
 
     def add(first: list, second: list) -> list:
         return [(a[0] + b[0], a[1] + b[1]) for a, b in zip(first, second)]

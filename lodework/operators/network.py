@@ -3,14 +3,14 @@
 MLlib's perceptron has neither rectified units nor a weight penalty. ``classifier`` distributes the training.
 """
 
+import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 from lodework.operators.batches import row_products
 
-BATCH_ROWS = 200
-
 # Adam's decay rates and guard against division by zero (Kingma and Ba, 2015).
 _MOMENTUM_DECAY, _SCALE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
@@ -71,28 +71,33 @@ def gradient(
     return slopes
 
 
-class Descent:
-    """Minibatch Adam on a copy of the parameters, fed one block of rows after another."""
-
-    def __init__(self, layout: Layout, parameters: np.ndarray, rate: float, decay: float, seed: list[int]):
-        self.layout, self.parameters, self.rate, self.decay = layout, parameters.copy(), rate, decay
-        self.momentum, self.scale = np.zeros_like(parameters), np.zeros_like(parameters)
-        self.rng = np.random.default_rng(seed)
-        self.steps = self.rows = 0
-
-    def learn(self, inputs: np.ndarray, classes: np.ndarray, repeats: int) -> None:
-        inputs = inputs.astype(np.float32)
-        self.rows += len(inputs)
-        for _ in range(repeats if len(inputs) else 0):
-            for batch in np.array_split(self.rng.permutation(len(inputs)), max(1, round(len(inputs) / BATCH_ROWS))):
-                self._step(gradient(self.layout, self.parameters, inputs[batch], classes[batch], self.decay))
-
-    def _step(self, slopes: np.ndarray) -> None:
-        self.steps += 1
-        self.momentum += (1 - _MOMENTUM_DECAY) * (slopes - self.momentum)
-        self.scale += (1 - _SCALE_DECAY) * (slopes * slopes - self.scale)
-        rate = self.rate * (1 - _SCALE_DECAY**self.steps) ** 0.5 / (1 - _MOMENTUM_DECAY**self.steps)
-        self.parameters -= rate * self.momentum / (np.sqrt(self.scale) + _EPSILON)
+def minibatches(rows: int, steps: int, visits: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """Row numbers for ``steps`` equal minibatches: all rows in random order, again and again up to ``visits``."""
+    if not rows:
+        return []
+    order = np.concatenate([rng.permutation(rows) for _ in range(math.ceil(visits / rows))])
+    return np.array_split(order[: max(rows, visits)], steps)
+
+
+def descend(
+    layout: Layout,
+    parameters: np.ndarray,
+    inputs: np.ndarray,
+    classes: np.ndarray,
+    batches: Iterable[np.ndarray],
+    rate: float,
+    decay: float,
+) -> np.ndarray:
+    """The parameters after one step of Adam for each batch of row numbers."""
+    parameters, inputs = parameters.copy(), inputs.astype(np.float32)
+    momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step, batch in enumerate(batches, start=1):
+        slopes = gradient(layout, parameters, inputs[batch], classes[batch], decay)
+        momentum += (1 - _MOMENTUM_DECAY) * (slopes - momentum)
+        scale += (1 - _SCALE_DECAY) * (slopes * slopes - scale)
+        unbiased_rate = rate * (1 - _SCALE_DECAY**step) ** 0.5 / (1 - _MOMENTUM_DECAY**step)
+        parameters -= unbiased_rate * momentum / (np.sqrt(scale) + _EPSILON)
+    return parameters
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

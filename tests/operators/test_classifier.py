@@ -71,3 +71,30 @@ def test_a_score_does_not_depend_on_its_batch(quadrants):
     values = np.random.default_rng(3).normal(size=(101, 2))
     one_by_one = np.concatenate([fitted.probabilities(row[None]) for row in values])
     assert np.array_equal(fitted.probabilities(values), one_by_one)
+
+
+def test_shards_follow_the_rows_and_not_the_cores_or_tasks(spark, quadrants, monkeypatch):
+    def fitted(cores: int) -> np.ndarray:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        monkeypatch.setattr("lodework.operators.classifier.SINGLE_SHARD_TASKS", cores)
+        fit = fit_classifier(quadrants, "id", "label", Recipe(shard_rows=700, **SMALL))
+        assert fit.transform(quadrants).where("prediction = label").count() > 3_800
+        return fit.parameters
+
+    assert np.allclose(fitted(2), fitted(64), rtol=0, atol=1e-6)
+
+
+def test_cross_validation_shuffles_the_features_once_into_bounded_tasks(quadrants, monkeypatch):
+    plans, task_rows, store = [], [], type(quadrants).checkpoint
+
+    def recording(df):
+        stored = store(df)
+        if "values" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0])
+            task_rows.extend(stored.rdd.glom().map(len).collect())
+        return stored
+
+    monkeypatch.setattr(type(quadrants), "checkpoint", recording)
+    cross_validate(quadrants, "id", "label", 2, Recipe(shard_rows=250, passes=1, **SMALL))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert sum(task_rows) == 4_000 and max(task_rows) < 320
