@@ -18,6 +18,15 @@ from lodework.workspace import stage
 CATALOG_PREFIX = "table:"
 _FORMATS = {".csv": "csv", ".txt": "text", ".parquet": "parquet"}
 
+# Spark fills a column that a file lacks with the column's default. These arbitrary ones tell such a column from nulls.
+_ABSENT = {
+    "string": "'absent 9b1d4c7e53a84f0f'",
+    "int": "-2147401937",
+    "bigint": "-9223301846291573417L",
+    "double": "-1.7402918365E307D",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01.234567Z'",
+}
+
 
 def table_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps the table, as one Parquet file or a folder of them."""
@@ -37,11 +46,24 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
 
 
 def read_stream(spark: SparkSession, path: str, table: Table, batch_bytes: int = 64 << 30) -> DataFrame:
-    """Parquet files as they arrive at ``path``. A backlog is worked off in batches of about ``batch_bytes``."""
+    """Parquet files as they arrive at ``path``. A backlog is worked off in batches of about ``batch_bytes``.
+
+    A file that lacks a column stops the stream, if the stream makes any use of that column.
+    """
     folder, _, name = absolute(spark, path).rpartition("/")
     # A file source refuses the path of a single file but takes a pattern that matches it, or a folder, alike.
     pattern = f"{folder}/{{{name}}}" if name.endswith(".parquet") else path
-    return spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    schema = StructType.fromDDL(table.ddl)
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _ABSENT[table.columns[field.name]]}
+
+    def checked(name: str) -> Column:
+        complaint = F.concat("_metadata.file_path", F.lit(f" lacks the {table.name} column {name}"))
+        absent = F.col(quoted(name)) == F.expr(_ABSENT[table.columns[name]])
+        return F.when(absent, F.raise_error(complaint)).otherwise(F.col(quoted(name))).alias(name)
+
+    files = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    return files.select(*map(checked, table.columns))
 
 
 def input_format(spark: SparkSession, location: str) -> str:

@@ -3,6 +3,10 @@
 No stream here has a watermark: a response counts however late it comes, and a repeat is recognised however long after.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +15,7 @@ from lodework.plans.survey.participation import gender_split
 from lodework.plans.survey.responses import clean_responses, convert_pay
 from lodework.sources.readers import read_input, read_stream
 from lodework.sources.schemas import CONVERSION_RATES, SURVEY_RESPONSES
-from lodework.streaming.tables import append_updates, current_rows, upsert_rows
+from lodework.streaming.tables import append_rows, current_rows, upsert_rows
 
 RESPONSES_TABLE = "responses"
 GENDER_SPLIT_TABLE = "gender_split"
@@ -32,13 +36,13 @@ def start_pay_ingest(
         _first_deliveries(_cleaned(spark, responses)), read_input(spark, rates, CONVERSION_RATES), keep_unconverted=True
     )
     sorted_out = converted.withColumn("outcome", F.expr("if(pay_usd IS NULL, 'no_rate', 'converted')"))
-    return append_updates(sorted_out, f"{output}/{RESPONSES_TABLE}", ["outcome"], every)
+    return append_rows(sorted_out, f"{output}/{RESPONSES_TABLE}", every, ["outcome"])
 
 
 def stored_responses(spark: SparkSession, output: str, outcome: str = "converted") -> DataFrame:
     """The responses that ``start_pay_ingest`` has stored as 'converted' or has set aside as 'no_rate'."""
     stored = spark.read.schema(_STORED_RESPONSE).parquet(f"{output}/{RESPONSES_TABLE}")
-    return stored.where(F.col("outcome") == outcome).drop("batch_no", "outcome")
+    return stored.where(F.col("outcome") == outcome).drop("outcome")
 
 
 def start_gender_split(spark: SparkSession, responses: str, output: str, every: str | None = None) -> StreamingQuery:
@@ -73,11 +77,12 @@ def _cleaned(spark: SparkSession, responses: str) -> DataFrame:
 
 
 def _first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch that first brings it.
+    """One row per ``response_id``, in the batch that first brings it. The stream's state holds only the ids.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task, whereas an aggregate merges copies beforehand.
-    It gives a row in each batch that brings it, and the row is new if all its copies carry the same batch's time.
+    ``dropDuplicates`` alone would shuffle every copy of a response to one task, so each task thins its rows first.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(stream.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return seen.where("is_new").drop("is_new")
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch["response_id"].unique(), batch["response_id"])) for batch in batches)
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(["response_id"])

@@ -16,19 +16,12 @@ from lodework.sources.files import names_in
 # Every so many batches an upsert stores the whole table, so that readers never go back further.
 SNAPSHOT_EVERY = 32
 
+_CHECKPOINT = "_checkpoint"
 
-def append_rows(stream: DataFrame, path: str, every: str | None) -> StreamingQuery:
-    """Append a stream's rows to a Parquet table exactly once."""
-    return _scheduled(stream.writeStream.format("parquet"), path, every).start(path)
 
-
-def append_updates(stream: DataFrame, path: str, partition_by: Sequence[str], every: str | None) -> StreamingQuery:
-    """Append the rows that an aggregate gives in each batch to a Parquet table exactly once."""
-
-    def write(rows: DataFrame, batch_no: int) -> None:
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(_batch_path(path, batch_no))
-
-    return _scheduled(stream.writeStream.outputMode("update").foreachBatch(write), path, every).start()
+def append_rows(stream: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
+    """Append a stream's rows to a Parquet table exactly once. Spark's readers see only its finished batches."""
+    return _scheduled(stream.writeStream.format("parquet").partitionBy(*partition_by), path, every).start(path)
 
 
 def upsert_rows(stream: DataFrame, path: str, keys: Sequence[str], every: str | None) -> StreamingQuery:
@@ -47,14 +40,12 @@ def upsert_rows(stream: DataFrame, path: str, keys: Sequence[str], every: str |
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The rows of a table that ``upsert_rows`` keeps."""
-    batch_nos = [int(name.removeprefix("batch_no=")) for name in names_in(spark, path)]
-    if not batch_nos:
+    """The rows of a table that ``upsert_rows`` keeps, as of its last finished batch."""
+    finished = [int(name) for name in names_in(spark, f"{path}/{_CHECKPOINT}/commits") if name.isdigit()]
+    if not finished:
         raise FileNotFoundError(f"no batch has reached {path} yet")
-    # The last batch may be half written, so it is never trusted as the snapshot.
-    last = max(batch_nos)
-    snapshot = max(last - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
-    return _latest(_read_batches(spark, path, range(snapshot, last + 1)), keys)
+    snapshot = max(finished) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    return _latest(_read_batches(spark, path, range(snapshot, max(finished) + 1)), keys)
 
 
 def _batch_path(path: str, batch_no: int) -> str:
@@ -71,5 +62,5 @@ def _latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _scheduled(writer: DataStreamWriter, path: str, every: str | None) -> DataStreamWriter:
-    writer = writer.option("checkpointLocation", f"{path}/_checkpoint")
+    writer = writer.option("checkpointLocation", f"{path}/{_CHECKPOINT}")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

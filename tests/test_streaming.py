@@ -1,11 +1,13 @@
 """Each stream gets its rows in several deliveries, with a restart and a repeated batch in between."""
 
+import shutil
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lodework.operators.classifier import load_classifier
 from lodework.streaming import queries, scoring, sql, survey, vocabulary
@@ -103,3 +105,41 @@ def test_scoring_keeps_its_first_model(spark, small_data, awkward_data, folders)
 def test_streamed_labels_follow_the_nearest_training_rows(spark, data):
     predictions = queries.stream_test_scoring(spark, data).toPandas().set_index("sample_id").prediction
     assert (predictions.sort_index() == nearest_training_labels(data).sort_index()).mean() > 0.85
+
+
+@pytest.mark.parametrize("column", ["response_id", "age", "country", "submitted_at"])
+def test_a_file_without_a_needed_column_stops_the_ingest(spark, small_data, folders, column):
+    arrivals, output = folders
+    arrivals.mkdir()
+    rows = pq.read_table(f"{small_data}/survey_responses.parquet")
+    pq.write_table(rows.drop_columns("remarks"), arrivals / "enough.parquet")
+    pq.write_table(rows.drop_columns(column), arrivals / "lacking.parquet")
+    with pytest.raises(StreamingQueryException, match=f"lacking.parquet lacks the survey_responses column {column}"):
+        rates = f"{small_data}/conversion_rates.parquet"
+        survey.start_pay_ingest(spark, str(arrivals), rates, str(output)).awaitTermination()
+
+
+def test_a_file_without_a_feature_stops_the_scoring(spark, small_data, folders):
+    arrivals, output = map(str, folders)
+    pq.write_table(pq.read_table(f"{small_data}/test_samples.parquet").drop_columns("f07"), arrivals)
+    with pytest.raises(StreamingQueryException, match="column f07"):
+        scoring.start_scoring(spark, f"{small_data}/train_samples.parquet", arrivals, output).awaitTermination()
+
+
+def test_the_ingest_remembers_only_ids_and_shows_no_unfinished_batch(spark, small_data, tmp_path):
+    inputs = f"{small_data}/survey_responses.parquet", f"{small_data}/conversion_rates.parquet"
+    survey.start_pay_ingest(spark, *inputs, str(tmp_path)).awaitTermination()
+    state = spark.read.format("statestore").load(str(tmp_path / "responses/_checkpoint"))
+    assert state.select("key.*").columns == ["response_id"]
+
+    written = next((tmp_path / "responses/outcome=converted").glob("*.parquet"))
+    shutil.copy(written, written.with_name("unfinished.parquet"))
+    assert_same_rows(survey.stored_responses(spark, str(tmp_path)), run_sql(small_data, sql.STREAM_SURVEY_PAY_INGEST))
+
+
+def test_an_upserted_table_shows_no_unfinished_batch(spark, small_data, tmp_path):
+    survey.start_gender_split(spark, f"{small_data}/survey_responses.parquet", str(tmp_path)).awaitTermination()
+    half = survey.current_gender_split(spark, str(tmp_path)).limit(3)
+    half.withColumn("total", half.total + 1).write.parquet(str(tmp_path / "gender_split/batch_no=1"))
+    expected = run_sql(small_data, sql.STREAM_GENDER_SPLIT_UPSERT)
+    assert_same_rows(survey.current_gender_split(spark, str(tmp_path)), expected)
