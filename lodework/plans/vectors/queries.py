@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodework.operators.neighbours import similar_words
 from lodework.operators.similarity import answer_questions
-from lodework.sources.readers import load
+from lodework.plans.vectors.reuse import run_model_questions
+from lodework.sources.readers import load, table_path
 from lodework.sources.schemas import ANALOGY_QUESTIONS, WORD_VECTOR_WIDTH, WORD_VECTORS
 from lodework.sources.vector_text import read_vector_text, write_vector_text
 from lodework.workspace import new_folder
@@ -22,6 +23,14 @@ def approx_similar_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors exported as text to the shared folder, and read back line by line."""
+    return read_vector_text(spark, _export(spark, data_dir))
+
+
+def exported_model_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the analogy questions from the vectors' text export alone, with that export's size."""
+    return run_model_questions(spark, _export(spark, data_dir), table_path(data_dir, ANALOGY_QUESTIONS))
+
+
+def _export(spark: SparkSession, data_dir: str) -> str:
     vectors = load(spark, data_dir, WORD_VECTORS)
-    path = write_vector_text(vectors, new_folder(spark, "vector-export"), "word_vectors.emb", WORD_VECTOR_WIDTH)
-    return read_vector_text(spark, path)
+    return write_vector_text(vectors, new_folder(spark, "vector-export"), "word_vectors.emb", WORD_VECTOR_WIDTH)

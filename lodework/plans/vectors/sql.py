@@ -27,6 +27,10 @@ UNION ALL SELECT question_id, 0, 'no_direction', NULL, NULL
 FROM analogy_questions ANTI JOIN unknowns USING (question_id) ANTI JOIN directions USING (question_id)
 """
 
+EXPORTED_MODEL_QUESTIONS = f"""
+SELECT *, (SELECT count(*) FROM word_vectors) AS model_words, 64 AS width FROM ({WORD_ANALOGIES})
+"""
+
 VECTOR_TEXT_EXPORT = """
 SELECT 0::BIGINT AS line_no, count(*)::VARCHAR AS first_field, [64]::FLOAT[] AS numbers FROM word_vectors
 UNION ALL SELECT row_number() OVER (ORDER BY word_count DESC, word), word, embedding FROM word_vectors

@@ -4,6 +4,7 @@ An export is a folder of pieces that form one such file when joined in name orde
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,8 +14,20 @@ from pyspark.sql import functions as F
 from lodework.operators.batches import slices
 from lodework.operators.ranking import number_rows
 from lodework.sources.files import read_lines
+from lodework.workspace import checkpoint
 
 _LINES_PER_BATCH = 256
+_HEADER = r"\A[0-9]{1,18} [0-9]{1,6}\z"
+# A word, then nothing but the characters of plain numbers. A cast alone would also take 'NaN' and '1f'.
+_WORD_AND_NUMBERS = r"\A[^ ]++ [-+.0-9eE ]++\z"
+
+
+class LoadedVectors(NamedTuple):
+    """An export's ``word`` and ``embedding`` rows, how many there are, and how many numbers each has."""
+
+    vectors: DataFrame
+    words: int
+    width: int
 
 
 def write_vector_text(vectors: DataFrame, folder: str, name: str, width_if_empty: int = 0) -> str:
@@ -43,6 +56,49 @@ def write_vector_text(vectors: DataFrame, folder: str, name: str, width_if_empty
     return path
 
 
+def load_vectors(spark: SparkSession, path: str) -> LoadedVectors:
+    """Load one file, or pieces in name order.
+
+    Fails if the header is absent or disagrees with the number of words or with a line's width, if a number is
+    unreadable or out of range, or if a word comes twice.
+    """
+    lines = read_lines(spark, path).selectExpr("place", "rtrim(line) AS line", "split(rtrim(line), ' ') AS fields")
+    parsed = checkpoint(
+        lines.select(
+            "place",
+            F.expr("fields[0] AS word"),
+            F.expr("try_cast(slice(fields, 2, size(fields)) AS array<float>) AS embedding"),
+            F.col("line").rlike(_HEADER).alias("like_header"),
+            F.col("line").rlike(_WORD_AND_NUMBERS).alias("plain"),
+        )
+    )
+    header = parsed.orderBy("place").first()
+    if header is None or not header.like_header:
+        raise ValueError(f"{path} does not start with a header of its number of words and their width")
+    words, width = int(header.word), int(header.embedding[0])
+
+    body = parsed.where(parsed.place != F.struct(*map(F.lit, header.place)).cast(parsed.schema["place"].dataType))
+    readable = "plain AND forall(embedding, number -> abs(number) < float('inf')) IS TRUE"
+    by_word = body.groupBy("word").agg(
+        F.expr("count(*) AS lines"),
+        F.expr(f"bool_and(size(embedding) = {width}) AS fitting"),
+        F.expr(f"bool_and({readable}) AS readable"),
+    )
+    faults = {
+        "NOT fitting": f"lacks the header's width of {width}",
+        "NOT readable": "has an unreadable number",
+        "lines > 1": "comes twice",
+    }
+    first_words = (f"min(word) FILTER (WHERE {condition})" for condition in faults)
+    found, *examples = by_word.selectExpr("zeroifnull(sum(lines))", *first_words).first()
+    for word, fault in zip(examples, faults.values()):
+        if word is not None:
+            raise ValueError(f"in {path}, the word {word!r} {fault}")
+    if found != words:
+        raise ValueError(f"{path} holds {found:,} words, but its header says {words:,}")
+    return LoadedVectors(body.select("word", "embedding"), words, width)
+
+
 def read_vector_text(spark: SparkSession, path: str) -> DataFrame:
     """Every line of an export as its ``line_no`` from 0, its ``first_field`` and its other fields as ``numbers``."""
     fields = read_lines(spark, path).selectExpr("place", "split(line, ' ') AS fields")

@@ -12,6 +12,8 @@ from lodework.session import run_together
 from lodework.sources.csv_files import CSV_OPTIONS
 from lodework.sources.files import absolute
 
+_OWNER_MARK = "lodework.owned"
+
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write Parquet and return the rows as stored."""
@@ -42,13 +44,17 @@ def write_csv(df: DataFrame, folder: str, name: str) -> DataFrame:
 def write_catalog_table(df: DataFrame, folder: str, name: str, columns: Mapping[str, str]) -> DataFrame:
     """Make ``df`` the whole content of a typed catalog table and return that table, read by its name.
 
-    The table may be absent, complete or half written. A value that does not fit its declared type is an error.
+    The table may be absent, complete or half written. A value that does not fit its declared type is an error, and so
+    is a table of that name that this library did not create.
     """
     spark = df.sparkSession
     declared = ", ".join(f"{column} {sql_type}" for column, sql_type in columns.items())
     # The catalog would take a relative location to lie in its warehouse.
     arguments = {"name": name, "location": absolute(spark, f"{folder}/{name}")}
-    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({declared}) USING parquet LOCATION :location", arguments)
+    creation = f"({declared}) USING parquet LOCATION :location TBLPROPERTIES ('{_OWNER_MARK}' = 'true')"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {creation}", arguments)
+    if _OWNER_MARK not in dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name}).collect()):
+        raise ValueError(f"the table {name} belongs to someone else; choose another name")
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :location", arguments)
     df.select(*columns).write.insertInto(name, overwrite=True)
     return spark.table(name)

@@ -10,7 +10,7 @@ from lodework.sources.csv_files import read_csv_inferred
 from lodework.sources.documents import read_documents
 from lodework.sources.readers import from_rows, load, read_input
 from lodework.sources.uploads import ingest_records
-from lodework.sources.vector_text import inspect_vector_text, read_vector_text, write_vector_text
+from lodework.sources.vector_text import inspect_vector_text, load_vectors, read_vector_text, write_vector_text
 from lodework.sources.writers import write_catalog_table, write_csv
 from tests.support import assert_same_rows, read_pandas, rows_of
 
@@ -45,7 +45,7 @@ def test_types_are_inferred_despite_several_missing_markers(spark, tmp_path, set
 def test_csv_files_whose_headers_differ_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("originCountry,exchangeRate\nEUR,1.2\n")
     (tmp_path / "b.csv").write_text("exchangeRate,originCountry\n1.0,USD\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="share one well-formed header"):
         read_input(spark, str(tmp_path), schemas.CONVERSION_RATES)
 
 
@@ -78,6 +78,13 @@ def test_catalog_table_holds_only_the_last_run(spark, tmp_path):
         store("second run", ("long", 6))
 
 
+def test_a_table_of_someone_else_is_left_alone(spark, tmp_path):
+    spark.range(3).write.saveAsTable("theirs")
+    with pytest.raises(ValueError, match="someone else"):
+        write_catalog_table(spark.range(1), str(tmp_path), "theirs", {"id": "BIGINT"})
+    assert spark.table("theirs").count() == 3
+
+
 def test_ingest_quarantines_raw_records_and_can_be_rerun(spark, awkward_data, tmp_path):
     records = load(spark, awkward_data, schemas.CSV_RECORDS).where("feed = 'games'")
     for _ in range(2):
@@ -118,3 +125,33 @@ def test_export_refuses_vectors_that_would_break_the_file(spark, tmp_path, row,
     vectors = from_rows(spark, [("a", 1, [1.0, 2.0]), row], schemas.WORD_VECTORS.ddl)
     with pytest.raises(ValueError, match=problem):
         write_vector_text(vectors, str(tmp_path), "export")
+
+
+def test_an_export_loads_alike_from_one_file_or_pieces(spark, tmp_path):
+    pieces = ["", "3 1\n7 1\n", "Éa -1.5e-3 \néa 0\n"]
+    (tmp_path / "pieces").mkdir()
+    for number, piece in enumerate(pieces):
+        (tmp_path / f"pieces/{number}").write_text(piece)
+    (tmp_path / "whole").write_text("".join(pieces))
+    for name in ("pieces", "whole"):
+        vectors, *shape = load_vectors(spark, str(tmp_path / name))
+        assert shape == [3, 1] and rows_of(vectors) == [("7", [1]), ("Éa", [np.float32(-0.0015)]), ("éa", [0])]
+
+
+# Exports broken on purpose for the test.
+@pytest.mark.parametrize(
+    "text, problem",
+    [
+        ("", "header"),
+        ("a 1 2\n", "header"),
+        ("2 2\na 1 2\n", "holds 1 words"),
+        ("2 2\na 1 2\nb 1\n", "'b' lacks"),
+        ("1 2\na 1 2\n\n", "'' lacks"),
+        ("2 2\na 1 2\na 3 4\n", "'a' comes twice"),
+        *((f"1 2\na 1 {number}\n", "unreadable") for number in ("NaN", "1f", "1e99", "1.2.3")),
+    ],
+)
+def test_a_broken_export_is_refused(spark, tmp_path, text, problem):
+    (tmp_path / "export").write_text(text)
+    with pytest.raises(ValueError, match=problem):
+        load_vectors(spark, str(tmp_path / "export"))
