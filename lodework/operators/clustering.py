@@ -29,6 +29,8 @@ def fit_centres(df: DataFrame, columns: Sequence[str], clusters: int, max_iterat
             model = KMeans(k=clusters, maxIter=max_iterations, seed=seed + start, weightCol="_weight").fit(features)
             if all(model.summary.clusterSizes):
                 break
+        else:
+            raise ArithmeticError(f"all {MAX_STARTS} starts left one of the {clusters} clusters empty")
         centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: (sum(centre), centre))
 

@@ -1,16 +1,22 @@
-"""Frequent itemsets and association rules among a few categorical columns.
+"""Frequent itemsets and association rules, among a few categorical columns or in a column of item lists.
 
-A row is a basket with one item, ``column=value``, per non-null column. Its itemsets are then exactly the cells of a
-cube over those columns, so one aggregation counts them all and no search over candidates is needed.
+With columns, a row is a basket with one item, ``column=value``, per non-null column. Its itemsets are then exactly the
+cells of a cube over those columns, so one aggregation counts them all and no search over candidates is needed.
 """
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodework.functions.literals import quoted
 from lodework.functions.numbers import ratio_at_least
+from lodework.operators.corpus import replace_tokens
 from lodework.operators.encoding import labelled_values
+from lodework.operators.lookups import lookup
 from lodework.workspace import checkpoint
 
 
@@ -35,6 +41,41 @@ def frequent_itemsets(df: DataFrame, columns: Sequence[str], min_support: float,
     return frequent.withColumn("support", F.try_divide("baskets", "all_baskets"))
 
 
+def frequent_lists(df: DataFrame, column: str, min_support: float, min_baskets: int = 1) -> DataFrame:
+    """``frequent_itemsets`` for a column of lists of any length; a set must also be in ``min_baskets`` of them.
+
+    Null and repeated items are ignored, and a null list is an empty basket. Sets grow by one item per scan (Agrawal and
+    Srikant, 1994): each basket extends only those of its sets that have proved frequent, and only counts are shuffled.
+    """
+    lists = checkpoint(df.select(F.array_distinct(F.array_compact(quoted(column))).alias("tokens")))
+    total = lists.count()
+    is_frequent = F.col("baskets") >= max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
+    counts = lists.selectExpr("explode(tokens) AS token").groupBy("token").agg(F.count("*").alias("baskets"))
+    singles = checkpoint(counts.where(is_frequent))
+
+    numbered = lists.withColumn("doc_id", F.monotonically_increasing_id()).where("size(tokens) > 1")
+    thinned = replace_tokens(numbered, singles.selectExpr("token", "token AS replacement"))
+    holders = checkpoint(thinned.groupBy(F.sort_array("tokens").alias("rest")).count())
+    holders = _extended(holders.withColumn("items", F.slice("rest", 1, 0)))
+    levels = [singles.selectExpr("array(token) AS items", "baskets")]
+    while True:
+        holders = _extended(holders)
+        level = checkpoint(holders.groupBy("items").agg(F.sum("count").alias("baskets")).where(is_frequent))
+        if level.isEmpty():
+            break
+        levels.append(level)
+        holders = lookup(holders, level.select("items"), "items")
+    itemsets = reduce(DataFrame.union, levels).withColumn("all_baskets", F.lit(total).cast("bigint"))
+    return itemsets.withColumn("support", F.try_divide("baskets", "all_baskets"))
+
+
+def _extended(holders: DataFrame) -> DataFrame:
+    """Each set of ``items`` with one of the ``rest`` of its basket, the items that come after it being the new rest."""
+    return holders.select("*", F.posexplode("rest")).selectExpr(
+        "array_append(items, col) AS items", "slice(rest, pos + 2, size(rest)) AS rest", "count"
+    )
+
+
 def association_rules(itemsets: DataFrame, min_confidence: float, min_lift: float) -> DataFrame:
     """Every division of a frequent itemset into ``antecedent`` and ``consequent`` that reaches both limits.
 

@@ -1,11 +1,14 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.fpm import FPGrowth
 
 from lodework.operators.clustering import assign_clusters, fit_centres
 from lodework.operators.encoding import labelled_values
-from lodework.operators.itemsets import association_rules, frequent_itemsets
+from lodework.operators.itemsets import association_rules, frequent_itemsets, frequent_lists
 from lodework.operators.trees import grow_trees, predict
+from lodework.plans.baskets import run_basket_mining
 from lodework.sources.readers import from_rows
 from tests.support import rows_of
 
@@ -60,3 +63,32 @@ def test_ties_go_to_the_lower_cluster_and_nulls_to_none(spark):
     points = from_rows(spark, [(1.0, 0.0), (2.0, 1.0), (None, 0.0)], POINTS)
     assigned = assign_clusters(points, ["x", "y"], [(0, 0), (2, 0)]).select("cluster_no", "squared_distance")
     assert rows_of(assigned) == [(None, None), (0, 1.0), (1, 1.0)]
+
+
+def test_kmeans_does_not_hide_an_empty_cluster(spark, monkeypatch):
+    always_empty = Mock()
+    always_empty.return_value.fit.return_value.summary.clusterSizes = [4, 0]
+    monkeypatch.setattr("lodework.operators.clustering.KMeans", always_empty)
+    with pytest.raises(ArithmeticError, match="empty"):
+        fit_centres(spark.range(4).selectExpr("double(id) AS x"), ["x"], 2, 50, seed=1)
+
+
+def test_lists_of_any_length_agree_with_fp_growth(spark):
+    items = "filter(sequence(1, if(id = 0, 5000, 12)), item -> pmod(hash(id, item), 100) < 240 / (item + 2))"
+    baskets = spark.range(500).selectExpr(f"{items} AS items")
+    expected = FPGrowth(minSupport=0.03).fit(baskets).freqItemsets.selectExpr("array_sort(items)", "freq")
+    found = rows_of(frequent_lists(baskets, "items", 0.03).select("items", "baskets"))
+    assert found == rows_of(expected) and max(len(items) for items, _ in found) >= 4
+
+
+def test_the_basket_job_counts_odd_lists_and_replaces_its_outputs(spark, tmp_path):
+    lists = [["a", "b", "a", None], ["b", "a"], ["a"], [], None]
+    from_rows(spark, zip(lists), "bought array<string>").createOrReplaceTempView("purchases")
+    for min_confidence in (0.1, 1):
+        rows = run_basket_mining(spark, "table:purchases", "bought", str(tmp_path), 0.4, 2, min_confidence)
+    assert [row[:5] for row in rows_of(rows)] == [
+        ("a", "", 1, 3, 0.6),
+        ("a | b", "", 2, 2, 0.4),
+        ("a | b", "a", 2, 2, 0.4),
+        ("b", "", 1, 2, 0.4),
+    ]
