@@ -1,5 +1,7 @@
 """Questions about the tables ``abstracts``, ``stop_words`` and ``noun_lemmas`` of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from lodework.operators.corpus import (
     prepared_words,
 )
 from lodework.operators.sketches import heavy_hitters
-from lodework.operators.word2vec import Model, shard_corpus, train_vectors
+from lodework.operators.word2vec import Model, Training, shard_corpus, train_vectors
 from lodework.plans.abstracts.choice import compare_models
-from lodework.plans.abstracts.study import ANALOGIES, MODELS, WINDOWS, run_embedding_study
+from lodework.plans.abstracts.study import ANALOGIES, FREQUENT_SHARE, MODELS, WINDOWS, run_embedding_study
+from lodework.plans.baskets import run_basket_mining
 from lodework.sources.documents import as_documents
 from lodework.sources.readers import load, table_path
 from lodework.sources.schemas import ABSTRACTS, NOUN_LEMMAS, STOP_WORDS
@@ -95,14 +98,26 @@ def context_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skipgram_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors learned by predicting the two words on either side from each word."""
-    return train_vectors(shard_corpus(_corpus(spark, data_dir)), Model("skipgram", 2))
+    return train_vectors(shard_corpus(_corpus(spark, data_dir)), Model("skipgram", 2)).drop("weight")
 
 
 def cbow_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors learned by predicting each word from the mean of the two words on either side."""
-    return train_vectors(shard_corpus(_corpus(spark, data_dir)), Model("cbow", 2))
+    return train_vectors(shard_corpus(_corpus(spark, data_dir)), Model("cbow", 2)).drop("weight")
+
+
+def downweighted_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skip-gram vectors learned with very frequent words weighted down, and each word's weight."""
+    corpus = shard_corpus(_corpus(spark, data_dir), Training(frequent_share=FREQUENT_SHARE))
+    return train_vectors(corpus, Model("skipgram", 2))
 
 
 def embedding_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight models ranked by how well their answers and nearest words hold up in unseen abstracts."""
-    return compare_models(_corpus(spark, data_dir), MODELS, list(ANALOGIES.values()))
+    """The eight models ranked by how often their answers and all words' nearest words share an abstract."""
+    corpus = checkpoint(_corpus(spark, data_dir))
+    return compare_models(corpus, MODELS, partial(train_vectors, shard_corpus(corpus)), list(ANALOGIES.values()))
+
+
+def item_list_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of words that at least 5% of the abstracts share, and the rules among them."""
+    return run_basket_mining(spark, _corpus(spark, data_dir), "tokens", new_folder(spark, "basket-mining"))

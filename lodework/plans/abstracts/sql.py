@@ -76,3 +76,26 @@ FROM (SELECT *, unnest(range(1, 21)) AS apart FROM tokens) AS a
 JOIN tokens AS b ON b.doc_id = a.doc_id AND b.token_no = a.token_no + apart
 GROUP BY 1, 2
 """
+
+ITEM_LIST_MINING = f"""
+WITH RECURSIVE total AS (SELECT count(*) AS n FROM abstracts),
+singles AS MATERIALIZED (
+    SELECT word, list(DISTINCT doc_id) AS holders FROM ({_PREPARED_WORDS}) GROUP BY word
+    HAVING len(holders) >= 10 AND 20 * len(holders) >= (FROM total)
+), grown AS (
+    SELECT [word] AS items, holders FROM singles
+    UNION ALL SELECT items || [word], list_intersect(grown.holders, singles.holders) AS shared
+    FROM grown JOIN singles ON word > items[-1] WHERE len(shared) >= 10 AND 20 * len(shared) >= (FROM total)
+), frequent AS MATERIALIZED (
+    SELECT items, array_to_string(items, ' | ') AS itemset, len(holders) AS baskets, n FROM grown, total
+)
+SELECT itemset, '' AS consequent, len(items)::INT AS item_count, baskets, baskets / n AS support,
+       NULL::DOUBLE AS confidence, NULL::DOUBLE AS lift
+FROM frequent
+UNION ALL SELECT whole.itemset, c.itemset, len(whole.items)::INT, whole.baskets, whole.baskets / whole.n,
+       whole.baskets / a.baskets, whole.baskets / a.baskets / (c.baskets / whole.n)
+FROM frequent AS whole
+JOIN frequent AS a ON len(a.items) < len(whole.items) AND list_has_all(whole.items, a.items)
+JOIN frequent AS c ON c.items = [item FOR item IN whole.items IF NOT list_contains(a.items, item)]
+WHERE whole.baskets * 10 >= 6 * a.baskets AND whole.baskets * whole.n * 10 >= 2 * a.baskets * c.baskets
+"""

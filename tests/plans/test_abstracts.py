@@ -6,9 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+from lodework.operators.similarity import Question
 from lodework.operators.sketches import heavy_hitters
 from lodework.plans.abstracts import queries, sql
-from lodework.plans.abstracts.choice import coherence
+from lodework.plans.abstracts.choice import coherence, compare_models, run_model_choice
 from lodework.plans.abstracts.study import ANALOGIES, MODELS, export_name, run_embedding_study
 from lodework.sources.readers import from_rows
 from tests.support import rows_of, run_sql
@@ -45,7 +46,7 @@ def test_heavy_hitters_among_far_more_values_than_the_sketch_holds(spark):
     assert found == pytest.approx({"hot": 70_000, "on the limit": 10_000}, abs=4_000)
 
 
-@pytest.mark.parametrize("query", [queries.skipgram_vectors, queries.cbow_vectors])
+@pytest.mark.parametrize("query", [queries.skipgram_vectors, queries.cbow_vectors, queries.downweighted_word_vectors])
 @pytest.mark.parametrize("folder", ["small_data", "data"])
 def test_words_used_together_end_up_closer(spark, request, folder, query):
     data_dir = request.getfixturevalue(folder)
@@ -85,6 +86,9 @@ def test_the_study_reports_what_its_exports_hold(spark, small_data, awkward_data
             expected = sorted(units.keys() - question.words, key=lambda word: -units[word] @ direction)[:5]
         assert summary[model].answers == expected
 
+    ranking = run_model_choice(spark, *inputs(small_data), str(tmp_path), width=32).collect()
+    assert {row[:2]: row.words_judged for row in ranking} == dict.fromkeys(MODELS, len(vocabulary))
+
 
 def test_coherence(spark):
     documents = [["a", "b", "a", "c"], ["a", "b", "e"], ["c", "d"], ["d"]]
@@ -99,3 +103,28 @@ def test_model_choice_ranks_all_eight_models(spark, data):
     assert list(models.place) == list(range(1, 9)) and list(models.chosen) == [True] + [False] * 7
     assert models.score.is_monotonic_decreasing and models.score.between(0.2, 1).all()
     assert models.agreement.between(0, 1).all() and (models.best_answers.map(len) == 4).all()
+    assert (models.words_judged == len(vocabulary_of(data))).all()
+
+
+def test_a_planted_better_model_is_chosen_and_its_equal_is_shown_as_tied(spark):
+    rng = np.random.default_rng(1)
+    topics = [[f"t{topic}w{number}" for number in range(12)] for topic in range(8)]
+    documents = [rng.choice(topics[number % 8], 10).tolist() for number in range(400)]
+    corpus = from_rows(spark, enumerate(documents), "doc_id bigint, tokens array<string>")
+    noise = dict(zip(MODELS, (5.0, 0.05, 0.6, 0.05)))
+
+    def vectors_of(model):
+        matrix = np.eye(8).repeat(12, axis=0) + np.random.default_rng(model.window).normal(0, noise[model], (96, 8))
+        return from_rows(spark, zip(np.ravel(topics).tolist(), matrix.tolist()), "word string, embedding array<float>")
+
+    analogies = [Question(topic, words[:2], words[2:3]) for topic, words in enumerate(topics)]
+    ranking = compare_models(corpus, list(noise), vectors_of, analogies).orderBy("place").collect()
+    assert [(noise[row[:2]], row.tied_with_best) for row in ranking] == [(0.05, True)] * 2 + [(0.6, False), (5, False)]
+
+
+def test_frequent_words_lose_weight_and_their_vectors_change(spark, data):
+    weighted = queries.downweighted_word_vectors(spark, data).toArrow().sort_by("word").to_pandas()
+    plain = queries.skipgram_vectors(spark, data).toArrow().sort_by("word").to_pandas()
+    rarity = 0.001 * weighted.word_count.sum() / weighted.word_count
+    assert np.allclose(weighted.weight, np.minimum(1, rarity + rarity**0.5)) and (weighted.weight < 1).any()
+    assert (np.stack(weighted.embedding) != np.stack(plain.embedding))[weighted.weight < 1].any(axis=1).all()
