@@ -27,6 +27,26 @@ def summarize(df: DataFrame, groups: Sequence[str], value: str, quantiles: Mappi
     return _summarize_frequencies(_frequencies(df, groups, value), groups, quantiles)
 
 
+def middle_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per group: its ``count``, the ``lower`` and ``upper`` of its middle values, and the ``rows_below`` the lower."""
+    frequencies = _frequencies(df, groups, value)
+    medians = _summarize_frequencies(frequencies, groups, MEDIAN).select(*groups, "count", "median")
+    sides = with_group_figures(frequencies, medians, groups).groupBy(medians.columns)
+    around = sides.agg(
+        F.expr("sum(if(_value < median, _rows, 0)) AS below"),
+        F.expr("sum(if(_value <= median, _rows, 0)) AS up_to"),
+        F.expr("max(struct(_value, _rows)) FILTER (WHERE _value < median) AS previous"),
+        F.expr("min(_value) FILTER (WHERE _value > median) AS next"),
+    )
+    return around.selectExpr(
+        *groups,
+        "count",
+        "if((count + 1) DIV 2 <= below, previous._value, median) AS lower",
+        "if(count DIV 2 + 1 > up_to, next, median) AS upper",
+        "below - if((count + 1) DIV 2 <= below, previous._rows, 0) AS rows_below",
+    )
+
+
 def box_statistics(df: DataFrame, groups: Sequence[str], value: str, slack: float) -> DataFrame:
     """``summarize`` with quartiles, plus ``outliers``, ``low_whisker``, ``high_whisker`` and ``inlier_mean``.
 

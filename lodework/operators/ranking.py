@@ -32,6 +32,17 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str = "row_n
     return stretches.withColumn(name, nested_literal(firsts, "array<bigint>")[stretch] + place).drop("_position")
 
 
+def total_before(df: DataFrame, order: Sequence[Column | str], size: str, name: str) -> DataFrame:
+    """Add the summed whole ``size`` of all earlier rows, in an ``order`` without ties. Scales like ``number_rows``."""
+    stretches = checkpoint(df.repartitionByRange(*order).withColumn("_stretch", F.spark_partition_id()))
+    earlier_stretches = range(stretches.rdd.getNumPartitions() - 1)
+    totals = dict(stretches.groupBy("_stretch").sum(size).collect()) if earlier_stretches else {}
+    firsts = list(accumulate((totals.get(number, 0) for number in earlier_stretches), initial=0))
+    within = F.sum(size).over(Window.partitionBy("_stretch").orderBy(*order)) - F.col(size)
+    before = nested_literal(firsts, "array<bigint>")[F.col("_stretch")] + within
+    return stretches.withColumn(name, before).drop("_stretch")
+
+
 def number_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number rows by group, then ``order``, where one group may hold most of the table.
 

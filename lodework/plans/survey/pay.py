@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lodework.functions.numbers import dollar_label, floor_bucket, round_whole, suffix_label
 from lodework.functions.statistics import pair_statistics
-from lodework.operators.quantiles import QUARTILES, box_statistics, summarize
-from lodework.operators.ranking import number_rows, number_within
+from lodework.operators.lookups import with_group_figures
+from lodework.operators.quantiles import QUARTILES, box_statistics, middle_values, summarize
+from lodework.operators.ranking import number_rows, number_within, total_before
 from lodework.plans.survey.responses import GENDERS, UNMENTIONED, named_genders
 from lodework.sources.writers import write_catalog_table
+from lodework.workspace import checkpoint
 
 PAY_VIEW = "survey_pay"
 MEAN_PAY_VIEW = "gender_mean_pay"
@@ -34,13 +36,17 @@ def whole_dollar_summary(paid: DataFrame, groups: Sequence[str]) -> DataFrame:
 def gender_pay(paid: DataFrame) -> DataFrame:
     """Mean and median pay of each offered gender with dollar labels, and its ``place`` by mean pay."""
     labels = {"mean_label": dollar_label("mean_pay"), "median_label": dollar_label("median_pay")}
-    return _ranked(whole_dollar_summary(named_genders(paid), ["gender"]).withColumns(labels), "mean_pay", "gender")
+    report = whole_dollar_summary(named_genders(paid), ["gender"]).withColumns(labels)
+    # There are only the four offered genders to sort.
+    in_order = report.agg(F.expr("sort_array(collect_list(struct(-mean_pay, gender, struct(*) AS row))).row AS rows"))
+    return in_order.select(F.posexplode("rows")).selectExpr("col.*", "pos + 1 AS place")
 
 
 def median_pay_ranking(paid: DataFrame, group: str) -> DataFrame:
     """Median pay of each non-null value of ``group`` with a dollar label, and its ``place``."""
     medians = whole_dollar_summary(paid.dropna(subset=group), [group]).drop("mean_pay")
-    return _ranked(medians.withColumn("median_label", dollar_label("median_pay")), "median_pay", group)
+    labelled = medians.withColumn("median_label", dollar_label("median_pay"))
+    return number_rows(labelled, [F.desc("median_pay"), group], "place").withColumn("place", F.expr("int(place)"))
 
 
 def age_correlation(paid: DataFrame) -> DataFrame:
@@ -103,10 +109,16 @@ def estimated_quartiles(paid: DataFrame, group: str, rank_error: float = 0.0005)
 
 
 def middle_responses(paid: DataFrame, group: str) -> DataFrame:
-    """The one or two responses whose pay makes each group's median, numbered through the table by group and pay."""
-    numbered = number_within(paid.select(group, "response_id", "pay_usd"), [group], ["pay_usd", "response_id"])
-    return numbered.where("row_in_group IN ((group_rows + 1) DIV 2, group_rows DIV 2 + 1)").selectExpr(
-        "row_no", group, "group_rows AS responses", "row_no - row_in_group AS rows_before", "response_id", "pay_usd"
+    """The one or two responses whose pay makes each group's median, numbered through the table by group and pay.
+
+    The middle pay values are found from counts, so only the responses with just that pay are sorted.
+    """
+    middles = total_before(checkpoint(middle_values(paid, [group], "pay_usd")), [group], "count", "rows_before")
+    rows = with_group_figures(paid.select(group, "response_id", "pay_usd"), middles, [group])
+    numbered = number_within(rows.where("pay_usd IN (lower, upper)"), [group], ["pay_usd", "response_id"])
+    return numbered.where("rows_below + row_in_group IN ((count + 1) DIV 2, count DIV 2 + 1)").selectExpr(
+        "rows_before + rows_below + row_in_group AS row_no",
+        *(group, "count AS responses", "rows_before", "response_id", "pay_usd"),
     )
 
 
@@ -123,10 +135,6 @@ def publish_views(paid: DataFrame) -> DataFrame:
     return spark.table(MEAN_PAY_VIEW)
 
 
-def store_gender_medians(medians: DataFrame, output: str) -> DataFrame:
-    """Make the rows' ``gender`` and ``median_pay`` the whole content of ``MEDIAN_TABLE`` and return that table."""
-    return write_catalog_table(medians, output, MEDIAN_TABLE, MEDIAN_TABLE_COLUMNS)
-
-
-def _ranked(report: DataFrame, amount: str, tie_break: str) -> DataFrame:
-    return number_rows(report, [F.desc(amount), tie_break], "place").withColumn("place", F.expr("int(place)"))
+def store_gender_medians(medians: DataFrame, output: str, table: str = MEDIAN_TABLE) -> DataFrame:
+    """Make the rows' ``gender`` and ``median_pay`` the whole content of a catalog table and return that table."""
+    return write_catalog_table(medians, output, table, MEDIAN_TABLE_COLUMNS)

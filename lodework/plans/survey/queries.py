@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lodework.operators.ranking import number_within
 from lodework.plans.survey import participation, pay
+from lodework.plans.survey.adjustment import run_adjusted_gap_study
 from lodework.plans.survey.responses import clean_responses, convert_pay, named_genders
 from lodework.plans.survey.study import AGE_REPORT_COUNTRY, run_disparity_study
 from lodework.sources.readers import load, table_path
@@ -23,6 +24,12 @@ def survey_disparity_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_disparity_study(spark, *inputs, new_folder(spark, "disparity-study"))
 
 
+def adjusted_pay_gap_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pay disparity as it stands, and what remains of it once all six factors are considered together."""
+    inputs = table_path(data_dir, SURVEY_RESPONSES), table_path(data_dir, CONVERSION_RATES)
+    return run_adjusted_gap_study(spark, *inputs, new_folder(spark, "adjusted-gap-study"))
+
+
 def survey_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response with whole, non-negative pay and with missing gender, country and currency labelled."""
     return clean_responses(load(spark, data_dir, SURVEY_RESPONSES))

@@ -1,8 +1,13 @@
 """The survey queries in plain DuckDB SQL. Each constant is named after the query that it restates."""
 
-from lodework.plans.figures import digest_sql
-from lodework.plans.survey.responses import GENDERS
-from lodework.plans.survey.study import DIGEST
+from lodework.plans.digest_sql import digest_sql
+
+GENDERS = {
+    "male": "Male",
+    "female": "Female",
+    "nonbinary": "Non-binary, genderqueer, or gender non-conforming",
+    "different": "A different identity",
+}
 
 _IS_NAMED = f"gender IN {tuple(GENDERS.values())}"
 _BARE_AMOUNT = "regexp_replace(replace(compensation_amount, ',', ''), '^ +| +$', '', 'g')"
@@ -160,15 +165,19 @@ SELECT gender, count(*) AS responses, q1, q3, count(*) FILTER (outlier) AS outli
 FROM judged GROUP BY ALL
 """
 
-SURVEY_DISPARITY_STUDY = " UNION ALL ".join(
-    digest_sql(name, report, *DIGEST[name])
-    for name, report in {
-        "gender_split_by_country": GENDER_SPLIT_BY_COUNTRY,
-        "gender_share_by_country": GENDER_SHARE_BY_COUNTRY,
-        "gender_pay_report": GENDER_PAY_REPORT,
-        "age_pay_correlation": AGE_PAY_CORRELATION,
-        "us_pay_by_age_decade": US_PAY_BY_AGE_DECADE,
-        "job_median_pay": JOB_MEDIAN_PAY,
-        "country_median_pay": COUNTRY_MEDIAN_PAY,
-    }.items()
+SURVEY_DISPARITY_STUDY = digest_sql(
+    [
+        ("gender_split_by_country", GENDER_SPLIT_BY_COUNTRY, "country", "male female nonbinary different"),
+        (
+            "gender_share_by_country",
+            GENDER_SHARE_BY_COUNTRY,
+            "country",
+            "male_pct female_pct nonbinary_pct different_pct",
+        ),
+        ("gender_pay_report", GENDER_PAY_REPORT, "gender", "responses mean_pay median_pay"),
+        ("age_pay_correlation", AGE_PAY_CORRELATION, "'all'", "correlation"),
+        ("us_pay_by_age_decade", US_PAY_BY_AGE_DECADE, "decade_label", "mean_pay"),
+        ("job_median_pay", JOB_MEDIAN_PAY, "job", "median_pay"),
+        ("country_median_pay", COUNTRY_MEDIAN_PAY, "country", "median_pay"),
+    ]
 )

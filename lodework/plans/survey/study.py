@@ -24,13 +24,19 @@ DIGEST = {
 
 
 def run_disparity_study(
-    spark: SparkSession, responses: str, rates: str, output: str, stated_pay_only: bool = False
+    spark: SparkSession,
+    responses: str,
+    rates: str,
+    output: str,
+    stated_pay_only: bool = False,
+    median_table: str = pay.MEDIAN_TABLE,
 ) -> DataFrame:
     """Report the gender split by country and pay by gender, age, job and country.
 
     Writes the converted responses, a summary of the cleaning and the seven sorted reports of ``DIGEST`` below
-    ``output``, publishes the pay views and stores the gender medians in a catalog table. Returns the reports' figures.
-    Missing and unreadable pay counts as 0 unless ``stated_pay_only`` leaves those responses out of the pay reports.
+    ``output``, publishes the pay views and stores the gender medians in the catalog as ``median_table``. Returns the
+    reports' figures. Missing and unreadable pay counts as 0 unless ``stated_pay_only`` leaves those responses out of
+    the pay reports.
     """
     raw = read_input(spark, responses, SURVEY_RESPONSES)
     cleaned = clean_responses(raw)
@@ -58,5 +64,5 @@ def run_disparity_study(
         },
     )
     pay.publish_views(paid)
-    pay.store_gender_medians(stored["gender_pay_report"], output)
+    pay.store_gender_medians(stored["gender_pay_report"], output, median_table)
     return digest((Section(name, stored[name], *layout) for name, layout in DIGEST.items()), "report")

@@ -1,13 +1,17 @@
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from lodework.cli import main
 from lodework.plans.survey import pay, queries, sql
+from lodework.plans.survey.adjustment import run_adjusted_gap_study
 from lodework.plans.survey.study import DIGEST, run_disparity_study
+from lodework.sources.readers import from_rows
 from lodework.sources.schemas import CONVERSION_RATES, SURVEY_RESPONSES
 from tests.awkward_tables import write_folder
-from tests.support import assert_same_rows, read_pandas, run_sql
+from tests.support import assert_same_rows, read_pandas, rows_of, run_sql
 
 
 def inputs(data_dir: str) -> tuple[str, str]:
@@ -44,10 +48,11 @@ def test_a_study_from_csv_replaces_an_earlier_one(spark, small_data, awkward_dat
     assert_same_rows(spark.table(pay.MEDIAN_TABLE), run_sql(awkward_data, sql.GENDER_MEDIAN_TABLE))
 
 
-def test_two_rates_for_a_currency_stop_the_study_before_it_writes(spark, tmp_path):
+@pytest.mark.parametrize("study", [run_disparity_study, run_adjusted_gap_study])
+def test_two_rates_for_a_currency_stop_the_study_before_it_writes(spark, tmp_path, study):
     data_dir = write_folder(tmp_path / "data", conversion_rates=[("EUR", 1.1), ("EUR", 1.2)])
     with pytest.raises(ValueError, match="EUR"):
-        run_disparity_study(spark, *inputs(data_dir), str(tmp_path / "study"))
+        study(spark, *inputs(data_dir), str(tmp_path / "study"))
     assert not (tmp_path / "study").exists()
 
 
@@ -57,3 +62,43 @@ def test_the_command_line_runs_the_study_with_its_options(spark, small_data, tmp
     main(["disparity-study", *options, "--stated-pay-only"])
     written = spark.read.parquet(str(tmp_path / "gender_pay_report"))
     assert_same_rows(written, run_sql(small_data, sql.GENDER_STATED_PAY_REPORT))
+
+
+def test_only_the_rows_at_a_hot_middle_value_are_numbered(spark, monkeypatch, as_if_large):
+    rows = [("hot", number, float(0 if 300 <= number < 2700 else number - 1500)) for number in range(3000)]
+    rows += [("few", 9, 1.0), ("few", 8, 1.0), ("few", 7, 2.0), ("few", 6, 5.0)]
+    monkeypatch.setattr(pay, "number_within", Mock(wraps=pay.number_within))
+    paid = from_rows(spark, rows, "country string, response_id bigint, pay_usd double")
+    middle = pay.middle_responses(paid, "country")
+    assert pay.number_within.call_args.args[0].count() == 2400 + 3
+    assert rows_of(middle) == [
+        (2, "few", 4, 0, 9, 1),
+        (3, "few", 4, 0, 7, 2),
+        (1504, "hot", 3000, 4, 1499, 0),
+        (1505, "hot", 3000, 4, 1500, 0),
+    ]
+
+
+@pytest.mark.parametrize("folder, broadcast_rows", [("data", 500_000), ("awkward_data", 100)])
+def test_adjusted_ratios_match_a_dense_fit(spark, request, tmp_path, monkeypatch, folder, broadcast_rows):
+    monkeypatch.setattr("lodework.operators.lookups.MAX_BROADCAST_ROWS", broadcast_rows)
+    data_dir = request.getfixturevalue(folder)
+    numbers = "job_satisfaction::VARCHAR AS job_satisfaction", "(floor(age / 10) * 10)::INT::VARCHAR AS age_decade"
+    rated = run_sql(data_dir, sql.pay_usd_with("formal_education", *numbers)).to_pandas()
+    paid = rated[rated.pay_usd > 0]
+    factors = paid[["gender", "country", "job", "age_decade", "formal_education", "job_satisfaction"]]
+    factors = factors.fillna("Unmentioned")
+    design, logs = pd.get_dummies(factors, prefix_sep="=", dtype=float), np.log(paid.pay_usd)
+    centred = design - design.mean()
+    effects = dict(zip(design, np.linalg.solve(centred.T @ centred + np.eye(design.shape[1]), centred.T @ logs)))
+
+    report = run_adjusted_gap_study(spark, *inputs(data_dir), str(tmp_path)).collect()
+    assert len(report) == len(effects)
+    for row in report:
+        own, base = (f"{row.factor}={value}" for value in (row.factor_value, row.baseline))
+        assert (row.responses, row.baseline) == (design[own].sum(), factors[row.factor].mode()[0])
+        assert row.raw_ratio == pytest.approx(np.exp(logs[design[own] > 0].mean() - logs[design[base] > 0].mean()))
+        assert row.adjusted_ratio == pytest.approx(np.exp(effects[own] - effects[base]), rel=1e-9)
+    without_rate = len(read_pandas(data_dir, "survey_responses")) - len(rated)
+    coverage = spark.read.parquet(str(tmp_path / "coverage"))
+    assert rows_of(coverage) == [(len(paid), without_rate, len(rated) - len(paid))]
