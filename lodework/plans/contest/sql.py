@@ -1,8 +1,6 @@
 """The exact contest queries in plain DuckDB SQL. Each constant is named after the query that it restates."""
 
-from lodework.sources.schemas import TEST_SAMPLES
-
-_FEATURES = [name for name in TEST_SAMPLES.columns if name != "sample_id"]
+_FEATURES = [f"f{number:02d}" for number in range(32)]
 
 SAMPLES_OVERVIEW = f"""
 SELECT class_label, row_number() OVER (ORDER BY class_label)::INT - 1 AS class_no, count(*) AS class_rows,

@@ -27,13 +27,3 @@ def digest(sections: Iterable[Section], name_column: str) -> DataFrame:
         return long.select(F.lit(section.name).alias(name_column), "*")
 
     return reduce(DataFrame.union, map(rows, sections))
-
-
-def digest_sql(name: str, report_sql: str, subject: str, measures: Sequence[str]) -> str:
-    """One section of a digest in DuckDB SQL."""
-    figures = ", ".join(f"{measure}::DOUBLE" for measure in measures)
-    return f"""
-    SELECT '{name}' AS report, ({subject})::VARCHAR AS subject,
-           unnest({list(measures)}) AS measure, unnest([{figures}]) AS figure
-    FROM ({report_sql})
-    """

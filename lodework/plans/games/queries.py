@@ -205,9 +205,9 @@ def top_seller_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_genre_focus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each publisher keeps to one genre."""
-    return combinations.concentration(_games(spark, data_dir), "publisher", "genre")
+    return combinations.concentration(load(spark, data_dir, GAME_SALES), "publisher", "genre")
 
 
 def platform_publisher_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each platform relies on one publisher, a sign of weak outside support."""
-    return combinations.concentration(_games(spark, data_dir), "platform", "publisher")
+    return combinations.concentration(load(spark, data_dir, GAME_SALES), "platform", "publisher")

@@ -2,10 +2,11 @@
 
 from itertools import combinations, product
 
-from lodework.plans.figures import digest_sql
-from lodework.plans.games.listings import ATTRIBUTES, REGIONS
-from lodework.plans.games.studies import EXPLORATION_DIGEST
-from lodework.plans.games.tiers import STANDING_CENTRES
+from lodework.plans.digest_sql import digest_sql
+
+ATTRIBUTES = ("genre", "platform", "publisher")
+REGIONS = ("na_sales", "eu_sales", "jp_sales", "other_sales")
+STANDING_CENTRES = ((0.2, 0.1, 0.1, 0.05), (3.0, 1.5, 0.5, 0.5), (15.0, 9.0, 3.0, 2.75))
 
 _UNION = " UNION ALL "
 _SALES = (*REGIONS, "global_sales")
@@ -206,7 +207,7 @@ def _concentration(group: str, attribute: str) -> str:
     return f"""
     SELECT {group}, sum(count(*)) OVER own::BIGINT AS games, count(*) OVER own AS distinct_values,
            {attribute} AS leading_value, count(*) / games AS leading_share
-    FROM ({GAMES_CLEAN}) WHERE {group} IS NOT NULL AND {attribute} IS NOT NULL GROUP BY {group}, {attribute}
+    FROM game_sales WHERE {group} IS NOT NULL AND {attribute} IS NOT NULL GROUP BY {group}, {attribute}
     WINDOW own AS (PARTITION BY {group})
     QUALIFY row_number() OVER (PARTITION BY {group} ORDER BY count(*) DESC, {attribute}) = 1
     """
@@ -216,15 +217,19 @@ PUBLISHER_GENRE_FOCUS = _concentration("publisher", "genre")
 
 PLATFORM_PUBLISHER_RELIANCE = _concentration("platform", "publisher")
 
-GAMES_EXPLORATION_STUDY = _UNION.join(
-    digest_sql(name, report, *EXPLORATION_DIGEST[name])
-    for name, report in {
-        "games_null_counts": GAMES_NULL_COUNTS,
-        "games_duplicate_count": GAMES_DUPLICATE_COUNT,
-        "games_numeric_summary": GAMES_NUMERIC_SUMMARY,
-        "games_value_counts": GAMES_VALUE_COUNTS,
-        "regional_covariance_correlation": REGIONAL_COVARIANCE_CORRELATION,
-        "games_year_histogram": GAMES_YEAR_HISTOGRAM,
-        "regional_box_stats": REGIONAL_BOX_STATS,
-    }.items()
+GAMES_EXPLORATION_STUDY = digest_sql(
+    [
+        ("games_null_counts", GAMES_NULL_COUNTS, "column_name", "nulls_before nulls_after"),
+        ("games_duplicate_count", GAMES_DUPLICATE_COUNT, "'all'", "rows_before duplicate_rows rows_after"),
+        ("games_numeric_summary", GAMES_NUMERIC_SUMMARY, "column_name", "mean std_dev minimum maximum"),
+        ("games_value_counts", GAMES_VALUE_COUNTS, "attribute || '|' || attribute_value", "games"),
+        (
+            "regional_covariance_correlation",
+            REGIONAL_COVARIANCE_CORRELATION,
+            "region_a || '|' || region_b",
+            "covariance correlation",
+        ),
+        ("games_year_histogram", GAMES_YEAR_HISTOGRAM, "bin_no", "games"),
+        ("regional_box_stats", REGIONAL_BOX_STATS, "region", "q1 q2 q3 low_whisker high_whisker outliers"),
+    ]
 )

@@ -8,7 +8,7 @@ from lodework.operators.cleaning import collapse_duplicates, count_duplicates
 from lodework.operators.profiling import numeric_summary
 from lodework.plans.figures import Section, digest
 from lodework.plans.games import combinations, profile, recognition, tiers
-from lodework.plans.games.listings import ATTRIBUTES, KEY, REGIONS, clean_games
+from lodework.plans.games.listings import ATTRIBUTES, KEY, REGIONS, clean_games, fill_publisher
 from lodework.session import run_together
 from lodework.sources.readers import read_input, read_table
 from lodework.sources.schemas import GAME_SALES
@@ -66,9 +66,8 @@ def run_mining_study(
     Writes the trees' accuracies, the tiers' centres, games and profiles, and the itemsets and rules below ``output``.
     Returns the figures of the trees, tiers and rules. A game listed twice counts twice unless ``drop_duplicates``.
     """
-    cleaned = clean_games(read_input(spark, games, GAME_SALES))
-    if drop_duplicates:
-        cleaned = stage(collapse_duplicates(cleaned, KEY))
+    listed = read_input(spark, games, GAME_SALES)
+    cleaned = stage(collapse_duplicates(clean_games(listed), KEY)) if drop_duplicates else fill_publisher(listed)
     sections = run_together(
         spark,
         {

@@ -171,3 +171,11 @@ def test_the_mining_study_agrees_with_what_it_writes(spark, small_data, awkward_
     assigned = run_tier_assignment(spark, f"{small_data}/game_sales.parquet", str(tmp_path), centres)
     assert_same_rows(assigned, written("games_kmeans_labels").select(assigned.columns))
     assert_same_rows(written("tier_sizes"), written("games_kmeans_centres"))
+
+
+def test_games_without_a_publisher_have_none_in_the_concentration_reports(spark, awkward_data):
+    games = read_pandas(awkward_data, "game_sales")
+    focus = queries.publisher_genre_focus(spark, awkward_data).toPandas()
+    reliance = queries.platform_publisher_reliance(spark, awkward_data).toPandas()
+    assert games.publisher.isna().any() and set(focus.publisher) == set(games.publisher.dropna())
+    assert reliance.games.sum() == len(games.dropna(subset=["platform", "publisher"]))
