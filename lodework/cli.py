@@ -8,11 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql.streaming import StreamingQuery
 
 from lodework.catalogue import all_queries, run_query
+from lodework.plans.abstracts.choice import run_model_choice
 from lodework.plans.abstracts.study import run_embedding_study
+from lodework.plans.baskets import run_basket_mining
 from lodework.plans.contest.submission import run_submission
 from lodework.plans.games.studies import run_exploration_study, run_mining_study, run_tier_assignment
+from lodework.plans.survey.adjustment import run_adjusted_gap_study
 from lodework.plans.survey.study import run_disparity_study
-from lodework.plans.uploads.ingest import run_ingest
+from lodework.plans.uploads.ingest import run_ingest, run_record_cutting
+from lodework.plans.vectors.reuse import run_model_questions
 from lodework.session import build_session
 from lodework.streaming.scoring import start_scoring
 from lodework.streaming.survey import start_daily_pay, start_gender_split, start_pay_ingest
@@ -23,13 +27,18 @@ logger = logging.getLogger(__name__)
 
 JOBS = {
     "query": run_query,
+    "cut-records": run_record_cutting,
     "ingest": run_ingest,
     "disparity-study": run_disparity_study,
+    "adjusted-gap-study": run_adjusted_gap_study,
     "exploration-study": run_exploration_study,
     "mining-study": run_mining_study,
     "assign-tiers": run_tier_assignment,
     "submission": run_submission,
     "embedding-study": run_embedding_study,
+    "choose-model": run_model_choice,
+    "ask-model": run_model_questions,
+    "mine-baskets": run_basket_mining,
     "stream-pay-ingest": start_pay_ingest,
     "stream-gender-split": start_gender_split,
     "stream-daily-pay": start_daily_pay,
@@ -81,5 +90,5 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         else:
-            kind = int if parameter.annotation is int else str
+            kind = parameter.annotation if parameter.annotation in (int, float) else str
             command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
