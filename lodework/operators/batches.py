@@ -45,6 +45,16 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_binary(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes. Spark moves one binary value several times faster than a list of numbers."""
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
+def from_binary(rows: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The matrix that ``to_binary`` made these rows of. There must be at least one."""
+    return np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), dtype).reshape(len(rows), -1)
+
+
 def row_products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """``rows @ weights.T``, summed so that a row's result does not depend on its batch, as it can with BLAS."""
     return np.einsum("nd,kd->nk", np.ascontiguousarray(rows), np.ascontiguousarray(weights))
