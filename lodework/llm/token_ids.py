@@ -15,8 +15,8 @@ from lodework.llm.workers import WordCache, per_worker, python_values, read_toke
 # Results hold ids as binary values of this type, which ``numpy.frombuffer`` reads without a copy.
 ID_TYPE = np.dtype("<u4")
 
-# A tokenizer that drops white space gives this text the same ids as its words one by one.
-_WHITE_SPACE_PROBE = " It's  two,\tthree\n\n4 5.\r\n"
+# A tokenizer that ignores case and white space and sets punctuation apart gives this text the ids of its plain words.
+_PROBE = " It's  two,\tThree.four,) <|endoftext|>\n\n4 5.\r\n"
 
 # New words are encoded many to a call, with a rare word between them whose id shows where each ends.
 _WORDS_PER_CALL = 256
@@ -34,7 +34,7 @@ class EncodedTexts(NamedTuple):
 class TextEncoder:
     """Gives texts the library's ids, without adding special tokens.
 
-    If the tokenizer drops white space, a text's ids are those of its words, and a word met before is not encoded again.
+    Where a text's ids are those of its ``plain_words``, a word met before is not encoded again.
     """
 
     def __init__(self, definition: bytes):
@@ -42,7 +42,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = WordCache(self._encode_words)
-        whole, separator, *words = self._encode_each([_WHITE_SPACE_PROBE, _SEPARATOR, *_WHITE_SPACE_PROBE.split()])
+        whole, separator, *words = self._encode_each([_PROBE, _SEPARATOR, *plain_words(pa.array([_PROBE]))[0].as_py()])
         self._separator = np.frombuffer(separator, ID_TYPE)
         self._by_word = whole == b"".join(words) and len(self._separator) == 1
 
@@ -58,7 +58,7 @@ class TextEncoder:
 
     def _codes(self, texts: pa.Array) -> pa.BinaryArray:
         if self._by_word:
-            return self._words.encode(pc.ascii_split_whitespace(texts))
+            return self._words.encode(plain_words(texts.cast(pa.string())))
         return pa.array(self._encode_each(python_values(texts)), pa.binary())
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
@@ -77,6 +77,22 @@ class TextEncoder:
         return [np.array(encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes() for text in texts]
 
 
+def plain_words(texts: pa.StringArray) -> pa.ListArray:
+    """Split at ASCII white space, undoing what makes most words look new: a first capital, a point or comma after.
+
+    Only ASCII letters that no accent can follow are touched, so that Unicode normalisation has the same outcome.
+    """
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].copy()
+    capitals = np.flatnonzero(data[1:-1] - ord("A") < 26) + 1
+    data[capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < 128)]] += ord("a") - ord("A")
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts = marks[data[marks - 1] - ord("a") < 26]
+    starts = bounds - bounds[0]
+    buffers = (starts + cuts.searchsorted(starts)).astype(np.int32), np.insert(data, cuts, ord(" "))
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
+
+
 def text_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], TextEncoder]:
     """A function for tasks that gives the encoder for a tokenizer's JSON file, which only the caller has to reach."""
     return per_worker(spark, TextEncoder, read_tokenizer(tokenizer))

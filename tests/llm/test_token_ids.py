@@ -15,8 +15,8 @@ def encoder_and_library(request):
     return TextEncoder(definition), Tokenizer.from_buffer(definition)
 
 
-@settings(database=None, deadline=None, max_examples=200)
-@given(strategies.lists(strategies.text() | strategies.text("aA's.1 \n\x0b\x1c\x00\u0301Σ"), min_size=1))
+@settings(database=None, deadline=None, max_examples=500)
+@given(strategies.lists(strategies.text() | strategies.text("aAJ's.,1 \n\x0b\x1c\x00\u0301\u030cΣ"), min_size=1))
 @example([text or "" for text in ODD_TEXTS])
 def test_any_text_gets_the_librarys_ids(encoder_and_library, texts):
     encoder, library = encoder_and_library
