@@ -13,6 +13,6 @@ def with_starts(parts: DataFrame, number: str, size: str) -> DataFrame:
     """
     blocks = parts.withColumn("_block", F.expr(f"{number} DIV {PARTS_PER_BLOCK}"))
     totals = blocks.groupBy("_block").agg(F.sum(size).alias("_total"))
-    before = totals.select("_block", (F.sum("_total").over(Window.orderBy("_block")) - F.col("_total")).alias("_before"))
+    before = totals.selectExpr("_block", "sum(_total) OVER (ORDER BY _block) - _total AS _before")
     within = F.sum(size).over(Window.partitionBy("_block").orderBy(number)) - F.col(size)
     return blocks.join(before, "_block").withColumn("start", F.col("_before") + within).drop("_block", "_before")

@@ -19,6 +19,7 @@ from lodework.functions.sizes import measure
 from lodework.llm.columns import text_or_empty
 from lodework.llm.token_ids import ID_TYPE, EncodedTexts, text_encoder
 from lodework.llm.workers import python_values
+from lodework.workspace import deal_evenly
 
 POOL_TEXT_BYTES = 8 << 20
 
@@ -59,8 +60,9 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _pack_pool(key[0].as_py(), pieces, capacity, pad_id)
 
-    pool = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(pools))
-    return texts.mapInArrow(cut, _PIECES).withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _SEQUENCES)
+    pool = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(pools)).cast("int")
+    pieces = texts.mapInArrow(cut, _PIECES).withColumn("pool", pool)
+    return deal_evenly(pieces, "pool", pools).groupBy("pool").applyInArrow(pack, _SEQUENCES)
 
 
 def fill_windows(sizes: Sequence[int], capacity: int) -> list[Window]:

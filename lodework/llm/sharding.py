@@ -17,6 +17,7 @@ from lodework.functions.literals import quoted
 from lodework.functions.sizes import measure
 from lodework.llm.offsets import with_starts
 from lodework.operators.sampling import draw
+from lodework.workspace import deal_evenly
 
 
 def write_shuffled_shards(
@@ -33,8 +34,8 @@ def write_shuffled_shards(
     """
     records = records.drop("shard", "slot")
     rows, size = measure(records)
-    row_draw = draw(key, seed, "scatter")
-    bucket = F.pmod(row_draw, F.lit(max(shards, math.ceil(size / bucket_bytes)))).alias("bucket")
+    buckets = max(shards, math.ceil(size / bucket_bytes))
+    bucket = F.pmod(draw(key, seed, "scatter"), F.lit(buckets)).cast("int").alias("bucket")
     starts = with_starts(records.groupBy(bucket).count(), "bucket", "count")
 
     hashable = (quoted(name) for name, kind in records.dtypes if "map<" not in kind)
@@ -48,8 +49,8 @@ def write_shuffled_shards(
         shard, slot = _cut_evenly(start["start"][0].as_py() + np.arange(len(order)), rows, shards)
         return pa.table({"record": rows_of_bucket["record"].take(order), "shard": shard, "slot": slot})
 
-    shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(shuffle, placed)
-    result = shuffled.select("record.*", "slot", "shard")
+    contents, their_starts = (deal_evenly(side, "bucket", buckets).groupBy("bucket") for side in (scattered, starts))
+    result = contents.cogroup(their_starts).applyInArrow(shuffle, placed).select("record.*", "slot", "shard")
     result.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return records.sparkSession.read.schema(result.schema).parquet(path)
 
