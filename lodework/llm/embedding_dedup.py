@@ -21,24 +21,28 @@ from pyspark.sql import functions as F
 
 from lodework.llm.components import Forest, connected_components, smallest_in_component
 from lodework.llm.multi_index import Bearings, Codebooks, fit_codebooks
-from lodework.operators.batches import reduce_partitions, slices, to_matrix
-from lodework.operators.lookups import lookup, salted_join
+from lodework.operators.batches import from_binary, reduce_partitions, slices, to_binary, to_matrix
+from lodework.operators.lookups import salted_join
 from lodework.operators.sampling import draw
+from lodework.operators.tiles import cut_into_tiles
 from lodework.sources.readers import from_rows
-from lodework.workspace import checkpoint, stage
+from lodework.workspace import stage
 
 logger = logging.getLogger(__name__)
 
-CELL_VECTORS = 256
-# A crowded cell is cut into tiles of about this many residents by this many visitors.
-TILE_VECTORS = 1024
+# Comparing a vector with a thousand others costs about as much as sending it to one more cell.
+CELL_VECTORS = 1024
+MIN_CODEWORDS = 4
+# A crowded cell is cut into tiles of about this many visitors by at most as many residents.
+TILE_VECTORS = 4096
 PANEL_VECTORS = 1024
 SAMPLE_PER_CODEWORD = 128
 MAX_SAMPLE_BYTES = 64 << 20
 
-_ROWS_PER_PRODUCT = 512
+_ROWS_PER_PRODUCT = 256
 # The reaches that are told apart. No cell's excess over that of a unit vector's own cell is beyond the last.
 _REACHES = np.linspace(0, 6, 3073)
+_PLACED = "first_id bigint, copies bigint, vector binary, home bigint, cells array<bigint>"
 _PARTNERS = "first_id bigint, partners bigint, root bigint"
 
 
@@ -66,45 +70,47 @@ def group_similar_vectors(
         vec_id IS NOT NULL AND exists(embedding, number -> number != 0)
         AND forall(embedding, number -> abs(number) < double('inf'))
     """)
-    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.when(usable, F.col("embedding")).alias("embedding"))
-    valid = rows.where("embedding IS NOT NULL")
-    distinct = stage(valid.groupBy("embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, min_cosine)
+    # Two hashes make 128 bits, which tell vectors apart as surely as their numbers do and are far cheaper to move.
+    digest = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.size("embedding"), "embedding").alias("b"))
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), F.when(usable, digest).alias("digest"), "embedding")
+    members = stage(rows.drop("embedding"))
+    merged = rows.where(usable).groupBy("embedding").agg(F.expr("min(vec_id) first_id"), F.expr("count(*) copies"))
+    distinct = stage(merged.withColumns({"digest": digest, "width": F.size("embedding")}))
 
     found, tally = [from_rows(embeddings.sparkSession, [], _PARTNERS)], np.zeros(2)
-    for width, size in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect():
-        vectors = distinct.where(F.size("embedding") == width)
+    for width, size in distinct.groupBy("width").count().where("count > 1").collect():
+        vectors = distinct.where(F.col("width") == width).drop("digest", "width")
         codebooks, reach, panel_links = _fit_index(vectors, size, width, min_cosine, target_recall, seed)
-        found.append(_tiles(_place(vectors, codebooks, reach)).groupBy("cell", "tile").applyInArrow(verify, _PARTNERS))
+        found.append(_search(vectors, codebooks, reach, min_cosine))
         tally += panel_links
-    partners = stage(reduce(DataFrame.union, found))
+    figures = _links_and_components(distinct, stage(reduce(DataFrame.union, found)))
+
+    alone = members.where("digest IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    groups = alone.unionByName(salted_join(members.dropna(), figures, "digest").drop("digest"))
+    recall = float(tally[0] / tally[1]) if tally[1] else None
+    return NearDuplicates(groups.withColumn("kept", F.expr("vec_id <=> component_id")), recall)
+
 
+def _links_and_components(distinct: DataFrame, partners: DataFrame) -> DataFrame:
+    """The ``n_links`` and ``component_id`` of the rows with each ``digest``."""
     roots = connected_components(partners.select("first_id", "root").toDF("a", "b"))
     components = smallest_in_component(roots, "node").selectExpr("node AS first_id", "component_id")
     linked = partners.groupBy("first_id").agg(F.sum("partners").alias("partners")).join(components, "first_id", "left")
-    figures = distinct.join(linked.hint("merge"), "first_id", "left").selectExpr(
-        "embedding",
-        "copies - 1 + coalesce(partners, 0) AS n_links",
-        "coalesce(component_id, first_id) AS component_id",
+    return distinct.join(linked.hint("merge"), "first_id", "left").selectExpr(
+        "digest", "copies - 1 + coalesce(partners, 0) AS n_links", "coalesce(component_id, first_id) AS component_id"
     )
-    alone = rows.where("embedding IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    groups = alone.unionByName(salted_join(valid, figures, "embedding").drop("embedding"))
-    recall = float(tally[0] / tally[1]) if tally[1] else None
-    return NearDuplicates(groups.withColumn("kept", F.expr("vec_id <=> component_id")), recall)
 
 
 def _fit_index(
     vectors: DataFrame, size: int, width: int, min_cosine: float, target_recall: float, seed: int
 ) -> tuple[Codebooks, float, tuple[int, int]]:
     """The codebooks, the reach, and how many of the panel's true links lie within it and in all."""
-    codewords = math.ceil(math.sqrt(size / CELL_VECTORS))
+    codewords = max(MIN_CODEWORDS, math.ceil(math.sqrt(size / CELL_VECTORS)))
     wanted = max(2, min(max(PANEL_VECTORS, codewords * SAMPLE_PER_CODEWORD), MAX_SAMPLE_BYTES // (8 * width)))
     # Thinning first keeps every task from sending a full sample of its own.
     thinned = vectors.where(F.pmod(draw("first_id", seed, "thinning"), F.lit(size)) < 2 * wanted + 32)
     sample = thinned.orderBy(draw("first_id", seed, "order")).limit(wanted).toArrow()
-    units = _units(sample["embedding"])
+    units = _units(to_matrix(sample["embedding"]))
     codebooks = fit_codebooks(units, codewords)
 
     simulated = _turned(units, min_cosine, np.random.default_rng(seed))
@@ -129,13 +135,14 @@ def _turned(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.nd
 
 def _panel_links(vectors: DataFrame, panel: pa.Table, codebooks: Codebooks, min_cosine: float) -> np.ndarray:
     """Compare the panel with all vectors, and count its true links by the reach that they need."""
-    shared = vectors.sparkSession.sparkContext.broadcast((panel["first_id"].to_numpy(), _units(panel["embedding"])))
+    ids_and_units = panel["first_id"].to_numpy(), _units(to_matrix(panel["embedding"]))
+    shared = vectors.sparkSession.sparkContext.broadcast(ids_and_units)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         panel_ids, panel_units = shared.value
         panel_bearings = codebooks.locate(panel_units)
         for rows in slices(batches, _ROWS_PER_PRODUCT):
-            units = _units(rows["embedding"])
+            units = _units(to_matrix(rows["embedding"]))
             links = (panel_units @ units.T >= min_cosine) & (panel_ids[:, None] != rows["first_id"].to_numpy())
             yield _count_by_reach(panel_bearings, codebooks.locate(units), *np.nonzero(links))
 
@@ -149,58 +156,47 @@ def _count_by_reach(a: Bearings, b: Bearings, a_rows: np.ndarray, b_rows: np.nda
     return np.bincount(_REACHES.searchsorted(needed), minlength=len(_REACHES))
 
 
-def _place(vectors: DataFrame, codebooks: Codebooks, reach: float) -> DataFrame:
-    """The vectors with their ``home`` and the ``cells`` within reach that they visit, their home among them."""
+def _search(vectors: DataFrame, codebooks: Codebooks, reach: float, min_cosine: float) -> DataFrame:
+    """Send each vector to its ``home`` and to the later cells within reach, and verify the pairs that meet there."""
+    number_type = np.float32 if dict(vectors.dtypes)["embedding"] == "array<float>" else np.float64
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _ROWS_PER_PRODUCT):
-            bearings = codebooks.locate(_units(batch["embedding"]))
+            matrix = to_matrix(batch["embedding"], number_type)
+            bearings = codebooks.locate(_units(matrix))
             rows, cells = map(np.concatenate, zip(*bearings.traverse(reach)))
             onward = cells >= bearings.homes[rows]
             offsets = np.cumsum([0, *np.bincount(rows[onward], minlength=len(batch))], dtype=np.int32)
             visits = pa.ListArray.from_arrays(offsets, cells[onward][rows[onward].argsort(kind="stable")])
-            yield batch.append_column("home", pa.array(bearings.homes)).append_column("cells", visits)
-
-    return stage(vectors.mapInArrow(locate, f"{vectors.schema.toDDL()}, home bigint, cells array<bigint>"))
+            places = {"vector": to_binary(matrix), "home": bearings.homes, "cells": visits}
+            yield pa.record_batch({"first_id": batch["first_id"], "copies": batch["copies"]} | places)
 
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile, _units(from_binary(tile["vector"], number_type)), min_cosine)
 
-def _tiles(placed: DataFrame) -> DataFrame:
-    """Lay each ``cell`` out as a grid: a visitor joins every ``tile`` of one row, a ``resident`` those of a column."""
-    visitors = placed.selectExpr("*", "explode(cells) AS cell", "false AS resident")
-    members = visitors.union(placed.selectExpr("*", "home", "true")).drop("cells")
-    grids = members.groupBy("cell").agg(
-        F.expr(f"ceil(count_if(NOT resident) / {TILE_VECTORS}) AS height"),
-        F.expr(f"greatest(ceil(count_if(resident) / {TILE_VECTORS}), 1) AS breadth"),
-    )
-    crowded = checkpoint(grids.where("height > 1 OR breadth > 1"))
-    tile = "if(resident, along * breadth + pmod(lot, breadth), pmod(lot, height) * breadth + along)"
-    return (
-        lookup(members, crowded, "cell", "left")
-        .fillna(1, ["height", "breadth"])
-        .selectExpr("*", "explode(sequence(0, if(resident, height, breadth) - 1)) AS along")
-        .withColumn("lot", F.xxhash64("first_id"))
-        .selectExpr("cell", f"{tile} AS tile", "resident", "home", "first_id", "copies", "embedding")
-    )
+    placed = stage(vectors.mapInArrow(locate, _PLACED))
+    visits = placed.withColumn("cell", F.explode("cells")).withColumn("filed", F.expr("cell = home")).drop("cells")
+    return cut_into_tiles(visits, "first_id", TILE_VECTORS).groupBy("cell", "tile").applyInArrow(verify, _PARTNERS)
 
 
-def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
+def _verify(tile: pa.Table, units: np.ndarray, min_cosine: float) -> pa.Table:
     """For each vector with links in a tile: how many rows its ``partners`` stand for, and a ``root`` among them."""
-    ids, homes, copies, resident = (tile[name].to_numpy() for name in ("first_id", "home", "copies", "resident"))
-    units, residents, visitors = _units(tile["embedding"]), np.flatnonzero(resident), np.flatnonzero(~resident)
-    rows, columns = np.nonzero(units[visitors] @ units[residents].T >= min_cosine)
-    a, b = visitors[rows], residents[columns]
-    # Residents of one cell visit each other, and themselves.
-    once = (homes[a] != homes[b]) | (ids[a] < ids[b])
-    a, b = a[once], b[once]
-
-    partners = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
-    forest = Forest(len(ids))
-    forest.unite(a, b)
+    ids, homes, copies = (tile[name].to_numpy() for name in ("first_id", "home", "copies"))
+    seekers, filed = np.flatnonzero(tile["seeker"]), np.flatnonzero(tile["filed"])
+    partners, forest, filed_units = np.zeros(len(ids), np.int64), Forest(len(ids)), units[filed].T
+    for some in np.split(seekers, range(_ROWS_PER_PRODUCT, len(seekers), _ROWS_PER_PRODUCT)):
+        rows, columns = np.nonzero(units[some] @ filed_units >= min_cosine)
+        a, b = some[rows], filed[columns]
+        # Vectors of one cell seek each other, and themselves.
+        once = (homes[a] != homes[b]) | (ids[a] < ids[b])
+        a, b = a[once], b[once]
+        np.add.at(partners, a, copies[b])
+        np.add.at(partners, b, copies[a])
+        forest.unite(a, b)
     return pa.table({"first_id": ids, "partners": partners, "root": ids[forest.all_roots()]}).filter(partners > 0)
 
 
-def _units(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _units(matrix: np.ndarray) -> np.ndarray:
     """Unit vectors in double precision. Scaling by a power of two first keeps squares from overflowing or vanishing."""
-    matrix = to_matrix(embeddings)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    matrix = np.ldexp(matrix.astype(np.float64), -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
