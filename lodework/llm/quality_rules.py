@@ -124,8 +124,6 @@ def _totals(prefix: str, condition: Column) -> list[Column]:
 
 
 def _measure(text: Column, insults: Sequence[str]) -> Column:
-    any_insult = "|".join(map(re.escape, insults)) or "(?!)"
-
     def count(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
@@ -140,7 +138,7 @@ def _measure(text: Column, insults: Sequence[str]) -> Column:
             "n_repeat_words": let(_phrases(words), _words_in_repeats),
             "n_letters": word_chars - count(r"[^\p{L}\p{M}\x20\x09-\x0D]"),
             "n_capitals": count(r"\p{Lu}"),
-            "n_insults": count(rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{any_insult})(?![\p{{L}}\p{{N}}])"),
+            "n_insults": _count_terms(text, insults),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in measured.items()))
 
@@ -149,7 +147,17 @@ def _measure(text: Column, insults: Sequence[str]) -> Column:
         parts = F.struct(lines.alias("lines"), F.length(F.concat_ws("", words)).alias("word_chars"))
         return let(parts, lambda part: figures(words, part.lines, part.word_chars))
 
-    return let(F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0), with_words)
+    return let(F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""), with_words)
+
+
+def _count_terms(text: Column, terms: Sequence[str]) -> Column:
+    """The terms that no letter touches, in any case. A look at its initial spares most words the list."""
+    if not terms:
+        return F.lit(0)
+    initials, whole = re.escape("".join(sorted({term[0] for term in terms}))), "|".join(map(re.escape, terms))
+    case = "i" if whole.isascii() else "iu"
+    pattern = rf"\P{{L}}(?{case}:(?=[{initials}])(?:{whole}))(?!\p{{L}})"
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(pattern))
 
 
 def _is_finished(line: Column) -> Column:
@@ -158,10 +166,11 @@ def _is_finished(line: Column) -> Column:
 
 def _phrases(words: Column) -> Column:
     """Every run of ``PHRASE_WORDS`` words."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0)))
-    return F.transform(
-        firsts, lambda first, place: F.concat_ws(" ", first, *(words[place + step] for step in range(1, PHRASE_WORDS)))
-    )
+
+    def phrase(first: Column, place: Column) -> Column:
+        return F.concat(first, *(part for step in range(1, PHRASE_WORDS) for part in (F.lit(" "), words[place + step])))
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - PHRASE_WORDS + 1, F.lit(0))), phrase)
 
 
 def _words_in_repeats(phrases: Column) -> Column:

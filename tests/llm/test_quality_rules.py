@@ -46,8 +46,8 @@ def test_each_rule_sets_its_own_bit(ledger):
 
 
 def test_the_terms_of_abuse_can_be_replaced(spark):
-    documents = documents_of(spark, ["Stupid b.h, B.H bah"])
-    assert [build_ledger(documents, terms).first().n_insults for terms in (["b.h"], [])] == [2, 0]
+    documents = documents_of(spark, ["Stupid b.h, B.H bah Ésel"])
+    assert [build_ledger(documents, terms).first().n_insults for terms in (["b.h"], ["ésel"], [])] == [2, 1, 0]
 
 
 def test_published_policies_keep_their_masks():
