@@ -15,14 +15,13 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lodework.functions.literals import nested_literal
 from lodework.llm.columns import let, text_or_empty
-from lodework.operators.batches import slices
+from lodework.llm.crowds import number_crowds
+from lodework.operators.batches import arrow_schema, slices
 
-# A conversation is formatted in parts that span this many turn numbers, so that no task holds all of a huge one.
+# A conversation is formatted in parts of this many turns, so that no task holds all of a huge one.
 PART_TURNS = 1024
 
 _ROWS_PER_BATCH = 256
@@ -110,7 +109,7 @@ CHAT_MARKUP = ChatTemplate(
 def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_MARKUP) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``segments`` of ``text`` and ``loss``.
 
-    A conversation gives one row, or one for each of its ``n_parts`` if its turn numbers reach ``PART_TURNS``; ``part``
+    A conversation gives one row, or one for each of its ``n_parts`` if it has more than ``PART_TURNS`` turns; ``part``
     counts them from 0. Every conversation is formatted. ``violation`` names its first turn that the machine refuses,
     as in 'user after user', or is null; ``complete`` tells whether it ends on a closing role.
 
@@ -118,13 +117,15 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHAT_MARKUP)
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
     ignored, and no rows give no rows.
     """
-    # As a struct, the key also matches where its fields are null.
-    key = F.struct("conv_id", F.expr(f"turn DIV {PART_TURNS} AS stretch")).alias("key")
-    keyed = turns.select(key, "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    turns = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
+    turns = turns.withColumn("turn", F.struct(F.isnull("turn").alias("unnumbered"), "turn"))
+    numbered = number_crowds(turns, "conv_id", ["turn", "role", "text"], PART_TURNS)
+    # As a struct, the key also matches where the conversation is null.
+    keyed = numbered.withColumn("key", F.struct("conv_id", F.expr(f"ordinal DIV {PART_TURNS} AS part")))
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     parts = keyed.groupBy("key").agg(F.flatten(F.transform(ordered, template.emit)).alias("segments"))
     judged = parts.join(_validate(keyed, template).hint("shuffle_hash"), "key")
-    return judged.select("key.conv_id", "part", "n_parts", "segments", "violation", "complete")
+    return judged.select("key.*", "n_parts", "segments", "violation", "complete")
 
 
 def formatted_text(segments: Column) -> Column:
@@ -137,7 +138,7 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = CHAT_MARK
     Per ``conv_id``: ``n_turns`` and ``turns_sha256`` over role, line feed, text and line feed of each turn parsed from
     the formatted text; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss; ``formatted_chars``.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
+    schema = arrow_schema(_AUDIT)
 
     def read_back(text: Column) -> Column:
         turns = F.transform(template.parse(text), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -177,13 +178,12 @@ def _validate(keyed: DataFrame, template: ChatTemplate) -> DataFrame:
         "key", roles[0].alias("first"), F.element_at(roles, -1).alias("last"), F.get(F.array_compact(steps), 0)
     ).toDF("key", "first", "last", "within")
 
-    in_order = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.stretch"))
+    in_order = Window.partitionBy("key.conv_id").orderBy("key.part")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     entered = summaries.withColumn("state", F.lag("last").over(in_order))
     own_violation = F.coalesce(refusal(F.col("state"), F.col("first")), "within")
     return entered.select(
         "key",
-        (F.row_number().over(in_order) - 1).alias("part"),
         F.count("*").over(whole).alias("n_parts"),
         F.first(own_violation, ignorenulls=True).over(whole).alias("violation"),
         F.last("last").over(whole).isin(*template.closing_roles).alias("complete"),

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from lodework.functions.sizes import measure
 from lodework.llm.columns import text_or_empty
+from lodework.llm.crowds import number_crowds
 from lodework.llm.token_ids import ID_TYPE, EncodedTexts, text_encoder
 from lodework.llm.workers import python_values
 from lodework.workspace import deal_evenly
 
 POOL_TEXT_BYTES = 8 << 20
 
-_PIECES = "doc_id bigint, start bigint, doc_tokens bigint, ids binary"
+_PIECES = "doc_id bigint, ordinal bigint, start bigint, doc_tokens bigint, ids binary"
 _SEQUENCES = """
     sequence_id bigint, n_tokens bigint, ids binary,
     pieces array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>
@@ -60,8 +61,8 @@ def pack_documents(
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _pack_pool(key[0].as_py(), pieces, capacity, pad_id)
 
-    pool = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start"), F.lit(pools)).cast("int")
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("pool", pool)
+    pool = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "ordinal", "start"), F.lit(pools)).cast("int")
+    pieces = number_crowds(texts, "doc_id", ["text"]).mapInArrow(cut, _PIECES).withColumn("pool", pool)
     return deal_evenly(pieces, "pool", pools).groupBy("pool").applyInArrow(pack, _SEQUENCES)
 
 
@@ -118,9 +119,8 @@ def _cut(encoded: EncodedTexts, capacity: int) -> pa.RecordBatch:
     starts = (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * capacity
     ends = np.cumsum(np.minimum(encoded.lengths[owners] - starts, capacity))
     ids = pa.array([piece.tobytes() for piece in np.split(encoded.ids, ends[:-1])], pa.binary())
-    return pa.record_batch(
-        {"doc_id": encoded.keys.take(owners), "start": starts, "doc_tokens": encoded.lengths[owners], "ids": ids}
-    )
+    keys = {name: encoded.rows[name].take(owners) for name in ("doc_id", "ordinal")}
+    return pa.record_batch(keys | {"start": starts, "doc_tokens": encoded.lengths[owners], "ids": ids})
 
 
 def _pack_pool(pool: int, pieces: pa.Table, capacity: int, pad_id: int) -> pa.Table:

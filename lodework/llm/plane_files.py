@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodework.llm.columns import text_or_empty
+from lodework.llm.crowds import number_crowds
 from lodework.llm.offsets import with_starts
 from lodework.llm.token_ids import ID_TYPE, EncodedTexts, text_encoder
 from lodework.llm.workers import stretches
@@ -93,7 +94,8 @@ def write_plane_files(
             yield pa.record_batch(entry)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    files = stage(texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, _FILES))
+    ranges = number_crowds(texts, "doc_id", ["text"]).repartitionByRange("doc_id", "ordinal")
+    files = stage(ranges.sortWithinPartitions("doc_id", "text").mapInArrow(write, _FILES))
     with_starts(files, "part", "n_ids").write.parquet(f"{folder}/{MANIFEST}")
     return _read_manifest(spark, folder)
 
@@ -172,7 +174,7 @@ def _write_file(location: str, texts: Iterable[EncodedTexts], layout: Layout) ->
         waiting = np.empty(0, ID_TYPE)
         for encoded in texts:
             # A slice would keep its whole batch of texts alive; this is a copy.
-            doc_ids.append(pa.concat_arrays([encoded.keys]))
+            doc_ids.append(pa.concat_arrays([encoded.rows["doc_id"]]))
             doc_lengths.append(encoded.lengths)
             waiting = np.concatenate([waiting, encoded.ids])
             full, waiting = np.split(waiting, [len(waiting) - len(waiting) % layout.chunk_ids])

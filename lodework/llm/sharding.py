@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from lodework.functions.literals import quoted
 from lodework.functions.sizes import measure
+from lodework.llm.crowds import number_crowds
 from lodework.llm.offsets import with_starts
 from lodework.operators.sampling import draw
-from lodework.workspace import deal_evenly
+from lodework.workspace import deal_evenly, stage
 
 
 def write_shuffled_shards(
@@ -26,20 +27,20 @@ def write_shuffled_shards(
     """Write the rows in random order as Parquet, in a folder per ``shard``, and return them as stored.
 
     Row counts of shards differ by one at most, and ``slot`` numbers a shard's rows from 0. The order follows from the
-    rows, the ``seed`` and ``bucket_bytes`` alone, so a task that runs again writes the same. ``path`` must be new.
+    rows and the arguments alone, so a task that runs again writes the same. ``path`` must be new.
 
-    The ``key`` only has to spread the rows, so equal texts or a large source do not crowd a bucket. Nulls and values
-    of any length are kept as they are. Rows with a null or repeated key each get their own slot, within one bucket.
+    Rows are scattered by their ``key``, so equal texts or a large source do not crowd a bucket; nor does a null or
+    repeated key, whose rows each get their own slot. Nulls and values of any length are kept as they are.
     Columns named ``shard`` or ``slot`` are replaced, and an empty table gives no shards.
     """
     records = records.drop("shard", "slot")
     rows, size = measure(records)
     buckets = max(shards, math.ceil(size / bucket_bytes))
-    bucket = F.pmod(draw(key, seed, "scatter"), F.lit(buckets)).cast("int").alias("bucket")
-    starts = with_starts(records.groupBy(bucket).count(), "bucket", "count")
-
-    hashable = (quoted(name) for name, kind in records.dtypes if "map<" not in kind)
-    scattered = records.select(bucket, F.xxhash64(*hashable).alias("content"), F.struct("*").alias("record"))
+    content = F.xxhash64(*(quoted(name) for name, kind in records.dtypes if "map<" not in kind))
+    drawn = records.select(draw(key, seed, "scatter"), content, F.struct("*")).toDF("draw", "content", "record")
+    bucket = F.pmod(F.xxhash64("draw", "ordinal"), F.lit(buckets)).cast("int").alias("bucket")
+    scattered = number_crowds(drawn, "draw", ["content"]).select(bucket, "content", "record")
+    starts = with_starts(stage(scattered.groupBy("bucket").count()), "bucket", "count")
     placed = StructType([scattered.schema["record"]]).add("shard", "integer").add("slot", "long")
 
     def shuffle(rows_of_bucket: pa.Table, start: pa.Table) -> pa.Table:

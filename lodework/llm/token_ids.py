@@ -24,9 +24,9 @@ _SEPARATOR = "\x00"
 
 
 class EncodedTexts(NamedTuple):
-    """Some documents' ``keys``, their ``lengths`` in ids, and all their ``ids`` in a row."""
+    """Some documents' other columns, their ``lengths`` in ids, and all their ``ids`` in a row."""
 
-    keys: pa.Array
+    rows: pa.RecordBatch
     lengths: np.ndarray
     ids: np.ndarray
 
@@ -47,14 +47,14 @@ class TextEncoder:
         self._by_word = whole == b"".join(words) and len(self._separator) == 1
 
     def encode(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[EncodedTexts]:
-        """Encode rows of ``doc_id`` and ``text``, a few megabytes at a time, and close each with ``end_id``."""
+        """Encode each row's ``text``, a few megabytes at a time, and close it with ``end_id``."""
         end = np.array(end_id, ID_TYPE).tobytes()
         for batch in batches:
             for rows in text_slices(batch["text"]):
                 codes = pc.binary_join_element_wise(self._codes(batch["text"][rows]), end, b"")
                 lengths = pc.binary_length(codes).to_numpy().astype(np.int64) // ID_TYPE.itemsize
                 ids = np.frombuffer(codes.buffers()[2], ID_TYPE, lengths.sum())
-                yield EncodedTexts(batch["doc_id"][rows], lengths, ids)
+                yield EncodedTexts(batch[rows].drop_columns("text"), lengths, ids)
 
     def _codes(self, texts: pa.Array) -> pa.BinaryArray:
         if self._by_word:
