@@ -82,6 +82,8 @@ def drop_near_duplicates(
     It is the one with the smallest ``doc_id``, a null one last. Rows that share an id are told apart by their text.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
+    # Stored ids come back with nullable fields. Having that type from the start spares the rows a second shuffle.
+    identity = identity.cast(documents.select(identity).schema.toNullable()[0].dataType)
     rows = documents.select(identity.alias("doc_id"), "text", F.struct("*").alias("row"))
     firsts = group_near_duplicates(rows, shingle_words, max_distance).where("doc_id = component_id").select("doc_id")
     single = rows.drop("text").dropDuplicates(["doc_id"])
