@@ -1,5 +1,6 @@
 """What Python workers need to get through many texts in bounded memory."""
 
+import gc
 import os
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -15,7 +16,7 @@ Tool = TypeVar("Tool")
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 SLICE_BYTES = 2 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED_WORD = 40
 
 
@@ -30,6 +31,8 @@ def per_worker(spark: SparkSession, build: Callable[[bytes], Tool], source: byte
 
     def tool() -> Tool:
         if "tool" not in shared.value:
+            # An earlier job's tool may linger with all its caches, as Python collects cycles of old objects rarely.
+            gc.collect()
             shared.value["tool"] = build(shared.value["source"])
         return shared.value["tool"]
 
@@ -43,8 +46,9 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Stretches of whole texts of about ``SLICE_BYTES``."""
-    return stretches(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    """Stretches of whole texts of about ``SLICE_BYTES``. Afterwards, Arrow hands back the memory that they took."""
+    yield from stretches(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+    pa.default_memory_pool().release_unused()
 
 
 def python_values(values: pa.Array) -> list:
