@@ -10,19 +10,21 @@ from lodework.workspace import checkpoint
 def cut_into_tiles(visits: DataFrame, key: str, size: int) -> DataFrame:
     """Cut every crowded ``cell`` into a grid of tiles of about ``size`` seekers by ``size`` filed rows.
 
-    Each row of ``visits`` seeks in its cell, and may be ``filed`` there too. It is a ``seeker`` in each ``tile`` of one
-    row of the grid and filed in those of one column, so a seeker meets each filed row of its cell exactly once.
+    A row of ``visits`` is a ``seeker`` in its cell, or ``filed`` there, or both. It seeks in each ``tile`` of one row
+    of the grid and is filed in those of one column, so a seeker meets each filed row of its cell exactly once.
     """
     grids = visits.groupBy("cell").agg(
-        F.expr(f"ceil(count(*) / {size}) AS height"), F.expr(f"greatest(ceil(count_if(filed) / {size}), 1) AS breadth")
+        F.expr(f"greatest(ceil(count_if(seeker) / {size}), 1) AS height"),
+        F.expr(f"greatest(ceil(count_if(filed) / {size}), 1) AS breadth"),
     )
-    own_row = "sequence(grid_row * breadth, (grid_row + 1) * breadth - 1)"
+    own_row = "if(seeker, sequence(grid_row * breadth, (grid_row + 1) * breadth - 1), array())"
     own_column = "if(filed, sequence(grid_column, height * breadth - 1, breadth), array())"
     return (
-        lookup(visits, checkpoint(grids.where("height > 1")), "cell", "left")
+        lookup(visits, checkpoint(grids.where("height > 1 OR breadth > 1")), "cell", "left")
         .fillna(1, ["height", "breadth"])
         .withColumns({"grid_row": F.pmod(F.xxhash64(key), "height"), "grid_column": F.pmod(F.xxhash64(key), "breadth")})
         .withColumn("tile", F.expr(f"explode(array_union({own_row}, {own_column}))"))
         .withColumn("filed", F.expr("filed AND tile % breadth = grid_column"))
-        .select(*visits.columns, "tile", F.expr("tile DIV breadth = grid_row AS seeker"))
+        .withColumn("seeker", F.expr("seeker AND tile DIV breadth = grid_row"))
+        .select(*visits.columns, "tile")
     )

@@ -1,5 +1,7 @@
 """Files and their lines, on whichever file system a path names."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [name for name in names if not name.startswith(("_", "."))]
 
 
+def file_bytes(spark: SparkSession, uri: str) -> int:
+    """The size of one of a DataFrame's ``inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each ``line`` of text files, with a ``place`` that sorts the lines by file and then as they stand in it."""
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
