@@ -18,12 +18,12 @@ from lodework.operators.corpus import (
 )
 from lodework.operators.sketches import heavy_hitters
 from lodework.operators.word2vec import Model, Training, shard_corpus, train_vectors
-from lodework.plans.abstracts.choice import compare_models
+from lodework.plans.abstracts.choice import compare_models, judge_analogies
 from lodework.plans.abstracts.study import ANALOGIES, FREQUENT_SHARE, MODELS, WINDOWS, run_embedding_study
 from lodework.plans.baskets import run_basket_mining
 from lodework.sources.documents import as_documents
 from lodework.sources.readers import load, table_path
-from lodework.sources.schemas import ABSTRACTS, NOUN_LEMMAS, STOP_WORDS
+from lodework.sources.schemas import ABSTRACT_ANALOGIES, ABSTRACTS, NOUN_LEMMAS, STOP_WORDS
 from lodework.workspace import checkpoint, new_folder
 
 
@@ -118,6 +118,13 @@ def embedding_model_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(corpus, MODELS, partial(train_vectors, shard_corpus(corpus)), list(ANALOGIES.values()))
 
 
+def abstract_analogy_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A skip-gram model's answer to each question of ``abstract_analogies``, and how far the abstracts bear it out."""
+    corpus = checkpoint(_corpus(spark, data_dir))
+    vectors = train_vectors(shard_corpus(corpus), Model("skipgram", 5))
+    return judge_analogies(vectors, load(spark, data_dir, ABSTRACT_ANALOGIES), corpus)
+
+
 def item_list_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of words that at least 5% of the abstracts share, and the rules among them."""
     return run_basket_mining(spark, _corpus(spark, data_dir), "tokens", new_folder(spark, "basket-mining"))

@@ -117,3 +117,7 @@ ANALOGY_QUESTIONS = Table(
     "analogy_questions",
     {"question_id": "bigint", "positive_words": "array<string>", "negative_words": "array<string>"},
 )
+
+ABSTRACT_ANALOGIES = Table(
+    "abstract_analogies", {"question_id": "bigint", "word_a": "string", "word_b": "string", "word_c": "string"}
+)

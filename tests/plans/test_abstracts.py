@@ -9,9 +9,10 @@ import pytest
 from lodework.operators.similarity import Question
 from lodework.operators.sketches import heavy_hitters
 from lodework.plans.abstracts import queries, sql
-from lodework.plans.abstracts.choice import coherence, compare_models, run_model_choice
+from lodework.plans.abstracts.choice import coherence, compare_models, judge_analogies, run_model_choice
 from lodework.plans.abstracts.study import ANALOGIES, MODELS, export_name, run_embedding_study
 from lodework.sources.readers import from_rows
+from lodework.sources.schemas import ABSTRACT_ANALOGIES
 from tests.support import rows_of, run_sql
 
 
@@ -122,6 +123,15 @@ def test_a_planted_better_model_is_chosen_and_its_equal_is_shown_as_tied(spark):
     assert [(noise[row[:2]], row.tied_with_best) for row in ranking] == [(0.05, True)] * 2 + [(0.6, False), (5, False)]
 
 
+def test_analogy_answers_are_judged_by_the_corpus(spark):
+    corpus = from_rows(spark, enumerate([["a", "b"], ["c", "d"], ["e"]]), "doc_id bigint, tokens array<string>")
+    rows = {"a": [1.0, 0, 0], "b": [1.0, 0, 1.0], "c": [0, 1.0, 0], "d": [0, 1.0, 1.0], "e": [1.0, 0, -1.0]}
+    vectors = from_rows(spark, rows.items(), "word string, embedding array<float>")
+    questions = from_rows(spark, [(1, "a", "b", "c"), (2, "a", "b", "C")], ABSTRACT_ANALOGIES.ddl)
+    judged = judge_analogies(vectors, questions, corpus).select("status", "word", "coherence", "pair_coherence")
+    assert rows_of(judged) == [("ok", "d", pytest.approx(1), 0), ("unknown_word", "C", None, None)]
+
+
 def test_frequent_words_lose_weight_and_their_vectors_change(spark, data):
     weighted = queries.downweighted_word_vectors(spark, data).toArrow().sort_by("word").to_pandas()
     plain = queries.skipgram_vectors(spark, data).toArrow().sort_by("word").to_pandas()
