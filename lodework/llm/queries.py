@@ -13,7 +13,7 @@ from lodework.llm.embedding_dedup import group_similar_vectors
 from lodework.llm.language_id import identify_languages, learn_dictionaries
 from lodework.llm.packing import pack_documents
 from lodework.llm.plane_files import read_plane_files, write_plane_files
-from lodework.llm.sentence_pieces import decode_pieces, encode_pieces
+from lodework.llm.sentence_pieces import round_trip_pieces
 from lodework.llm.sharding import write_shuffled_shards
 from lodework.llm.simhash import group_near_duplicates
 from lodework.llm.token_ids import ID_TYPE
@@ -62,8 +62,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
-    encoded = encode_pieces(_texts(spark, data_dir), PIECE_MODEL).drop("text")
-    return decode_pieces(encoded, PIECE_MODEL).selectExpr(
+    return round_trip_pieces(_texts(spark, data_dir), PIECE_MODEL).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",

@@ -74,6 +74,21 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     return with_fields(encoded, F.struct(decode(ids).alias("decoded")))
 
 
+def round_trip_pieces(documents: DataFrame, model: str) -> DataFrame:
+    """``encode_pieces`` and then ``decode_pieces``, in one Python worker per task rather than two."""
+    tools = per_worker(documents.sparkSession, lambda data: (PrefixTable(data), Speller(data)), read_tokenizer(model))
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, speller = tools()
+        for texts in batches:
+            for rows in text_slices(texts):
+                ids = table.encode(texts[rows])
+                yield pa.StructArray.from_arrays([ids, speller.decode(ids)], ["ids", "decoded"])
+
+    return with_fields(documents, there_and_back(text_or_empty()))
+
+
 class PrefixTable:
     """Encodes texts with a model's pieces. The library only reads the model file and normalises the texts."""
 

@@ -8,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from lodework.llm import queries
 from lodework.llm.queries import PIECE_MODEL
-from lodework.llm.sentence_pieces import PrefixTable, decode_pieces, encode_pieces
+from lodework.llm.sentence_pieces import PrefixTable, decode_pieces, encode_pieces, round_trip_pieces
 from lodework.llm.workers import read_tokenizer
 from lodework.sources.readers import from_rows
 from tests.llm.corpus import ODD_TEXTS, documents_of, physical_plan, prose, with_clashing_columns
@@ -48,6 +48,7 @@ def test_odd_rows_go_there_and_back(spark, library, monkeypatch):
     rows = decode_pieces(encode_pieces(documents, PIECE_MODEL), PIECE_MODEL).orderBy("doc_id").collect()
     assert [row.ids for row in rows] == library.encode([text or "" for text in texts])
     assert [row.decoded for row in rows] == [library.decode(row.ids) if row.ids else "" for row in rows]
+    assert round_trip_pieces(documents, PIECE_MODEL).orderBy("doc_id").collect() == rows
 
 
 def test_ids_that_no_text_encodes_to(spark, library):
@@ -69,5 +70,5 @@ def test_the_query_matches_the_library(spark, data, library):
         return len(ids), *(hashlib.sha256(value.encode()).hexdigest() for value in spelled)
 
     documents, result = read_pandas(data, "documents"), queries.piece_round_trips(spark, data)
-    assert physical_plan(result).count("ArrowEvalPython") == 2
+    assert physical_plan(result).count("ArrowEvalPython") == 1
     assert {row[0]: row[1:] for row in result.collect()} == dict(zip(documents.doc_id, map(digests, documents.text)))
