@@ -3,6 +3,7 @@
 Equal vectors are merged first. Every distinct vector then resides in its own cell of the grid and visits the nearest
 others. Of two vectors in different cells, only the one with the lower cell number travels, so a pair meets once at
 most and links can be counted without being listed. Each pair that meets is verified by its exact cosine.
+A crowd of near copies would make its cell's work quadratic, so it gets a cell of its own that only outsiders search.
 
 How far the traversal reaches is measured: a panel of vectors is compared with all others, and the reach is the least
 that finds the wanted share both of the panel's true links and of simulated links right at the threshold.
@@ -19,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lodework.llm.cliques import Cliques, find_cliques
 from lodework.llm.components import Forest, connected_components, smallest_in_component
 from lodework.llm.multi_index import Bearings, Codebooks, fit_codebooks
 from lodework.operators.batches import from_binary, reduce_partitions, slices, to_binary, to_matrix
-from lodework.operators.lookups import salted_join
+from lodework.operators.lookups import lookup, salted_join
 from lodework.operators.sampling import draw
 from lodework.operators.tiles import cut_into_tiles
 from lodework.sources.readers import from_rows
@@ -36,6 +38,8 @@ MIN_CODEWORDS = 4
 # A crowded cell is cut into tiles of about this many visitors by at most as many residents.
 TILE_VECTORS = 4096
 PANEL_VECTORS = 1024
+# A crowd is set apart if it would fill a cell, and at least this many of its members are on the panel.
+MIN_PANEL_MEMBERS = 3
 SAMPLE_PER_CODEWORD = 128
 MAX_SAMPLE_BYTES = 64 << 20
 
@@ -53,6 +57,29 @@ class NearDuplicates(NamedTuple):
     recall: float | None
 
 
+class _Index(NamedTuple):
+    """The grid, how far its traversal reaches, and the cliques, whose cells are numbered after those of the grid."""
+
+    codebooks: Codebooks
+    reach: float
+    cliques: Cliques
+
+    @property
+    def grid_cells(self) -> int:
+        return len(self.codebooks.first) * len(self.codebooks.second)
+
+    def place(self, units: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """Each vector's home, and the cells that it goes to: that one and the later ones within reach."""
+        bearings, (members, near) = self.codebooks.locate(units), self.cliques.locate(units)
+        homes = np.where(members < 0, bearings.homes, self.grid_cells + members)
+        near_rows, near_cliques = np.nonzero(near)
+        steps = *bearings.traverse(self.reach), (near_rows, self.grid_cells + near_cliques)
+        rows, cells = map(np.concatenate, zip(*steps))
+        onward = cells >= homes[rows]
+        offsets = np.cumsum([0, *np.bincount(rows[onward], minlength=len(units))], dtype=np.int32)
+        return homes, pa.ListArray.from_arrays(offsets, cells[onward][rows[onward].argsort(kind="stable")])
+
+
 def group_similar_vectors(
     embeddings: DataFrame, min_cosine: float = 0.95, target_recall: float = 0.999, seed: int = 0
 ) -> NearDuplicates:
@@ -80,8 +107,8 @@ def group_similar_vectors(
     found, tally = [from_rows(embeddings.sparkSession, [], _PARTNERS)], np.zeros(2)
     for width, size in distinct.groupBy("width").count().where("count > 1").collect():
         vectors = distinct.where(F.col("width") == width).drop("digest", "width")
-        codebooks, reach, panel_links = _fit_index(vectors, size, width, min_cosine, target_recall, seed)
-        found.append(_search(vectors, codebooks, reach, min_cosine))
+        index, panel_links = _fit_index(vectors, size, width, min_cosine, target_recall, seed)
+        found.append(_search(vectors, index, min_cosine))
         tally += panel_links
     figures = _links_and_components(distinct, stage(reduce(DataFrame.union, found)))
 
@@ -103,26 +130,27 @@ def _links_and_components(distinct: DataFrame, partners: DataFrame) -> DataFrame
 
 def _fit_index(
     vectors: DataFrame, size: int, width: int, min_cosine: float, target_recall: float, seed: int
-) -> tuple[Codebooks, float, tuple[int, int]]:
-    """The codebooks, the reach, and how many of the panel's true links lie within it and in all."""
+) -> tuple[_Index, tuple[int, int]]:
+    """The index, and how many true links of the panel it finds and there are."""
     codewords = max(MIN_CODEWORDS, math.ceil(math.sqrt(size / CELL_VECTORS)))
     wanted = max(2, min(max(PANEL_VECTORS, codewords * SAMPLE_PER_CODEWORD), MAX_SAMPLE_BYTES // (8 * width)))
     # Thinning first keeps every task from sending a full sample of its own.
     thinned = vectors.where(F.pmod(draw("first_id", seed, "thinning"), F.lit(size)) < 2 * wanted + 32)
     sample = thinned.orderBy(draw("first_id", seed, "order")).limit(wanted).toArrow()
     units = _units(to_matrix(sample["embedding"]))
-    codebooks = fit_codebooks(units, codewords)
+    codebooks, panel = fit_codebooks(units, codewords), units[:PANEL_VECTORS]
+    cliques = find_cliques(panel, min_cosine, max(MIN_PANEL_MEMBERS, CELL_VECTORS * len(panel) / size))
 
     simulated = _turned(units, min_cosine, np.random.default_rng(seed))
     at_threshold = sum(
         _count_by_reach(codebooks.locate(a), codebooks.locate(b), np.arange(len(a)), np.arange(len(a)))
         for a, b in zip(*(np.array_split(side, len(units) // _ROWS_PER_PRODUCT + 1) for side in (units, simulated)))
     )
-    true_links = _panel_links(vectors, sample[:PANEL_VECTORS], codebooks, min_cosine)
+    true_links = _panel_links(vectors, sample[:PANEL_VECTORS], codebooks, cliques, min_cosine)
     step = max(links.cumsum().searchsorted(target_recall * links.sum()) for links in (at_threshold, true_links))
     within, total = true_links[: step + 1].sum(), true_links.sum()
     logger.info("a reach of %.3f finds %d of the panel's %d true links", _REACHES[step], within, total)
-    return codebooks, float(_REACHES[step]), (within, total)
+    return _Index(codebooks, float(_REACHES[step]), cliques), (within, total)
 
 
 def _turned(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
@@ -133,17 +161,23 @@ def _turned(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.nd
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
-def _panel_links(vectors: DataFrame, panel: pa.Table, codebooks: Codebooks, min_cosine: float) -> np.ndarray:
-    """Compare the panel with all vectors, and count its true links by the reach that they need."""
+def _panel_links(
+    vectors: DataFrame, panel: pa.Table, codebooks: Codebooks, cliques: Cliques, min_cosine: float
+) -> np.ndarray:
+    """Compare the panel with all vectors, and count its true links by the reach that they need.
+
+    Links of a clique's members are never missed. They are left out, or their number would hide all other misses.
+    """
     ids_and_units = panel["first_id"].to_numpy(), _units(to_matrix(panel["embedding"]))
     shared = vectors.sparkSession.sparkContext.broadcast(ids_and_units)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         panel_ids, panel_units = shared.value
-        panel_bearings = codebooks.locate(panel_units)
+        panel_bearings, panel_outside = codebooks.locate(panel_units), cliques.locate(panel_units)[0] < 0
         for rows in slices(batches, _ROWS_PER_PRODUCT):
             units = _units(to_matrix(rows["embedding"]))
             links = (panel_units @ units.T >= min_cosine) & (panel_ids[:, None] != rows["first_id"].to_numpy())
+            links &= np.outer(panel_outside, cliques.locate(units)[0] < 0)
             yield _count_by_reach(panel_bearings, codebooks.locate(units), *np.nonzero(links))
 
     return reduce_partitions(vectors, compare, np.add, _REACHES.nbytes)
@@ -156,27 +190,29 @@ def _count_by_reach(a: Bearings, b: Bearings, a_rows: np.ndarray, b_rows: np.nda
     return np.bincount(_REACHES.searchsorted(needed), minlength=len(_REACHES))
 
 
-def _search(vectors: DataFrame, codebooks: Codebooks, reach: float, min_cosine: float) -> DataFrame:
-    """Send each vector to its ``home`` and to the later cells within reach, and verify the pairs that meet there."""
+def _search(vectors: DataFrame, index: _Index, min_cosine: float) -> DataFrame:
+    """Rows of ``_PARTNERS``: from the pairs that meet in each cell, and from the membership of each clique."""
     number_type = np.float32 if dict(vectors.dtypes)["embedding"] == "array<float>" else np.float64
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _ROWS_PER_PRODUCT):
             matrix = to_matrix(batch["embedding"], number_type)
-            bearings = codebooks.locate(_units(matrix))
-            rows, cells = map(np.concatenate, zip(*bearings.traverse(reach)))
-            onward = cells >= bearings.homes[rows]
-            offsets = np.cumsum([0, *np.bincount(rows[onward], minlength=len(batch))], dtype=np.int32)
-            visits = pa.ListArray.from_arrays(offsets, cells[onward][rows[onward].argsort(kind="stable")])
-            places = {"vector": to_binary(matrix), "home": bearings.homes, "cells": visits}
+            homes, cells = index.place(_units(matrix))
+            places = {"vector": to_binary(matrix), "home": homes, "cells": cells}
             yield pa.record_batch({"first_id": batch["first_id"], "copies": batch["copies"]} | places)
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile, _units(from_binary(tile["vector"], number_type)), min_cosine)
 
-    placed = stage(vectors.mapInArrow(locate, _PLACED))
-    visits = placed.withColumn("cell", F.explode("cells")).withColumn("filed", F.expr("cell = home")).drop("cells")
-    return cut_into_tiles(visits, "first_id", TILE_VECTORS).groupBy("cell", "tile").applyInArrow(verify, _PARTNERS)
+    placed, in_clique = stage(vectors.mapInArrow(place, _PLACED)), F.col("home") >= index.grid_cells
+    at_home = F.col("cell") == F.col("home")
+    visits = placed.withColumn("cell", F.explode("cells")).drop("cells")
+    visits = visits.withColumns({"filed": at_home, "seeker": ~(at_home & in_clique)})
+    met = cut_into_tiles(visits, "first_id", TILE_VECTORS).groupBy("cell", "tile").applyInArrow(verify, _PARTNERS)
+
+    members = placed.where(in_clique)
+    totals = members.groupBy("home").agg(F.sum("copies").alias("rows"), F.min("first_id").alias("root"))
+    return met.union(lookup(members, totals, "home").selectExpr("first_id", "rows - copies", "root"))
 
 
 def _verify(tile: pa.Table, units: np.ndarray, min_cosine: float) -> pa.Table:

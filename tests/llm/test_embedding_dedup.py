@@ -1,8 +1,10 @@
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
+import pytest
 
-from lodework.llm import queries, sql
+from lodework.llm import embedding_dedup, queries, sql
 from lodework.llm.embedding_dedup import group_similar_vectors
 from lodework.llm.multi_index import fit_codebooks
 from lodework.sources.readers import from_rows
@@ -50,7 +52,9 @@ def test_recall_near_the_threshold_follows_the_target_and_is_measured(spark, mon
         assert target - 0.01 <= recall <= most and abs(measured - recall) < 0.05
 
 
-def test_a_crowd_is_tiled_and_each_link_counts_once(spark, monkeypatch):
+@pytest.mark.parametrize("min_panel_members", [3, 10_000], ids=["as a clique", "in tiles"])
+def test_each_link_of_a_crowd_counts_once(spark, monkeypatch, min_panel_members):
+    monkeypatch.setattr("lodework.llm.embedding_dedup.MIN_PANEL_MEMBERS", min_panel_members)
     monkeypatch.setattr("lodework.llm.embedding_dedup.CELL_VECTORS", 64)
     monkeypatch.setattr("lodework.llm.embedding_dedup.TILE_VECTORS", 40)
     rng = np.random.default_rng(2)
@@ -60,6 +64,18 @@ def test_a_crowd_is_tiled_and_each_link_counts_once(spark, monkeypatch):
     assert found == true
 
 
+def test_only_the_fringe_of_a_crowd_is_compared_with_its_members(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "cut_into_tiles", Mock(wraps=embedding_dedup.cut_into_tiles))
+    rng = np.random.default_rng(3)
+    others = rng.standard_normal((1000, 32))
+    spreads = np.concatenate([np.full(2000, 0.05), np.linspace(0.1, 0.5, 40)])
+    matrix = np.concatenate([others, others[0] + spreads[:, None] * rng.standard_normal((len(spreads), 32))])
+    found, true, _ = found_and_true(spark, matrix, target_recall=1)
+    assert found == true
+    cells = embedding_dedup.cut_into_tiles.call_args.args[0].toPandas().groupby("cell")[["seeker", "filed"]].sum()
+    assert cells.seeker[cells.filed.idxmax()] <= 40
+
+
 def test_odd_vectors_and_rows(spark):
     nan, inf = float("nan"), float("inf")
     lonely = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [nan, 1.0], [nan, 1.0], [inf, 1.0]]
