@@ -16,9 +16,10 @@ from lodework.llm.plane_files import read_plane_files, write_plane_files
 from lodework.llm.sentence_pieces import round_trip_pieces
 from lodework.llm.sharding import write_shuffled_shards
 from lodework.llm.simhash import group_near_duplicates
+from lodework.llm.tables import read_corpus_table, spread_documents
 from lodework.llm.token_ids import ID_TYPE
 from lodework.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
-from lodework.workspace import new_folder, spread, stage
+from lodework.workspace import new_folder, stage
 
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -34,23 +35,19 @@ STORED_END_ID = 2
 SHARDS = 24
 
 
-def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_read(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+    return spread_documents(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule or terms."""
-    return judge_urls(_read(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    return judge_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language. A quarter of the documents is ``held_out`` from learning, to measure accuracy on."""
     held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
-    dictionaries = learn_dictionaries(_read(spark, data_dir, "documents").where(~held_out))
+    dictionaries = learn_dictionaries(read_corpus_table(spark, data_dir, "documents").where(~held_out))
     identified = identify_languages(_texts(spark, data_dir), dictionaries)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
@@ -91,7 +88,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.95 or more and its group, with the recall measured for the index."""
-    groups, recall = group_similar_vectors(_read(spark, data_dir, "embeddings"))
+    groups, recall = group_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
     return groups.withColumn("measured_recall", F.lit(recall).cast("double"))
 
 
@@ -106,8 +103,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot, read back from shards with equal numbers of rows in the shared folder."""
-    stored = write_shuffled_shards(_read(spark, data_dir, "documents"), new_folder(spark, "shards"), SHARDS)
-    return stored.select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return write_shuffled_shards(documents, new_folder(spark, "shards"), SHARDS).select(
         "doc_id",
         (F.octet_length(text_or_empty()).cast("bigint") + 8).alias("size"),
         F.crc32(text_or_empty()).alias("text_crc32"),
@@ -121,5 +118,5 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum, read back from files of id planes in the shared folder."""
     folder = new_folder(spark, "token-ids")
-    write_plane_files(_read(spark, data_dir, "documents"), folder, WORD_TOKENIZER, STORED_END_ID)
+    write_plane_files(read_corpus_table(spark, data_dir, "documents"), folder, WORD_TOKENIZER, STORED_END_ID)
     return read_plane_files(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
