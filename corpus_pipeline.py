@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: quality rules, language, near duplicates, packing.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is stored as
-Parquet in the shared folder, so that a lost executor never costs an earlier stage's work.
+Parquet in the shared folder, so that a lost executor never costs an earlier stage's work. Every stage reads whole
+texts, however long, and gives no rows for no rows. All but the last hand on every column as it came, whatever its name.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -15,28 +16,43 @@ from lodework.llm.packing import pack_documents
 from lodework.llm.quality_rules import drop_low_quality
 from lodework.llm.queries import PACKED_END_ID, SEQUENCE_TOKENS, WORD_TOKENIZER
 from lodework.llm.simhash import drop_near_duplicates
+from lodework.llm.tables import read_corpus_table, spread_documents
 from lodework.session import build_session
-from lodework.workspace import spread, stage
+from lodework.workspace import stage
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the standard policy of quality rules."""
-    return drop_low_quality(spread(docs, "doc_id"))
+    """Keep the documents that pass the standard policy of quality rules.
+
+    Null and empty texts are too short and go. A text exactly on a rule's limit stays, and so do repeated rows.
+    """
+    return drop_low_quality(spread_documents(docs))
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are clearly in one of the languages that the labelled ones among them are in."""
-    return drop_unidentified(spread(docs, "doc_id"), learn_dictionaries(docs))
+    """Keep the documents that are clearly in one of the languages that the labelled ones among them are in.
+
+    A null ``lang`` only keeps a document out of the learning. Texts without letters go, as do those on which two
+    languages tie or nearly tie, and all texts if no document is labelled. Repeated rows stay.
+    """
+    return drop_unidentified(spread_documents(docs), learn_dictionaries(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of four-word shingles link within four bits."""
-    return drop_near_duplicates(spread(docs, "doc_id"), shingle_words=4, max_distance=4)
+    """Keep the first document of each group whose fingerprints of four-word shingles link within four bits.
+
+    The first has the smallest ``doc_id``, a null one last. Of repeated rows one stays, as does one null or empty text.
+    """
+    return drop_near_duplicates(spread_documents(docs), shingle_words=4, max_distance=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into padded sequences of token ids, each with the list of its pieces."""
-    return pack_documents(spread(docs, "doc_id"), WORD_TOKENIZER, PACKED_END_ID, SEQUENCE_TOKENS)
+    """Pack the documents into padded sequences of token ids, each with the list of its pieces.
+
+    A null or empty text is just the end id, a null ``doc_id`` stays null, repeated rows are packed each time, and
+    pieces of equal length are placed in the order of their ``doc_id``.
+    """
+    return pack_documents(spread_documents(docs), WORD_TOKENIZER, PACKED_END_ID, SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -49,7 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of a data folder's ``documents``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
