@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,10 +53,15 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="job", required=True)
     commands.add_parser("list", help="Show every query and what it answers.")
-    for name, job in JOBS.items():
+    add_jobs(commands, JOBS)
+    return parser
+
+
+def add_jobs(commands: argparse.Action, jobs: Mapping[str, Callable]) -> None:
+    """Add a subcommand for each job to a parser's subcommands."""
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -66,10 +71,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
     else:
-        _run(JOBS[job], options)
+        run_job(JOBS[job], options)
 
 
-def _run(job: Callable, options: dict) -> None:
+def run_job(job: Callable, options: dict) -> None:
+    """Start a session, run the job to its end and show the first rows of its result."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lodework").setLevel(logging.INFO)
     spark = build_session()
@@ -85,10 +91,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
         flag = "--" + parameter.name.replace("_", "-")
+        kind = parameter.annotation if parameter.annotation in (int, float) else str
         if parameter.default is parameter.empty:
-            command.add_argument(flag, required=True)
+            command.add_argument(flag, type=kind, required=True)
         elif parameter.annotation is bool:
             command.add_argument(flag, action="store_true")
         else:
-            kind = parameter.annotation if parameter.annotation in (int, float) else str
             command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
