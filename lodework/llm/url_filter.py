@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     them, so 'sussex' holds no 'sex'.
 
     Each row is judged alone, whatever its length or repeats, and nothing is shuffled. A URL that is null or lacks
-    '://' has an empty host and path; a null or empty one is allowed. Of equally long rules the first listed wins.
+    '://' has an empty host and path; a null or empty one is allowed. Of equally long rules the first listed wins. The
+    rules become one expression, which suits up to a few hundred of them.
     """
 
     @F.arrow_udf(_HITS)
