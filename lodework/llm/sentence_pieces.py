@@ -28,7 +28,9 @@ from lodework.llm.workers import (
     per_worker,
     python_values,
     read_tokenizer,
+    set_marks_apart,
     stretches,
+    text_bytes,
     text_slices,
 )
 
@@ -100,6 +102,8 @@ class PrefixTable:
         if not all(map(processor.is_byte, self._byte_ids)) or any(BLANK in piece.lstrip(BLANK) for piece in ids):
             raise ValueError("the model must fall back on bytes, and none of its pieces may span two words")
 
+        # Where no piece joins a letter with a point or comma, 'word,' need not be encoded anew after 'word'.
+        self._marks_stand_apart = not any(re.search("[a-z][.,]", piece) for piece in ids)
         self._scores = {piece: processor.get_score(number) for piece, number in ids.items()}
         self._codes = {piece: array("i", [number]).tobytes() for piece, number in ids.items()}
         self._automaton = ahocorasick.Automaton()
@@ -115,6 +119,8 @@ class PrefixTable:
         normalised = pa.array([self._model.normalize(text) for text in python_values(texts)], pa.string())
         # A word is a run of blanks and what follows it. Normalised text has no spaces, so they can mark the cuts.
         marked = pc.replace_substring(pc.replace_substring(normalised, BLANK, f" {BLANK}"), f"{BLANK} ", BLANK)
+        if self._marks_stand_apart:
+            marked = set_marks_apart(*text_bytes(marked))
         codes = self._words.encode(pc.split_pattern(marked, " "))
         _, offsets, data = codes.buffers()
         starts = np.frombuffer(offsets, np.int32, len(codes) + 1) // np.int32().itemsize

@@ -10,7 +10,15 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from lodework.llm.workers import WordCache, per_worker, python_values, read_tokenizer, text_slices
+from lodework.llm.workers import (
+    WordCache,
+    per_worker,
+    python_values,
+    read_tokenizer,
+    set_marks_apart,
+    text_bytes,
+    text_slices,
+)
 
 # Results hold ids as binary values of this type, which ``numpy.frombuffer`` reads without a copy.
 ID_TYPE = np.dtype("<u4")
@@ -82,15 +90,10 @@ def plain_words(texts: pa.StringArray) -> pa.ListArray:
 
     Only ASCII letters that no accent can follow are touched, so that Unicode normalisation has the same outcome.
     """
-    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].copy()
+    data, bounds = text_bytes(texts)
     capitals = np.flatnonzero(data[1:-1] - ord("A") < 26) + 1
     data[capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < 128)]] += ord("a") - ord("A")
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    cuts = marks[data[marks - 1] - ord("a") < 26]
-    starts = bounds - bounds[0]
-    buffers = (starts + cuts.searchsorted(starts)).astype(np.int32), np.insert(data, cuts, ord(" "))
-    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers)))
+    return pc.ascii_split_whitespace(set_marks_apart(data, bounds))
 
 
 def text_encoder(spark: SparkSession, tokenizer: str) -> Callable[[], TextEncoder]:

@@ -62,6 +62,20 @@ def join_lists(lists: pa.ListArray, values: pa.BinaryArray) -> pa.BinaryArray:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, values), b"")
 
 
+def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """A copy of the texts' UTF-8 bytes, and where each text starts in it, followed by the end of the last."""
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].copy(), bounds - bounds[0]
+
+
+def set_marks_apart(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
+    """The texts of ``text_bytes`` with a space before each point or comma that follows one of a to z."""
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    cuts = marks[data[marks - 1] - ord("a") < 26]
+    buffers = (bounds + cuts.searchsorted(bounds)).astype(np.int32), np.insert(data, cuts, ord(" "))
+    return pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, buffers))
+
+
 class WordCache:
     """Encodes texts word by word and remembers the words, as most words of a corpus have been met before.
 
