@@ -30,6 +30,9 @@ _PROBE = " It's  two,\tThree.four,) <|endoftext|>\n\n4 5.\r\n"
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\x00"
 
+# This encoder holds little besides its words, so it can afford a larger cache and longer slices of text.
+_MEMORY_SCALE = 2
+
 
 class EncodedTexts(NamedTuple):
     """Some documents' other columns, their ``lengths`` in ids, and all their ``ids`` in a row."""
@@ -49,7 +52,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._encode_words)
+        self._words = WordCache(self._encode_words, _MEMORY_SCALE)
         whole, separator, *words = self._encode_each([_PROBE, _SEPARATOR, *plain_words(pa.array([_PROBE]))[0].as_py()])
         self._separator = np.frombuffer(separator, ID_TYPE)
         self._by_word = whole == b"".join(words) and len(self._separator) == 1
@@ -58,7 +61,7 @@ class TextEncoder:
         """Encode each row's ``text``, a few megabytes at a time, and close it with ``end_id``."""
         end = np.array(end_id, ID_TYPE).tobytes()
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], _MEMORY_SCALE):
                 codes = pc.binary_join_element_wise(self._codes(batch["text"][rows]), end, b"")
                 lengths = pc.binary_length(codes).to_numpy().astype(np.int64) // ID_TYPE.itemsize
                 ids = np.frombuffer(codes.buffers()[2], ID_TYPE, lengths.sum())

@@ -45,9 +45,9 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Stretches of whole texts of about ``SLICE_BYTES``. Afterwards, Arrow hands back the memory that they took."""
-    yield from stretches(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def text_slices(texts: pa.Array, scale: int = 1) -> Iterator[slice]:
+    """Stretches of whole texts of about ``scale * SLICE_BYTES``. Afterwards, Arrow hands back their memory."""
+    yield from stretches(pc.binary_length(texts).to_numpy(), scale * SLICE_BYTES)
     pa.default_memory_pool().release_unused()
 
 
@@ -79,11 +79,11 @@ def set_marks_apart(data: np.ndarray, bounds: np.ndarray) -> pa.StringArray:
 class WordCache:
     """Encodes texts word by word and remembers the words, as most words of a corpus have been met before.
 
-    When it is full, the words that came last make room: a word that was long in coming is most likely rare.
+    At ``scale * CACHED_WORDS``, the words that came last make room: one that was long in coming is most likely rare.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]]):
-        self._encode_words = encode_words
+    def __init__(self, encode_words: Callable[[list[str]], Iterable[bytes]], scale: int = 1):
+        self._encode_words, self._capacity = encode_words, scale * CACHED_WORDS
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.ListArray) -> pa.BinaryArray:
@@ -92,8 +92,8 @@ class WordCache:
         words = python_values(coded.dictionary)
         codes = list(map(self._known.get, words))
         missing = [place for place, code in enumerate(codes) if code is None]
-        if len(self._known) >= CACHED_WORDS:
-            for _ in range(len(self._known) - CACHED_WORDS * 3 // 4):
+        if len(self._known) >= self._capacity:
+            for _ in range(len(self._known) - self._capacity * 3 // 4):
                 self._known.popitem()
         for place, code in zip(missing, self._encode_words([words[place] for place in missing]), strict=True):
             codes[place] = code
