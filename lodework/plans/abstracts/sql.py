@@ -2,8 +2,14 @@
 
 from functools import reduce
 
-from lodework.functions.text import SPELLINGS
-from lodework.operators.corpus import PLURAL_ENDINGS
+# ASCII spellings of the characters that are more than an ASCII letter with accents.
+SPELLINGS = {
+    **{"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "ł": "l", "đ": "d", "ﬁ": "fi"},
+    **{"α": "a", "β": "b", "γ": "g", "μ": "m"},
+    **{"±": "+-", "–": "-", "‘": "'", "’": "'", "“": '"', "”": '"'},
+}
+# The endings of regular English plurals, each with the ending of its singular.
+PLURAL_ENDINGS = {"s": "", "ses": "s", "xes": "x", "zes": "z", "ches": "ch", "shes": "sh", "ies": "y", "men": "man"}
 
 
 def _replace(text: str, spelling: tuple[str, str]) -> str:
