@@ -36,10 +36,24 @@ class Forest:
             a, b = np.maximum(a[apart], b[apart]), np.minimum(a[apart], b[apart])
             np.minimum.at(self._parents, a, b)
 
+    def unite_marked(self, a: np.ndarray, b: np.ndarray, marked: np.ndarray) -> None:
+        """Unite ``a[i]`` with ``b[j]`` wherever ``marked[i, j]``. One pair per row and column spares most others."""
+        if marked.any():
+            for ends, others, marks in ((a, b, marked), (b, a, marked.T)):
+                used = marks.any(axis=1)
+                self.unite(ends[used], others[marks.argmax(axis=1)[used]])
+            rows, columns = true_places(marked & (self.roots(a)[:, None] != self.roots(b)))
+            self.unite(a[rows], b[columns])
+
     def all_roots(self) -> np.ndarray:
         return self.roots(np.arange(len(self._parents)))
 
 
+def true_places(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of a matrix's true entries, several times faster than ``numpy.nonzero``."""
+    return np.divmod(np.flatnonzero(matrix), matrix.shape[1])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that a link between ``a`` and ``b`` joins to another, with a ``root`` that its component shares."""
     return _contract(links, 0)

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings from an inverted multi-index.
 
 Equal vectors are merged first. Every distinct vector then resides in its own cell of the grid and visits the nearest
-others. Of two vectors in different cells, only the one with the lower cell number travels, so a pair meets once at
-most and links can be counted without being listed. Each pair that meets is verified by its exact cosine.
+others. Two vectors meet if either reaches the other's cell, which takes half the reach that a given one of them would
+need. The pair counts only where the visitor had the shorter way, so links can be counted without being listed.
+Each pair that meets is verified by its exact cosine.
 A crowd of near copies would make its cell's work quadratic, so it gets a cell of its own that only outsiders search.
 
 How far the traversal reaches is measured: a panel of vectors is compared with all others, and the reach is the least
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodework.llm.cliques import Cliques, find_cliques
-from lodework.llm.components import Forest, connected_components, smallest_in_component
+from lodework.llm.components import Forest, connected_components, smallest_in_component, true_places
 from lodework.llm.multi_index import Bearings, Codebooks, fit_codebooks
 from lodework.operators.batches import from_binary, reduce_partitions, slices, to_binary, to_matrix
 from lodework.operators.lookups import lookup, salted_join
@@ -69,13 +70,13 @@ class _Index(NamedTuple):
         return len(self.codebooks.first) * len(self.codebooks.second)
 
     def place(self, units: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
-        """Each vector's home, and the cells that it goes to: that one and the later ones within reach."""
+        """Each vector's home, and all cells within its reach. A clique's members go on only to later cliques."""
         bearings, (members, near) = self.codebooks.locate(units), self.cliques.locate(units)
         homes = np.where(members < 0, bearings.homes, self.grid_cells + members)
         near_rows, near_cliques = np.nonzero(near)
         steps = *bearings.traverse(self.reach), (near_rows, self.grid_cells + near_cliques)
         rows, cells = map(np.concatenate, zip(*steps))
-        onward = cells >= homes[rows]
+        onward = (members[rows] < 0) | (cells >= homes[rows])
         offsets = np.cumsum([0, *np.bincount(rows[onward], minlength=len(units))], dtype=np.int32)
         return homes, pa.ListArray.from_arrays(offsets, cells[onward][rows[onward].argsort(kind="stable")])
 
@@ -178,15 +179,14 @@ def _panel_links(
             units = _units(to_matrix(rows["embedding"]))
             links = (panel_units @ units.T >= min_cosine) & (panel_ids[:, None] != rows["first_id"].to_numpy())
             links &= np.outer(panel_outside, cliques.locate(units)[0] < 0)
-            yield _count_by_reach(panel_bearings, codebooks.locate(units), *np.nonzero(links))
+            yield _count_by_reach(panel_bearings, codebooks.locate(units), *true_places(links))
 
     return reduce_partitions(vectors, compare, np.add, _REACHES.nbytes)
 
 
 def _count_by_reach(a: Bearings, b: Bearings, a_rows: np.ndarray, b_rows: np.ndarray) -> np.ndarray:
     """For each of ``_REACHES``, how many of the pairs need just that reach to meet."""
-    a_homes, b_homes = a.homes[a_rows], b.homes[b_rows]
-    needed = np.where(a_homes < b_homes, a.excess(a_rows, b_homes), b.excess(b_rows, a_homes))
+    needed = np.minimum(a.excess(a_rows, b.homes[b_rows]), b.excess(b_rows, a.homes[a_rows]))
     return np.bincount(_REACHES.searchsorted(needed), minlength=len(_REACHES))
 
 
@@ -202,7 +202,7 @@ def _search(vectors: DataFrame, index: _Index, min_cosine: float) -> DataFrame:
             yield pa.record_batch({"first_id": batch["first_id"], "copies": batch["copies"]} | places)
 
     def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile, _units(from_binary(tile["vector"], number_type)), min_cosine)
+        return _verify(tile, _units(from_binary(tile["vector"], number_type)), index, min_cosine)
 
     placed, in_clique = stage(vectors.mapInArrow(place, _PLACED)), F.col("home") >= index.grid_cells
     at_home = F.col("cell") == F.col("home")
@@ -215,20 +215,25 @@ def _search(vectors: DataFrame, index: _Index, min_cosine: float) -> DataFrame:
     return met.union(lookup(members, totals, "home").selectExpr("first_id", "rows - copies", "root"))
 
 
-def _verify(tile: pa.Table, units: np.ndarray, min_cosine: float) -> pa.Table:
+def _verify(tile: pa.Table, units: np.ndarray, index: _Index, min_cosine: float) -> pa.Table:
     """For each vector with links in a tile: how many rows its ``partners`` stand for, and a ``root`` among them."""
-    ids, homes, copies = (tile[name].to_numpy() for name in ("first_id", "home", "copies"))
-    seekers, filed = np.flatnonzero(tile["seeker"]), np.flatnonzero(tile["filed"])
+    cell = tile["cell"][0].as_py()
+    ids, homes, copies, is_filed = (tile[name].to_numpy() for name in ("first_id", "home", "copies", "filed"))
+    seekers, filed = np.flatnonzero(tile["seeker"]), np.flatnonzero(is_filed)
     partners, forest, filed_units = np.zeros(len(ids), np.int64), Forest(len(ids)), units[filed].T
     for some in np.split(seekers, range(_ROWS_PER_PRODUCT, len(seekers), _ROWS_PER_PRODUCT)):
-        rows, columns = np.nonzero(units[some] @ filed_units >= min_cosine)
-        a, b = some[rows], filed[columns]
-        # Vectors of one cell seek each other, and themselves.
-        once = (homes[a] != homes[b]) | (ids[a] < ids[b])
-        a, b = a[once], b[once]
-        np.add.at(partners, a, copies[b])
-        np.add.at(partners, b, copies[a])
-        forest.unite(a, b)
+        linked = units[some] @ filed_units >= min_cosine
+        linked[is_filed[some], filed.searchsorted(some[is_filed[some]])] = False
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        if not rows.any():
+            continue
+        a, b, linked = some[rows], filed[columns], linked[rows].compress(columns, axis=1)
+        if cell < index.grid_cells:
+            way_here, way_back = index.codebooks.mutual_excess(units[a], homes[a], units[b], cell)
+            linked &= (way_here < way_back) | ((way_here == way_back) & (ids[a, None] < ids[b]))
+        partners[a] += np.einsum("ab,b->a", linked, copies[b])
+        partners[b] += np.einsum("ab,a->b", linked, copies[a])
+        forest.unite_marked(a, b, linked)
     return pa.table({"first_id": ids, "partners": partners, "root": ids[forest.all_roots()]}).filter(partners > 0)
 
 

@@ -11,6 +11,8 @@ import numpy as np
 
 _FITTING_PASSES = 8
 _ROWS_PER_PRODUCT = 1024
+# Scaled by this and rounded, unit vectors have products that double precision sums exactly, in whichever order.
+_EXACT_SCALE = 1 << 24
 
 
 class Bearings(NamedTuple):
@@ -60,6 +62,20 @@ class Codebooks(NamedTuple):
         distances = map(_relative_distances, _halves(units), self)
         return Bearings(*(half - half.min(axis=1, keepdims=True) for half in distances))
 
+    def mutual_excess(
+        self, visitors: np.ndarray, homes: np.ndarray, residents: np.ndarray, cell: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Visitors by residents of ``cell``: that cell's excess for the visitor, and its home's for the resident.
+
+        Both are scaled to whole numbers, so that every task that meets a pair gets the very same two.
+        """
+        cells, places = np.unique(np.append(homes, cell), return_inverse=True)
+        first, second = np.divmod(cells, len(self.second))
+        centres = np.rint(np.hstack([self.first[first], self.second[second]]) * _EXACT_SCALE)
+        away, here = (_relative_distances(np.rint(side * _EXACT_SCALE), centres) for side in (visitors, residents))
+        own, shared = places[:-1], places[-1:]
+        return away[:, shared] - np.take_along_axis(away, own[:, None], axis=1), (here - here[:, shared]).T[own]
+
 
 def fit_codebooks(units: np.ndarray, codewords: int) -> Codebooks:
     """K-means on each half of a sample in random order, whose first rows are the starting codewords."""

@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 import pytest
 
-from lodework.llm.components import LINKS, connected_components, smallest_in_component
+from lodework.llm.components import LINKS, Forest, connected_components, smallest_in_component
 from lodework.sources.readers import from_rows
 from tests.llm.corpus import smallest_reachable
 
@@ -20,5 +21,14 @@ def test_a_chain_a_hub_and_scattered_links(spark, monkeypatch, links_per_task):
     assert found == smallest_reachable({node for pair in pairs for node in pair}, pairs)
 
 
+@pytest.mark.parametrize("density", [0, 0.01, 0.03, 0.5])
+def test_a_matrix_of_marks_unites_what_its_pairs_would(density):
+    a, b, forest = np.arange(60), np.arange(40, 110), Forest(110)
+    marked = np.random.default_rng(1).random((len(a), len(b))) < density
+    forest.unite_marked(a, b, marked)
+    pairs = [(a[row], b[column]) for row, column in np.argwhere(marked)]
+    assert dict(enumerate(forest.all_roots())) == smallest_reachable(range(110), pairs)
+
+
 def test_no_links(spark):
     assert connected_components(from_rows(spark, [], LINKS)).collect() == []

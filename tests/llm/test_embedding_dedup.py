@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 from unittest.mock import Mock
 
 import numpy as np
@@ -76,6 +77,33 @@ def test_only_the_fringe_of_a_crowd_is_compared_with_its_members(spark, monkeypa
     assert cells.seeker[cells.filed.idxmax()] <= 40
 
 
+def test_both_cells_of_a_pair_agree_on_its_two_ways():
+    units = unit(np.random.default_rng(4).standard_normal((300, 33)))
+    codebooks = fit_codebooks(units, 3)
+    bearings = codebooks.locate(units)
+    homes, ways = bearings.homes, np.empty((2, len(units), len(units)))
+    for cell in np.unique(homes):
+        for way, found in zip(ways, codebooks.mutual_excess(units, homes, units[homes == cell], cell)):
+            way[:, homes == cell] = found
+    assert np.array_equal(ways[0], ways[1].T)
+    excess = bearings.excess(np.arange(len(units))[:, None], homes)
+    assert np.allclose(ways[0] / ways[0].max(), excess / excess.max(), atol=1e-5)
+
+
+def test_pairs_whose_ways_tie_count_once(spark):
+    corners = np.array(list(product([-3.0, -2.0, 2.0, 3.0], repeat=4)))
+    found, true, _ = found_and_true(spark, corners, target_recall=1)
+    assert found == true
+
+
+def test_scattered_vectors_visit_few_of_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_VECTORS", 4)
+    monkeypatch.setattr(embedding_dedup, "cut_into_tiles", Mock(wraps=embedding_dedup.cut_into_tiles))
+    matrix = np.random.default_rng(5).standard_normal((3600, 64))
+    group_similar_vectors(from_rows(spark, enumerate(matrix.tolist()), VECTORS))
+    assert embedding_dedup.cut_into_tiles.call_args.args[0].count() < 12 * len(matrix)
+
+
 def test_odd_vectors_and_rows(spark):
     nan, inf = float("nan"), float("inf")
     lonely = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [nan, 1.0], [nan, 1.0], [inf, 1.0]]
