@@ -8,6 +8,9 @@ task grows the rest.
 On all 64 bits most fingerprints lie near any boundary, and little is pruned. So there is a tree for each of a few
 slices of the bits, with a radius of 0 or 1 on its slice. Two fingerprints within the full radius are within the
 slice's radius in at least one tree, so the search is exact whatever the sample.
+
+Distances prune little within a crowd of near copies. There, points already known to be connected are not compared,
+and a shard with too many visitors shares them out among several tasks.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodework.llm.components import LINKS, Forest
+from lodework.llm.components import LINKS, Forest, true_places
 from lodework.operators.sampling import draw
 
 BITS = 64
@@ -27,12 +30,15 @@ SHARD_RESIDENTS = 16_384
 SAMPLE_PER_SHARD = 32
 # Beyond this the shards grow instead of the sample: to about 250,000 residents at thirty billion fingerprints.
 MAX_SAMPLE = 1 << 22
+# A task takes about this many times as many visitors as a full shard has residents, at most.
+VISITORS_PER_RESIDENT = 16
 
 LEAF_PAIRS = 1 << 17
 _LEAF_RESIDENTS = 16
 _VANTAGE_TRIALS = 8
 _TRIAL_POINTS = 256
 _BATCHES_PER_DESCENT = 64
+_DEALT = "tree int, shard int, lots int, fingerprint bigint, resident boolean"
 
 
 class View(NamedTuple):
@@ -83,26 +89,41 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, seed: int = 0) -> Da
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1}")
+    views = tree_views(radius)
+
+    def link(lot: pa.Table) -> pa.Table:
+        return _link_shard(lot, views[lot["tree"][0].as_py()], seed)
+
+    return deal_into_shards(fingerprints, views, seed).groupBy("tree", "shard", "lot").applyInArrow(link, LINKS)
+
+
+def deal_into_shards(fingerprints: DataFrame, views: Sequence[Sequence[View]], seed: int) -> DataFrame:
+    """Each ``fingerprint`` in every ``shard`` of every ``tree`` that it reaches, and if it is ``resident`` there.
+
+    A visitor is in one ``lot`` of its shard and a resident in all of them. The sample tells how many lots are needed.
+    """
     fingerprints = fingerprints.select("fingerprint")
     one_in = max(SHARD_RESIDENTS // SAMPLE_PER_SHARD, fingerprints.count() // MAX_SAMPLE + 1)
     sampled = fingerprints.where(F.pmod(draw("fingerprint", seed, "vantage"), F.lit(one_in)) == 0)
     sample = np.sort(_unsigned(sampled.toArrow()["fingerprint"]))
 
-    views = tree_views(radius)
     tops = [fit_top(sample, own, np.random.default_rng(seed), count()) for own in views]
+    lots = {
+        (tree, shard): 1 + more
+        for tree, top in enumerate(tops)
+        for shard, members in route(top, sample)
+        if (more := len(members.visitors) // (SAMPLE_PER_SHARD * VISITORS_PER_RESIDENT))
+    }
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while some := list(islice(batches, _BATCHES_PER_DESCENT)):
             points = np.concatenate([_unsigned(batch["fingerprint"]) for batch in some])
             for tree, top in enumerate(tops):
                 for shard, members in route(top, points):
-                    yield _shard_rows(tree, shard, points, members)
-
-    def link(shard: pa.Table) -> pa.Table:
-        return _link_shard(shard, views[shard["tree"][0].as_py()], seed)
+                    yield _shard_rows(points, members, tree=tree, shard=shard, lots=lots.get((tree, shard), 1))
 
-    shards = fingerprints.mapInArrow(deal, "tree int, shard int, fingerprint bigint, resident boolean")
-    return shards.groupBy("tree", "shard").applyInArrow(link, LINKS)
+    own_lots = "if(resident, sequence(0L, lots - 1), array(pmod(xxhash64(fingerprint), lots)))"
+    return fingerprints.mapInArrow(deal, _DEALT).withColumn("lot", F.explode(F.expr(own_lots))).drop("lots")
 
 
 def tree_views(radius: int) -> list[tuple[View, View]]:
@@ -157,21 +178,41 @@ def route(top: Branch | int, points: np.ndarray) -> Iterator[tuple[int, Members]
 
 
 def close_pairs(
-    points: np.ndarray, members: Members, views: Sequence[View], rng: np.random.Generator
+    points: np.ndarray, members: Members, views: Sequence[View], rng: np.random.Generator, forest: Forest | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Grow a tree over the members and give, leaf by leaf, the pairs within the full radius, each once."""
-    waiting = [members]
+    """Grow a tree over the members and give, leaf by leaf, the pairs within the full radius, some in both orders.
+
+    A caller that unites the pairs in ``forest`` as they come is spared most of those that it has connected already.
+    """
+    forest, waiting = forest or Forest(len(points)), [members]
     while waiting:
-        residents, visitors = members = waiting.pop()
-        if len(residents) > _LEAF_RESIDENTS and len(residents) * (len(residents) + len(visitors)) > LEAF_PAIRS:
-            waiting += choose_split(points[residents], views, rng).divide(points, members)
-        elif len(residents):
-            seekers, step = np.concatenate(members), max(1, LEAF_PAIRS // len(residents))
-            for start in range(0, len(seekers), step):
-                distances = np.bitwise_count(points[seekers[start : start + step], None] ^ points[residents])
-                rows, columns = np.nonzero(distances <= views[-1].radius)
-                later = start + rows > columns
-                yield seekers[start + rows[later]], residents[columns[later]]
+        members = waiting.pop()
+        blocks = _open_blocks(members, forest)
+        if len(members.residents) > _LEAF_RESIDENTS and sum(len(a) * len(b) for a, b in blocks) > LEAF_PAIRS:
+            waiting += choose_split(points[members.residents], views, rng).divide(points, members)
+            continue
+        for residents, seekers in blocks:
+            step = max(1, LEAF_PAIRS // len(residents))
+            for some in np.split(seekers, range(step, len(seekers), step)):
+                distances = np.bitwise_count(points[residents, None] ^ points[some])
+                rows, columns = true_places(distances <= views[-1].radius)
+                a, b = residents[rows], some[columns]
+                yield a[a != b], b[a != b]
+
+
+def _open_blocks(members: Members, forest: Forest) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Residents and the members to compare them with: all of a node's pairs but those within its main component."""
+    residents, visitors = members
+    if not len(residents):
+        return []
+    roots = forest.roots(residents)
+    # If most residents share a root, it is the middle one. Any other choice would only prune less.
+    main = np.sort(roots)[len(roots) // 2]
+    blocks = [
+        (residents[roots != main], np.concatenate(members)),
+        (residents[roots == main], visitors[forest.roots(visitors) != main]),
+    ]
+    return [block for block in blocks if all(map(len, block))]
 
 
 def _link_shard(shard: pa.Table, views: Sequence[View], seed: int) -> pa.Table:
@@ -179,22 +220,17 @@ def _link_shard(shard: pa.Table, views: Sequence[View], seed: int) -> pa.Table:
     points, resident = _unsigned(shard["fingerprint"]), shard["resident"].to_numpy()
     members = Members(np.flatnonzero(resident), np.flatnonzero(~resident))
     forest = Forest(len(points))
-    for pairs in close_pairs(points, members, views, np.random.default_rng(seed)):
+    for pairs in close_pairs(points, members, views, np.random.default_rng(seed), forest):
         forest.unite(*pairs)
     roots = points[forest.all_roots()]
     return pa.table({"a": points[points != roots].view(np.int64), "b": roots[points != roots].view(np.int64)})
 
 
-def _shard_rows(tree: int, shard: int, points: np.ndarray, members: Members) -> pa.RecordBatch:
+def _shard_rows(points: np.ndarray, members: Members, **labels: int) -> pa.RecordBatch:
     numbers = np.concatenate(members)
-    return pa.record_batch(
-        {
-            "tree": np.full(len(numbers), tree, np.int32),
-            "shard": np.full(len(numbers), shard, np.int32),
-            "fingerprint": points[numbers].view(np.int64),
-            "resident": np.arange(len(numbers)) < len(members.residents),
-        }
-    )
+    columns = {name: np.full(len(numbers), label, np.int32) for name, label in labels.items()}
+    resident = np.arange(len(numbers)) < len(members.residents)
+    return pa.record_batch(columns | {"fingerprint": points[numbers].view(np.int64), "resident": resident})
 
 
 def _all_resident(points: np.ndarray) -> Members:

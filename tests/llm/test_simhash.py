@@ -6,8 +6,17 @@ import pytest
 from xxhash import xxh64
 
 from lodework.llm import queries
+from lodework.llm.components import Forest
 from lodework.llm.simhash import drop_near_duplicates, group_near_duplicates
-from lodework.llm.vantage_trees import close_pairs, fit_top, link_fingerprints, route, tree_views
+from lodework.llm.vantage_trees import (
+    Members,
+    close_pairs,
+    deal_into_shards,
+    fit_top,
+    link_fingerprints,
+    route,
+    tree_views,
+)
 from lodework.sources.readers import from_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -66,7 +75,27 @@ def test_shards_are_even_and_overlap_little():
         assert sum(len(members.visitors) for members in shards) < len(shards) / 12 * len(points)
 
 
-def test_links_across_shards_connect_what_all_pairs_would(spark, small_shards):
+def test_a_crowd_is_connected_from_few_of_its_pairs(small_shards):
+    points = np.unique(np.random.default_rng(1).integers(0, 1 << 14, 4000, np.uint64))
+    members, forest, met = Members(np.arange(len(points)), np.arange(0)), Forest(len(points)), 0
+    for a, b in close_pairs(points, members, tree_views(4)[-1], np.random.default_rng(2), forest):
+        forest.unite(a, b)
+        met += len(a)
+    assert not forest.all_roots().any() and met < len(all_close_pairs(points, 4)) / 20
+
+
+def test_the_visitors_of_a_crowded_shard_are_shared_out(spark, small_shards, monkeypatch):
+    monkeypatch.setattr("lodework.llm.vantage_trees.VISITORS_PER_RESIDENT", 2)
+    dealt = deal_into_shards(spark.range(4096).toDF("fingerprint"), tree_views(4), 0).toPandas()
+    visitors = dealt[~dealt.resident]
+    assert not visitors.duplicated(["tree", "shard", "fingerprint"]).any()
+    assert visitors.groupby(["tree", "shard"]).size().max() > 1500
+    assert visitors.groupby(["tree", "shard", "lot"]).size().max() < 400
+
+
+@pytest.mark.parametrize("visitors_per_resident", [1, 16], ids=["in several lots", "in one lot"])
+def test_links_across_shards_connect_what_all_pairs_would(spark, small_shards, monkeypatch, visitors_per_resident):
+    monkeypatch.setattr("lodework.llm.vantage_trees.VISITORS_PER_RESIDENT", visitors_per_resident)
     points = clustered_points()
     signed = points.view(np.int64).tolist()
     links = link_fingerprints(from_rows(spark, zip(signed), "fingerprint bigint"), 4).collect()
