@@ -26,9 +26,18 @@ def frequent_itemsets(df: DataFrame, columns: Sequence[str], min_support: float,
     ``baskets`` counts the rows that hold a set and ``all_baskets`` all rows. Each named flag is counted likewise,
     under its name and under ``all_`` and its name.
     """
+    return frequent_in_counts(count_baskets(df, columns, **flags), columns, min_support)
+
+
+def count_baskets(df: DataFrame, columns: Sequence[str], **flags: Column) -> DataFrame:
+    """Each combination of the columns' values with its number of ``baskets``, and of those with each named flag."""
     counted = {"baskets": F.lit(True), **flags}
-    # Counting equal baskets first keeps the cube from multiplying the input rows.
-    baskets = df.groupBy(*columns).agg(*(F.count_if(flag).alias(name) for name, flag in counted.items()))
+    return df.groupBy(*columns).agg(*(F.count_if(flag).alias(name) for name, flag in counted.items()))
+
+
+def frequent_in_counts(baskets: DataFrame, columns: Sequence[str], min_support: float) -> DataFrame:
+    """``frequent_itemsets`` from ``count_baskets``. Counting first keeps the cube from multiplying the input rows."""
+    counted = baskets.columns[len(columns) :]
     cube = baskets.cube(*columns).agg(
         (len(columns) - F.bit_count(F.grouping_id())).alias("_columns_used"),
         *(F.sum(name).alias(name) for name in counted),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodework.operators.itemsets import association_rules, frequent_itemsets
+from lodework.operators.itemsets import association_rules, count_baskets, frequent_in_counts
 from lodework.plans.games.listings import ATTRIBUTES
 
 # Support is low so that niche publishers show up; confidence is high to keep the rules few.
@@ -12,8 +12,13 @@ MIN_CONFIDENCE = 0.6
 MIN_LIFT = 0.2
 
 
-def mine_itemsets(games: DataFrame, **flags: Column) -> DataFrame:
-    return frequent_itemsets(games, ATTRIBUTES, MIN_SUPPORT, **flags)
+def count_mixes(games: DataFrame, **flags: Column) -> DataFrame:
+    """Each mix of genre, platform and publisher with its games as ``baskets``, and those with each named flag."""
+    return count_baskets(games, ATTRIBUTES, **flags)
+
+
+def mine_itemsets(mixes: DataFrame) -> DataFrame:
+    return frequent_in_counts(mixes, ATTRIBUTES, MIN_SUPPORT)
 
 
 def itemset_report(itemsets: DataFrame) -> DataFrame:
@@ -31,7 +36,7 @@ def rule_report(itemsets: DataFrame) -> DataFrame:
 
 def hit_combinations(tiered: DataFrame) -> DataFrame:
     """Per frequent itemset: its ``hits``, the games above the lowest tier, and their ``lift`` over the whole list."""
-    itemsets = mine_itemsets(tiered, hits=F.col("cluster_no") > 0)
+    itemsets = mine_itemsets(count_mixes(tiered, hits=F.col("cluster_no") > 0))
     return itemsets.withColumn("itemset", _as_text("items")).selectExpr(
         "itemset",
         "baskets AS games",

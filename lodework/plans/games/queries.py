@@ -139,13 +139,14 @@ def genre_tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_target_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accurately trees recognise the leading genre, platform and publisher from the other two attributes."""
     games = _games(spark, data_dir)
-    return recognition.compare_targets(games, recognition.leading_targets(games), DEFAULT_SEED).drop("with_siblings")
+    targets = recognition.leading_targets(combinations.count_mixes(games))
+    return recognition.compare_targets(games, targets, DEFAULT_SEED).drop("with_siblings")
 
 
 def tree_sibling_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """``tree_target_comparison`` with and without the target's sibling indicators, to show how much they give away."""
     games = _games(spark, data_dir)
-    honest = recognition.leading_targets(games)
+    honest = recognition.leading_targets(combinations.count_mixes(games))
     leaky = [target._replace(with_siblings=True) for target in honest]
     return recognition.compare_targets(games, honest + leaky, DEFAULT_SEED)
 
@@ -190,12 +191,12 @@ def leading_games_publisher_clusters(spark: SparkSession, data_dir: str) -> Data
 
 def games_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of genre, platform and publisher that at least 0.06% of games share."""
-    return combinations.itemset_report(combinations.mine_itemsets(_games(spark, data_dir)))
+    return combinations.itemset_report(combinations.mine_itemsets(combinations.count_mixes(_games(spark, data_dir))))
 
 
 def games_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules among genre, platform and publisher, such as publishers that keep to one genre."""
-    return combinations.rule_report(combinations.mine_itemsets(_games(spark, data_dir)))
+    return combinations.rule_report(combinations.mine_itemsets(combinations.count_mixes(_games(spark, data_dir))))
 
 
 def top_seller_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from lodework.operators import trees
 from lodework.operators.encoding import labelled_values
 from lodework.operators.sampling import choose_balanced, choose_test_rows, train_test_split, undersample
 from lodework.plans.games.listings import ATTRIBUTES, KEY
-from lodework.plans.games.profile import leading_values
 from lodework.sources.readers import from_rows
 from lodework.workspace import checkpoint
 
@@ -40,9 +39,11 @@ class Target(NamedTuple):
 ACTION = Target("genre", "Action")
 
 
-def leading_targets(games: DataFrame) -> list[Target]:
-    """The Action genre, and the platform and the publisher with the most games."""
-    leaders = {row.attribute: row.attribute_value for row in leading_values(games, platform=1, publisher=1).collect()}
+def leading_targets(mixes: DataFrame) -> list[Target]:
+    """The Action genre, and the platform and the publisher with the most games in ``count_mixes``; ties go by name."""
+    values = mixes.unpivot("baskets", ["platform", "publisher"], "attribute", "value").dropna()
+    counts = values.groupBy("attribute", "value").agg(F.sum("baskets").alias("games"))
+    leaders = dict(counts.groupBy("attribute").agg(F.expr("min_by(value, struct(-games, value))")).collect())
     return [ACTION, *(Target(attribute, leaders.get(attribute)) for attribute in ("platform", "publisher"))]
 
 

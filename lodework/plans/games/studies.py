@@ -13,7 +13,7 @@ from lodework.session import run_together
 from lodework.sources.readers import read_input, read_table
 from lodework.sources.schemas import GAME_SALES
 from lodework.sources.writers import write_table, write_tables
-from lodework.workspace import stage
+from lodework.workspace import checkpoint, stage
 
 logger = logging.getLogger(__name__)
 
@@ -68,12 +68,13 @@ def run_mining_study(
     """
     listed = read_input(spark, games, GAME_SALES)
     cleaned = stage(collapse_duplicates(clean_games(listed), KEY)) if drop_duplicates else fill_publisher(listed)
+    mixes = checkpoint(combinations.count_mixes(cleaned))
     sections = run_together(
         spark,
         {
-            "trees": lambda: _compare_trees(cleaned, output, seed),
+            "trees": lambda: _compare_trees(cleaned, mixes, output, seed),
             "tiers": lambda: _find_tiers(cleaned, output, seed),
-            "rules": lambda: _mine_rules(cleaned, output),
+            "rules": lambda: _mine_rules(mixes, output),
         },
     )
     return digest(sections.values(), "section")
@@ -93,8 +94,8 @@ def run_tier_assignment(spark: SparkSession, games: str, output: str, centres: s
     return stored
 
 
-def _compare_trees(cleaned: DataFrame, output: str, seed: int) -> Section:
-    comparison = recognition.compare_targets(cleaned, recognition.leading_targets(cleaned), seed)
+def _compare_trees(cleaned: DataFrame, mixes: DataFrame, output: str, seed: int) -> Section:
+    comparison = recognition.compare_targets(cleaned, recognition.leading_targets(mixes), seed)
     stored = write_table(comparison.drop("with_siblings"), output, "tree_target_comparison")
     return Section("tree", stored, "attribute", ["train_rows", "test_rows", "accuracy"])
 
@@ -116,8 +117,8 @@ def _find_tiers(cleaned: DataFrame, output: str, seed: int) -> Section:
     return Section("cluster", stored["games_kmeans_centres"], "cluster_no", ["games", *tiers.CENTRE_COLUMNS])
 
 
-def _mine_rules(cleaned: DataFrame, output: str) -> Section:
-    itemsets = combinations.mine_itemsets(cleaned)
+def _mine_rules(mixes: DataFrame, output: str) -> Section:
+    itemsets = combinations.mine_itemsets(mixes)
     write_table(combinations.itemset_report(itemsets), output, "games_frequent_itemsets")
     rules = write_table(combinations.rule_report(itemsets), output, "games_association_rules")
     return Section("rule", rules, "antecedent || ' => ' || consequent", ["support", "confidence", "lift"])

@@ -7,14 +7,16 @@ import pandas as pd
 import pytest
 
 from lodework.plans.games import queries, sql
+from lodework.plans.games.combinations import count_mixes
 from lodework.plans.games.listings import ATTRIBUTES, REGIONS
+from lodework.plans.games.recognition import leading_targets
 from lodework.plans.games.studies import (
     EXPLORATION_DIGEST,
     run_exploration_study,
     run_mining_study,
     run_tier_assignment,
 )
-from lodework.sources.readers import load
+from lodework.sources.readers import from_rows, load
 from lodework.sources.schemas import GAME_SALES
 from tests.support import assert_same_rows, read_pandas, run_sql
 
@@ -109,6 +111,14 @@ def test_tree_comparison_and_what_siblings_give_away(spark, data):
     assert len(accuracy) == 6 and accuracy["genre", True] > accuracy["genre", False] + 0.1
 
 
+def test_leading_targets_count_games_and_not_mixes(spark):
+    rows = [("Puzzle", "Wii", "Zeta")] * 3 + [("Sports", "DS", "Alpha"), ("Racing", "DS", "Alpha")]
+    rows += [("Racing", None, "Alpha")] + [(None, None, None)] * 4
+    games = from_rows(spark, rows, "genre string, platform string, publisher string")
+    assert [target.value for target in leading_targets(count_mixes(games))] == ["Action", "Wii", "Alpha"]
+    assert [target.value for target in leading_targets(count_mixes(games.limit(0)))] == ["Action", None, None]
+
+
 def test_kmeans_centres_have_settled(spark, data_dir):
     points = read_games(data_dir)[list(REGIONS)].dropna()
     tiers = queries.games_kmeans_centres(spark, data_dir).toPandas().sort_values("cluster_no")
