@@ -35,7 +35,8 @@ def learn_dictionaries(
 
     Each is made from a random sample of about ``sample_documents`` whole texts and holds, within ``dictionary_bytes``,
     the words that most of them use. The commonest come last, where they are cheapest to refer to. Rows without a
-    language are passed over, and so is a language whose sample has no letters.
+    language are passed over, and so is a language whose sample has no letters. Rows are drawn by id and text, so those
+    with a null or shared id each have their own chance, and copies of a text count once.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("lang IS NOT NULL")
     sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(MAX_LANGUAGES + 1))
@@ -43,7 +44,8 @@ def learn_dictionaries(
         raise ValueError(f"the column lang names more than {MAX_LANGUAGES} languages")
 
     language_size = nested_literal(sizes, "map<string, bigint>")[F.col("lang")]
-    sample = labelled.where(F.pmod(draw("doc_id", seed, "dictionary"), language_size) < sample_documents)
+    drawn = F.pmod(F.xxhash64(draw("doc_id", seed, "dictionary"), "text"), language_size) < sample_documents
+    sample = labelled.where(drawn).select("lang", "text").distinct()
     words = sample.select("lang", F.explode(F.array_distinct(F.split(_plain_words(), " "))).alias("word"))
     uses = words.where(F.octet_length("word").between(1, CHUNK_BYTES)).groupBy("lang", "word").count()
     filled = F.sum(F.octet_length("word") + 1).over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))

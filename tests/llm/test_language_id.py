@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from lodework.llm import queries
@@ -75,3 +77,10 @@ def test_held_out_accuracy(spark, data):
     held_out = judged[judged.held_out]
     assert 0.2 < len(held_out) / len(judged) < 0.3
     assert (held_out.lang_pred == held_out.lang).mean() > 0.98 and held_out.accepted.mean() > 0.97
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_that_share_an_id_are_sampled_one_by_one(spark, doc_id):
+    rows = [(doc_id, "".join(letters), "north") for letters in product("abcdefghij", repeat=3)]
+    labelled = from_rows(spark, rows, "doc_id bigint, text string, lang string")
+    assert 25 < len(learn_dictionaries(labelled, sample_documents=50)["north"].split()) < 100
