@@ -1,5 +1,7 @@
 """The corpus queries that SQL cannot state."""
 
+import threading
+import time
 from collections import Counter
 from itertools import pairwise
 
@@ -138,3 +140,17 @@ def test_frequent_words_lose_weight_and_their_vectors_change(spark, data):
     rarity = 0.001 * weighted.word_count.sum() / weighted.word_count
     assert np.allclose(weighted.weight, np.minimum(1, rarity + rarity**0.5)) and (weighted.weight < 1).any()
     assert (np.stack(weighted.embedding) != np.stack(plain.embedding))[weighted.weight < 1].any(axis=1).all()
+
+
+def test_the_study_trains_large_models_two_at_a_time(spark, small_data, tmp_path, monkeypatch):
+    threads = set()
+
+    def train(corpus, model, output):
+        threads.add(threading.get_ident())
+        time.sleep(0.2)
+        return *model, 0, 0, 1, []
+
+    monkeypatch.setattr("lodework.operators.word2vec.MAX_CONCURRENT_RESULT_BYTES", 1)
+    monkeypatch.setattr("lodework.plans.abstracts.study._train_test_and_export", train)
+    assert run_embedding_study(spark, *inputs(small_data), str(tmp_path)).count() == len(MODELS)
+    assert len(threads) == 2
