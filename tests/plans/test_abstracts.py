@@ -154,3 +154,25 @@ def test_the_study_trains_large_models_two_at_a_time(spark, small_data, tmp_path
     monkeypatch.setattr("lodework.plans.abstracts.study._train_test_and_export", train)
     assert run_embedding_study(spark, *inputs(small_data), str(tmp_path)).count() == len(MODELS)
     assert len(threads) == 2
+
+
+def test_answers_too_many_for_one_broadcast_are_checked_without_shuffling_documents(spark, monkeypatch):
+    documents = [[f"a{number}", f"b{number}"] for number in range(60)]
+    corpus = from_rows(spark, enumerate(documents), "doc_id bigint, tokens array<string>")
+    monkeypatch.setattr("lodework.operators.lookups.MAX_BROADCAST_ROWS", 50)
+    monkeypatch.setattr("lodework.plans.abstracts.choice.ANSWER_BYTES_PER_SCAN", 800)
+    monkeypatch.setattr("lodework.operators.lookups.salted_join", lambda *_: pytest.fail("documents were shuffled"))
+    found = coherence(from_rows(spark, map(tuple, documents), "cue string, word string"), corpus)
+    assert rows_of(found) == [(*pair, pytest.approx(1)) for pair in sorted(documents)]
+
+
+def test_models_are_questioned_no_more_at_once_than_asked(spark):
+    corpus = from_rows(spark, enumerate([["a", "b"], ["c"]]), "doc_id bigint, tokens array<string>")
+    threads = set()
+
+    def vectors_of(model):
+        threads.add(threading.get_ident())
+        return from_rows(spark, [("a", [1.0, 0]), ("b", [1.0, 1.0])], "word string, embedding array<float>")
+
+    assert compare_models(corpus, MODELS[:2], vectors_of, [Question(1, ["a"])], at_once=1).count() == 2
+    assert len(threads) == 1
